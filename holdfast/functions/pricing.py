@@ -42,7 +42,8 @@ def derive_direction(event_type: Column, from_rank: Column, to_rank: Column) ->
 
 
 def is_cancellation() -> Column:
-    return F.col("derived_direction") == "cancellation"
+    """Of staged events. Asking the label rather than the direction spares reading and ranking the plans."""
+    return F.col("event_type").eqNullSafe("cancellation")
 
 
 def is_plan_change() -> Column:

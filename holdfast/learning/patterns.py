@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_of
 from holdfast.functions.numbers import clamp
+from holdfast.operators.frames import per_customer
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.scratch import materialize
 from holdfast.threads import side_by_side
@@ -23,7 +24,7 @@ def first_year_profiles(history: DataFrame, settings: Settings = DEFAULTS) -> Da
         for name, ages in QUARTERS.items()
     ]
     old_enough = month_of("signup_date") <= settings.months_before_end(12)
-    return history.where(old_enough & (baseline > 0)).groupBy("customer_id", "is_churned").agg(*quarters)
+    return per_customer(history.where(old_enough & (baseline > 0)), *quarters, by=["is_churned"])
 
 
 def cluster_profiles(profiles: DataFrame, groups: int = 5, attempts: int = 4, seed: int = 0) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from holdfast.functions.dates import DATE_FORMS, date_form, is_month_text
+from holdfast.functions.dates import DATE_FORMS, date_form, is_month_text, parse_flexible_date
 from holdfast.functions.numbers import or_zero, sum_where
 from holdfast.functions.pricing import PLAN_CHANGES
+from holdfast.functions.text import strip_spaces
 from holdfast.operators.frames import named_totals, summary_rows, union_all
 from holdfast.operators.marts import with_prices
 from holdfast.operators.staging import EVENT_PLANS, clean_events, normalize_plan_names, stage_customers
@@ -89,6 +90,28 @@ def issue_counts(
     )
 
 
+def date_shapes(raw: DataFrame, column: str) -> DataFrame:
+    """A raw date column grouped by shape, with digits as 9 and letters as a, and how much of each is readable.
+
+    A source that starts to write dates in a new way shows up here as a shape without parsed rows.
+    """
+    text, parsed, rows = F.col(column), F.col("parsed"), F.col("count")
+    shape = F.regexp_replace(F.regexp_replace(strip_spaces(text), "[0-9]", "9"), "[A-Za-z]", "a")
+    return (
+        raw.groupBy(text)
+        .count()
+        .withColumn("parsed", parse_flexible_date(text))
+        .groupBy(shape.alias("shape"))
+        .agg(
+            F.sum(rows).alias("n_rows"),
+            sum_where(parsed.isNotNull(), rows).alias("n_parsed"),
+            F.min(parsed).alias("earliest"),
+            F.max(parsed).alias("latest"),
+            F.min(F.when(parsed.isNull(), text)).alias("unparsed_example"),
+        )
+    )
+
+
 def _magnitude(field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
         return F.length(field.name)

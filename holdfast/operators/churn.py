@@ -7,7 +7,7 @@ from holdfast.functions.alerts import alert_level
 from holdfast.functions.dates import add_months, month_diff, month_of, quarter_label
 from holdfast.functions.numbers import or_zero, sum_where
 from holdfast.functions.pricing import plan_revenue
-from holdfast.operators.frames import cluster_by_customer, customer_window, group_by_customer, summary_rows
+from holdfast.operators.frames import cluster_with_customers, customer_window, per_customer, summary_rows
 from holdfast.operators.usage import has_logins
 from holdfast.settings import DEFAULTS, Settings
 
@@ -22,9 +22,9 @@ def pre_churn_ratios(
     """
     churned = customers.where(F.col("is_churned") & (F.col("n_events_after_churn") == 0))
     before, logins = F.col("months_before_churn"), F.col("monthly_logins")
+    measured = months.where(logins.isNotNull()).select("customer_id", "calendar_month", logins)
     return (
-        cluster_by_customer(months.where(logins.isNotNull()).select("customer_id", "calendar_month", logins))
-        .join(churned.select("customer_id", "signup_date", "churn_date"), "customer_id")
+        cluster_with_customers(measured, churned.select("customer_id", "signup_date", "churn_date"))
         .withColumn("months_before_churn", month_diff("calendar_month", "churn_date"))
         .where(before.between(0, horizon) & (F.col("calendar_month") >= month_of("signup_date")))
         .withColumn("base", F.avg(F.when(before >= base_from, logins)).over(customer_window()))
@@ -54,8 +54,8 @@ def churn_signal(tenure: DataFrame, history: DataFrame, low_health: float = 50.0
         (F.col("logins_slope_3m") < 0).alias("negative_slope"),
         (F.col("health_score") < low_health).alias("low_health"),
     )
-    at_anchors = group_by_customer(history).agg(
-        *(F.max(F.when(qualifies, signals)).alias(anchor) for anchor, qualifies in anchors.items())
+    at_anchors = per_customer(
+        history, *(F.max(F.when(qualifies, signals)).alias(anchor) for anchor, qualifies in anchors.items())
     )
     tests = ("negative_slope", "low_health")
     counts = [
@@ -82,7 +82,8 @@ def _unbroken_months(warns: Column) -> Column:
 def warning_lead_time(tenure: DataFrame, history: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For each cancelled customer, the months of unbroken alert that led up to the churn month."""
     level = alert_level(F.col("health_score"), F.col("logins_slope_3m"), settings)
-    runs = group_by_customer(history.where(F.col("months_to_churn") > 0)).agg(
+    runs = per_customer(
+        history.where(F.col("months_to_churn") > 0),
         _unbroken_months(level != "healthy").alias("warning_months"),
         _unbroken_months(level == "high_risk").alias("high_risk_months"),
     )
@@ -108,18 +109,15 @@ def post_churn_usage(history: DataFrame) -> DataFrame:
         .when(F.col("n_zombie_months") > 0, "zombie")
         .otherwise("quiet")
     )
-    return (
-        history.where("is_post_churn")
-        .groupBy("customer_id", "churn_date")
-        .agg(
-            F.count("*").alias("n_months"),
-            F.count_if(has_logins()).alias("n_active_months"),
-            sum_where(has_logins(), F.col("monthly_logins")).alias("total_logins"),
-            F.max(F.when(has_logins(), F.col("usage_month"))).alias("last_active_month"),
-            F.count_if(is_zombie).alias("n_zombie_months"),
-        )
-        .withColumn("verdict", verdict)
-    )
+    return per_customer(
+        history.where("is_post_churn"),
+        F.count("*").alias("n_months"),
+        F.count_if(has_logins()).alias("n_active_months"),
+        sum_where(has_logins(), F.col("monthly_logins")).alias("total_logins"),
+        F.max(F.when(has_logins(), F.col("usage_month"))).alias("last_active_month"),
+        F.count_if(is_zombie).alias("n_zombie_months"),
+        by=["churn_date"],
+    ).withColumn("verdict", verdict)
 
 
 def reason_ranking(lifecycle: DataFrame, settings: Settings = DEFAULTS, top: int = 10) -> DataFrame:

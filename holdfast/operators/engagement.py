@@ -1,15 +1,15 @@
-"""How customers use the product over time: idle spells, metering coverage, and usage around plan changes."""
+"""How customers use the product over time: idle spells, metering coverage, and usage by plan."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import add_months, month_diff, month_of
-from holdfast.functions.numbers import or_zero
-from holdfast.functions.pricing import is_plan_change
+from holdfast.functions.numbers import or_zero, sum_where
+from holdfast.functions.pricing import is_plan_change, plan_rank
 from holdfast.operators.activity import calendar_index
-from holdfast.operators.frames import cluster_by_customer, customer_window, union_all
+from holdfast.operators.frames import cluster_by_customer, customer_window, so_far, union_all, whole
 from holdfast.operators.marts import dim_calendar
-from holdfast.operators.usage import monthly_logins
+from holdfast.operators.usage import has_logins, monthly_logins
 from holdfast.settings import DEFAULTS, Settings
 
 CHANGES_PER_BLOCK = 10_000
@@ -47,6 +47,25 @@ def inactivity_spells(months: DataFrame, settings: Settings = DEFAULTS) -> DataF
     )
 
 
+def idle_return_rates(spells: DataFrame) -> DataFrame:
+    """Of the ``inactivity_spells`` that lasted at least so many months, how many ended in which way.
+
+    Open spells count against ``return_rate``, since a customer who is gone for good never ends theirs.
+    """
+    reached = F.col("count")
+    return (
+        spells.groupBy("n_months", "outcome")
+        .count()
+        .withColumn("idle_months", F.explode(F.sequence(F.lit(1), "n_months")))
+        .groupBy("idle_months")
+        .agg(
+            F.sum(reached).alias("n_spells"),
+            *(sum_where(F.col("outcome") == end, reached).alias(f"n_{end}") for end in ("returned", "churned", "open")),
+        )
+        .withColumn("return_rate", F.col("n_returned") / F.col("n_spells"))
+    )
+
+
 def usage_coverage(months: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Split each month's ``subscribed_months`` into unmetered, tracking gap, idle and active."""
     metered, measured, active = F.col("is_metered"), F.col("is_measured"), F.col("is_active")
@@ -103,3 +122,51 @@ def plan_change_usage(fact_event: DataFrame, usage: DataFrame, reach: int = 3) -
         "logins_after",
         F.try_divide("logins_after", "logins_before").alias("usage_ratio"),
     )
+
+
+def recent_seats(
+    lifecycle: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS, months: int = 3
+) -> DataFrame:
+    """Remaining customers on a known plan, with their most ``users`` in an active one of the last ``months``."""
+    recent = F.col("usage_month").between(settings.months_before_end(months - 1), settings.calendar_end)
+    users = readings.where(recent & has_logins()).groupBy("customer_id").agg(F.max("active_users").alias("users"))
+    return (
+        lifecycle.where(~F.col("is_churned"))
+        .select("customer_id", plan_rank("current_plan", settings).alias("plan_rank"))
+        .join(users, "customer_id")
+        .dropna()
+    )
+
+
+def plan_fit(seats: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The customers of ``recent_seats`` who look like those of a neighbouring plan, and the revenue at stake.
+
+    One has outgrown their plan with more users than the median customer of the next higher plan, and
+    else overpays with fewer than that of the next lower one. ``seats`` is read twice.
+    """
+    rank, users, rising = F.col("plan_rank"), F.col("users"), Window.partitionBy("plan_rank").orderBy("users")
+    # A median from a histogram is exact, without sorting a plan's customers in one task.
+    medians = (
+        seats.groupBy(rank, users)
+        .count()
+        .withColumn("is_upper_half", 2 * F.sum("count").over(so_far(rising)) >= F.sum("count").over(whole(rising)))
+        .where("is_upper_half")
+        .agg(F.array(*(F.min(F.when(rank == place + 1, users)) for place in range(len(settings.plans)))))
+    )
+    step = F.when(users > F.get("medians", rank), 1).when(users < F.get("medians", rank - 2), -1)
+    names, prices = F.lit(list(settings.prices)), F.lit(list(settings.prices.values()))
+    held, fitting = rank - 1, rank - 1 + F.col("step")
+    return (
+        seats.withColumn("medians", medians.scalar())
+        .withColumn("step", step)
+        .where(F.isnotnull("step"))
+        .select(
+            "customer_id",
+            F.when(F.col("step") > 0, "outgrown").otherwise("overpaying").alias("verdict"),
+            F.get(names, held).alias("plan"),
+            F.get(names, fitting).alias("fitting_plan"),
+            users,
+            F.get("medians", fitting).alias("fitting_plan_users"),
+            (F.get(prices, fitting) - F.get(prices, held)).alias("mrr_at_stake"),
+        )
+    )

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Spark sorts on the first eight bytes of the leading key and compares whole rows only on a tie. Customer
@@ -41,15 +41,27 @@ def cluster_by_customer(rows: DataFrame) -> DataFrame:
     return rows.repartition("customer_id").withColumn(CUSTOMER_HASH, F.hash("customer_id"))
 
 
+def cluster_with_customers(months: DataFrame, customers: DataFrame) -> DataFrame:
+    """``cluster_by_customer`` for monthly rows, joined to their customers. The join's sort leads with the hash too."""
+    months, customers = (rows.withColumn(CUSTOMER_HASH, F.hash("customer_id")) for rows in (months, customers))
+    return months.repartition(CUSTOMER_HASH, "customer_id").join(customers, [CUSTOMER_HASH, "customer_id"])
+
+
 def customer_window(*order: Column | str) -> WindowSpec:
-    """One customer's rows in the given order; needs ``cluster_by_customer``."""
+    """One customer's rows of a clustered frame, in the given order."""
     return Window.partitionBy(CUSTOMER_HASH, "customer_id").orderBy(*order)
 
 
-def group_by_customer(rows: DataFrame, *others: Column | str) -> GroupedData:
-    """Group by customer and ``others``, for aggregates that Spark computes by sorting."""
-    lead = CUSTOMER_HASH if CUSTOMER_HASH in rows.columns else F.hash("customer_id").alias(CUSTOMER_HASH)
-    return rows.groupBy(lead, "customer_id", *others)
+def per_customer(rows: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Aggregate per customer and ``by``. A clustered frame is neither shuffled nor sorted again."""
+    lead = [CUSTOMER_HASH] if CUSTOMER_HASH in rows.columns else []
+    return rows.groupBy(*lead, "customer_id", *by).agg(*aggregates).drop(CUSTOMER_HASH)
+
+
+def per_customer_and_date(rows: DataFrame, date: str, *aggregates: Column) -> DataFrame:
+    """Aggregate per customer and date, where the aggregates are of the kind that Spark computes by sorting."""
+    lead = F.shiftleft(F.hash("customer_id").cast("long"), 32) + F.unix_date(date)
+    return rows.groupBy(lead.alias(CUSTOMER_HASH), "customer_id", date).agg(*aggregates).drop(CUSTOMER_HASH)
 
 
 def whole(window: WindowSpec) -> WindowSpec:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import month_diff
 from holdfast.functions.numbers import or_zero, sum_where
 from holdfast.functions.pricing import is_cancellation, is_plan_change
-from holdfast.operators.frames import CUSTOMER_HASH, cluster_by_customer, customer_window, group_by_customer
+from holdfast.operators.frames import cluster_by_customer, customer_window, per_customer, per_customer_and_date
 from holdfast.settings import DEFAULTS, Settings
 
 CUSTOMER_ATTRIBUTES = (
@@ -46,14 +46,12 @@ def event_days(events: DataFrame) -> DataFrame:
     """
     cancellation = F.struct("event_date", "event_id", "cancellation_reason")
     change = F.struct("event_date", "event_id", "plan_to")
-    return (
-        group_by_customer(events.where(F.isnotnull("customer_id")), "event_date")
-        .agg(
-            F.count("*").alias("n_events"),
-            F.min(F.when(is_cancellation() & F.isnotnull("event_date"), cancellation)).alias("cancellation"),
-            F.max(F.when(is_plan_change(), change)).alias("change"),
-        )
-        .drop(CUSTOMER_HASH)
+    return per_customer_and_date(
+        events.where(F.isnotnull("customer_id")),
+        "event_date",
+        F.count("*").alias("n_events"),
+        F.min(F.when(is_cancellation() & F.isnotnull("event_date"), cancellation)).alias("cancellation"),
+        F.max(F.when(is_plan_change(), change)).alias("change"),
     )
 
 
@@ -65,16 +63,13 @@ def event_summary(days: DataFrame) -> DataFrame:
     first_cancellation, latest_change = F.min("cancellation"), F.max("change")
     churn_date = F.min("cancellation.event_date").over(customer_window())
     marked = cluster_by_customer(days).withColumn("is_after_churn", F.col("event_date") > churn_date)
-    return (
-        group_by_customer(marked)
-        .agg(
-            first_cancellation["event_date"].alias("churn_date"),
-            first_cancellation["cancellation_reason"].alias("churn_reason"),
-            latest_change["event_date"].alias("plan_change_date"),
-            latest_change["plan_to"].alias("latest_plan"),
-            sum_where(F.col("is_after_churn"), F.col("n_events")).alias("n_events_after_churn"),
-        )
-        .drop(CUSTOMER_HASH)
+    return per_customer(
+        marked,
+        first_cancellation["event_date"].alias("churn_date"),
+        first_cancellation["cancellation_reason"].alias("churn_reason"),
+        latest_change["event_date"].alias("plan_change_date"),
+        latest_change["plan_to"].alias("latest_plan"),
+        sum_where(F.col("is_after_churn"), F.col("n_events")).alias("n_events_after_churn"),
     )
 
 

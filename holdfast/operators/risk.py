@@ -14,7 +14,8 @@ def _remaining(dim_customer: DataFrame) -> DataFrame:
     return dim_customer.where(~F.col("is_churned"))
 
 
-def _is_silent(settings: Settings) -> Column:
+def is_silent(settings: Settings = DEFAULTS) -> Column:
+    """Whether a customer has been idle long enough to count as lost; null if they were never active."""
     return F.col("months_since_last_active") >= settings.silent_after_months
 
 
@@ -76,7 +77,7 @@ def silent_churn(dim_customer: DataFrame, settings: Settings = DEFAULTS) -> Data
     """Customers who were once active and have stopped logging in, although no cancellation is recorded."""
     return (
         _remaining(dim_customer)
-        .where(_is_silent(settings))
+        .where(is_silent(settings))
         .select(
             "customer_id",
             "acquisition_channel",
@@ -103,7 +104,7 @@ def revenue_at_risk(dim_customer: DataFrame, settings: Settings = DEFAULTS) -> D
         .agg(
             F.count("*").alias("n_customers"),
             F.sum(revenue).alias("mrr"),
-            sum_where(_is_silent(settings), revenue).alias("silent_mrr"),
+            sum_where(is_silent(settings), revenue).alias("silent_mrr"),
             F.sum("latest_health_score").alias("health_total"),
             F.count("latest_health_score").alias("n_scored"),
         )

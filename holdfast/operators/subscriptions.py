@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.dates import month_diff, month_of
-from holdfast.functions.numbers import or_zero
+from holdfast.functions.dates import add_months, month_diff, month_of
+from holdfast.functions.numbers import or_zero, sum_where
 from holdfast.functions.pricing import plan_revenue
 from holdfast.operators.activity import calendar_index, is_marked, with_calendar_months
 from holdfast.operators.frames import (
@@ -15,6 +15,7 @@ from holdfast.operators.frames import (
     union_all,
     whole,
 )
+from holdfast.operators.ledger import MOVEMENTS
 from holdfast.settings import DEFAULTS, Settings
 
 
@@ -174,3 +175,30 @@ def cohort_revenue(spans: DataFrame, customers: DataFrame, settings: Settings =
         .withColumn("cumulative_revenue", F.sum("mrr").over(to_date))
         .withColumn("revenue_per_signup", F.col("cumulative_revenue") / F.col("cohort_size"))
     )
+
+
+def growth_accounting(spans: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """A revenue waterfall of the plans held at month ends, from ``billing_spans``.
+
+    Unlike the ledger's, its total always equals what customers pay, whatever events were lost. The
+    ``quick_ratio`` is revenue gained per unit lost.
+    """
+    price, change = F.col("monthly_price"), F.col("monthly_price") - F.col("price_before")
+    opening = F.when(F.col("price_before") == 0, "new").when(change > 0, "expansion").otherwise("contraction")
+    edges = F.stack(F.lit(2), "first_month", opening, change, F.col("last_month") + 1, F.lit("churn_loss"), -price)
+    # Everything before the calendar opens the books as a month of its own, with index -1.
+    entries = (
+        spans.select(edges.alias("month_index", "movement", "amount"))
+        .where(F.col("month_index") < settings.calendar_length)
+        .withColumn("month_index", F.greatest("month_index", F.lit(-1)))
+    )
+    months = spans.sparkSession.range(settings.calendar_length, numPartitions=1).toDF("month_index")
+    gained, lost = F.col("new") + F.col("expansion"), -F.col("contraction") - F.col("churn_loss")
+    return (
+        union_all([entries, months])
+        .groupBy(add_months(F.lit(settings.calendar_start), F.col("month_index")).alias("calendar_month"))
+        .agg(*(sum_where(F.col("movement") == name, F.col("amount")).alias(name) for name in MOVEMENTS))
+        .withColumn("ending_mrr", F.sum(gained - lost).over(so_far(Window.orderBy("calendar_month"))))
+        .withColumn("quick_ratio", F.try_divide(gained, lost))
+        .where(F.col("calendar_month") >= settings.calendar_start)
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_diff, month_of
 from holdfast.functions.numbers import add_up, clamp, or_zero, round_half_up
-from holdfast.operators.frames import cluster_by_customer, customer_window, group_by_customer, whole
+from holdfast.operators.frames import cluster_with_customers, customer_window, per_customer, per_customer_and_date, whole
 from holdfast.settings import DEFAULTS, Settings
 
 # In the order in which they decide between two readings of one month.
@@ -30,17 +30,13 @@ def has_logins() -> Column:
 def final_readings(usage: DataFrame) -> DataFrame:
     """One row per customer and month of staged usage. Counters only grow, so the greatest reading is final."""
     keyed = usage.where(F.isnotnull("customer_id") & F.isnotnull("usage_month"))
-    return (
-        group_by_customer(keyed, "usage_month")
-        .agg(F.max(F.struct(*COUNTERS)).alias("reading"))
-        .select(
-            "customer_id",
-            "usage_month",
-            "reading.monthly_logins",
-            F.isnull("reading.monthly_logins").alias("is_login_gap"),
-            "reading.active_users",
-            "reading.support_tickets",
-        )
+    return per_customer_and_date(keyed, "usage_month", F.max(F.struct(*COUNTERS)).alias("reading")).select(
+        "customer_id",
+        "usage_month",
+        "reading.monthly_logins",
+        F.isnull("reading.monthly_logins").alias("is_login_gap"),
+        "reading.active_users",
+        "reading.support_tickets",
     )
 
 
@@ -52,11 +48,8 @@ def monthly_logins(usage: DataFrame) -> DataFrame:
 
 def usage_timeline(readings: DataFrame, customers: DataFrame) -> DataFrame:
     """The final readings of known customers, with the customer's columns and age in months."""
-    return (
-        cluster_by_customer(readings)
-        .join(customers, "customer_id")
-        .withColumn("months_since_signup", month_diff("signup_date", "usage_month"))
-    )
+    timeline = cluster_with_customers(readings, customers)
+    return timeline.withColumn("months_since_signup", month_diff("signup_date", "usage_month"))
 
 
 def login_slope(readings: int, skip_gaps: bool) -> Column:
@@ -166,7 +159,7 @@ def latest_figures() -> list[Column]:
 
 def latest_usage(scored: DataFrame) -> DataFrame:
     """Each customer's ``latest_figures``."""
-    return scored.groupBy("customer_id").agg(*latest_figures())
+    return per_customer(scored, *latest_figures())
 
 
 def activity_recency(latest: DataFrame) -> DataFrame:

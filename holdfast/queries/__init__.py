@@ -1,7 +1,7 @@
 """Ready-made queries, by topic. Each takes a session and the folder of the exports, and returns a DataFrame.
 
-They use the default settings, and those that store tables do so in scratch space. For other settings
-or a lasting target, call the operators and jobs that they are made of.
+Those that store tables also take a ``target`` folder, and use scratch space without one. All use the
+default settings; for others, call the operators and jobs that they are made of.
 
 Beside most queries lies a ``.sql`` file that states the same result plainly, for DuckDB. The tests hold
 the two against each other; see ``definitions``.

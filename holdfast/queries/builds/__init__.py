@@ -1,29 +1,29 @@
-"""The warehouse builds and the dashboard refresh, each run into a new scratch folder."""
+"""The warehouse builds and the dashboard refresh."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.plans.dashboard import refresh_dashboard
 from holdfast.plans.guarded import build_gated, build_with_quarantine
 from holdfast.plans.warehouse import build_warehouse
-from holdfast.sources.scratch import scratch_store
+from holdfast.sources.scratch import store_at
 
 
-def warehouse_build(spark: SparkSession, source: str) -> DataFrame:
+def warehouse_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build, store and check the six marts; gives each one's rows and control total."""
-    return build_warehouse(spark, source, scratch_store(spark).root).summary().drop("written_in_run")
+    return build_warehouse(spark, source, store_at(spark, target).root).summary().drop("written_in_run")
 
 
-def warehouse_build_gated(spark: SparkSession, source: str) -> DataFrame:
+def warehouse_build_gated(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build the models in order, skipping all that follows a failed check; gives each model's status."""
-    return build_gated(spark, source, scratch_store(spark).root)
+    return build_gated(spark, source, store_at(spark, target).root)
 
 
-def warehouse_build_quarantine(spark: SparkSession, source: str) -> DataFrame:
+def warehouse_build_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Set aside the rows that would fail a check and build from the rest; gives the rows per outcome."""
-    return build_with_quarantine(spark, source, scratch_store(spark).root)
+    return build_with_quarantine(spark, source, store_at(spark, target).root)
 
 
-def dashboard_refresh(spark: SparkSession, source: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build the marts and publish the dashboard's five reports from them; gives the headline figures."""
-    warehouse = build_warehouse(spark, source, scratch_store(spark).root, check=False)
-    return refresh_dashboard(warehouse, scratch_store(spark))
+    warehouse = build_warehouse(spark, source, store_at(spark, target).root, check=False)
+    return refresh_dashboard(warehouse, warehouse.folder("reports"))

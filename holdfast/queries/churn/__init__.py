@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import backtest, churn, engagement, estimates
+from holdfast.operators import backtest, churn, engagement, estimates, findings
 from holdfast.plans.models import Models
 
 
@@ -62,3 +62,15 @@ def plan_change_usage(spark: SparkSession, source: str) -> DataFrame:
     """Logins in the three months before and after each upgrade or downgrade."""
     models = Models(spark, source)
     return engagement.plan_change_usage(models.fact_subscription_event, models.stg_usage_events)
+
+
+def idle_return_rates(spark: SparkSession, source: str) -> DataFrame:
+    """How often customers come back after each number of idle months, to judge when silence means churn."""
+    return engagement.idle_return_rates(inactivity_spells(spark, source))
+
+
+def key_findings(spark: SparkSession, source: str) -> DataFrame:
+    """The headline shares: fading before cancellation, silent churn, late billing and mislabelled changes."""
+    models = Models(spark, source).keep("readings").keep("latest_usage")
+    signal = churn.churn_signal(models.tenure, models.churned_history)
+    return findings.key_findings(signal, models.dim_customer, models.stg_subscription_events)

@@ -37,7 +37,7 @@ def _gather(name: str, gathered: dict[str, str]) -> None:
 
 
 def has_definition(name: str) -> bool:
-    return name in _files()
+    return _body(name) is not None
 
 
 def definition(name: str) -> str:

@@ -1,4 +1,4 @@
-"""Applying the follow-up files of ``export_lines`` to the full exports, in a new scratch folder."""
+"""Applying the follow-up files of ``export_lines`` to the full exports."""
 
 from collections.abc import Sequence
 
@@ -20,20 +20,21 @@ from holdfast.plans.models import Models
 from holdfast.plans.refresh import a_month_later, merged_models, refresh_dim_customer, refresh_fact_customer_month
 from holdfast.plans.warehouse import Warehouse
 from holdfast.sources.exports import CUSTOMERS, EVENTS, EXPORT_LINES, FEEDS, read_export
-from holdfast.sources.scratch import scratch_store
+from holdfast.sources.scratch import store_at
+from holdfast.sources.store import Store
 from holdfast.threads import together
 
 
-def _accepted(export: Models, kinds: Sequence[str] = FEEDS) -> dict[str, DataFrame]:
+def _accepted(export: Models, store: Store, kinds: Sequence[str] = FEEDS) -> dict[str, DataFrame]:
     lines = read_export(export.spark, export.source, EXPORT_LINES)
-    wanted = F.col("export_kind").isin(*kinds) | (F.col("line_no") == 1)
-    return take_in(lines.where(wanted), scratch_store(export.spark), kinds)
+    needed = F.col("export_kind").isin(*kinds) | (F.col("line_no") == 1)
+    return take_in(lines.where(needed), store.folder("intake"), kinds)
 
 
-def _brought_up_to_date(table_type: type[CurrentTable], export: Models) -> DataFrame:
+def _brought_up_to_date(table_type: type[CurrentTable], export: Models, target: str | None) -> DataFrame:
     """Start the table, then load the older files, the newer ones, and the older ones as if they were sent again."""
-    table = table_type(scratch_store(export.spark), export.settings)
-    _, accepted = together(lambda: table.start(export), lambda: _accepted(export, [table.kind]))
+    table = table_type(store_at(export.spark, target), export.settings)
+    _, accepted = together(lambda: table.start(export), lambda: _accepted(export, table.store, [table.kind]))
     records = accepted[table.kind]
     (halfway,) = records.agg(F.percentile_approx(F.unix_micros("exported_at"), 0.5, 100)).first()
     is_older = F.unix_micros("exported_at") <= F.lit(halfway)
@@ -42,61 +43,59 @@ def _brought_up_to_date(table_type: type[CurrentTable], export: Models) -> DataF
     return table.read()
 
 
-def _stored_with_records(export: Models, mart: str) -> tuple[Warehouse, dict[str, DataFrame]]:
-    warehouse = Warehouse(export.spark, scratch_store(export.spark).root)
-    _, records = together(lambda: warehouse.write_mart(mart, export[mart]), lambda: _accepted(export))
+def _stored_with_records(export: Models, mart: str, target: str | None) -> tuple[Warehouse, dict[str, DataFrame]]:
+    warehouse = Warehouse(export.spark, store_at(export.spark, target).root)
+    _, records = together(lambda: warehouse.write_mart(mart, export[mart]), lambda: _accepted(export, warehouse))
     return warehouse, records
 
 
-def export_intake(spark: SparkSession, source: str) -> DataFrame:
+def export_intake(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Validate the follow-up files, store the good records and quarantine the rest; gives each line's status."""
-    store = scratch_store(spark)
+    store = store_at(spark, target)
     take_in(read_export(spark, source, EXPORT_LINES), store)
     return line_report(store.read("lines"))
 
 
-def customers_upsert(spark: SparkSession, source: str) -> DataFrame:
+def customers_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The raw customers after all follow-ups, and how each differs from the full export."""
     export = Models(spark, source)
-    current = _brought_up_to_date(CurrentCustomers, export).drop("file_name", "line_no")
+    current = _brought_up_to_date(CurrentCustomers, export, target).drop("file_name", "line_no")
     return compare_rows(export.raw_customers, current, ["customer_id"])
 
 
-def customer_history(spark: SparkSession, source: str) -> DataFrame:
+def customer_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Every version of each customer's attributes, with the period in which it held."""
-    return _brought_up_to_date(CustomerHistory, Models(spark, source))
+    return _brought_up_to_date(CustomerHistory, Models(spark, source), target)
 
 
-def events_merge(spark: SparkSession, source: str) -> DataFrame:
+def events_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The staged events after new, late and corrected ones are merged in, with each row's origin."""
-    return _brought_up_to_date(CurrentEvents, Models(spark, source)).drop(*PROVENANCE)
+    return _brought_up_to_date(CurrentEvents, Models(spark, source), target).drop(*PROVENANCE)
 
 
-def usage_merge(spark: SparkSession, source: str) -> DataFrame:
+def usage_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The final readings after new, late and repaired ones are merged in, with how each changed."""
-    return _brought_up_to_date(CurrentUsage, Models(spark, source)).select(
-        "customer_id", "usage_month", "monthly_logins", "active_users", "support_tickets", "change"
-    )
+    return _brought_up_to_date(CurrentUsage, Models(spark, source), target).drop("is_login_gap")
 
 
-def dim_customer_refresh(spark: SparkSession, source: str) -> DataFrame:
+def dim_customer_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The stored customer dimension rolled forward by a month, with each customer's previous risk segment."""
     export = Models(spark, source).keep("latest_usage")
-    warehouse, records = _stored_with_records(export, "dim_customer")
+    warehouse, records = _stored_with_records(export, "dim_customer", target)
     return refresh_dim_customer(warehouse, export, records, a_month_later(export.settings))
 
 
-def fact_customer_month_refresh(spark: SparkSession, source: str) -> DataFrame:
+def fact_customer_month_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Add a month to the stored monthly fact and restate its history; gives the rows that changed."""
     export = Models(spark, source)
-    warehouse, records = _stored_with_records(export, "fact_customer_month")
+    warehouse, records = _stored_with_records(export, "fact_customer_month", target)
     return refresh_fact_customer_month(warehouse, export, records, a_month_later(export.settings)).select(
         "customer_id", "calendar_month", "change", "monthly_logins", "health_score", "logins_slope_3m", "is_active"
     )
 
 
-def mrr_restatement(spark: SparkSession, source: str) -> DataFrame:
+def mrr_restatement(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """How late and corrected records restate the revenue waterfall that was already published."""
     export = Models(spark, source)
-    merged = merged_models(export, _accepted(export, [CUSTOMERS, EVENTS]), export.settings)
-    return ledger.restatement(export.ledger_entries, merged.ledger_entries)
+    records = _accepted(export, store_at(spark, target), [CUSTOMERS, EVENTS])
+    return ledger.restatement(export.ledger_entries, merged_models(export, records, export.settings).ledger_entries)

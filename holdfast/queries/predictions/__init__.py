@@ -8,7 +8,7 @@ from holdfast.operators.backtest import decided_months
 from holdfast.operators.subscriptions import billed_months
 from holdfast.operators.usage import usage_timeline
 from holdfast.plans.models import Models
-from holdfast.sources.scratch import scratch_store
+from holdfast.sources.scratch import store_at
 
 
 def plan_transition_matrix(spark: SparkSession, source: str) -> DataFrame:
@@ -27,9 +27,9 @@ def customer_lifetime_value(spark: SparkSession, source: str) -> DataFrame:
     return projections.lifetime_value(models.billed_activity)
 
 
-def churn_propensity(spark: SparkSession, source: str) -> DataFrame:
+def churn_propensity(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each customer's chance of cancelling within three months: today, and in a test quarter with known outcomes."""
-    model_path = scratch_store(spark).path("churn_model")
+    model_path = store_at(spark, target).path("churn_model")
     return propensity.churn_propensity(Models(spark, source).usage_history, model_path)
 
 

@@ -1,16 +1,19 @@
 """Data checks, and measures of the dirt in the exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.operators import audit, chains, checks, engagement, estimates
+from holdfast.operators.frames import union_all
 from holdfast.plans import suite
 from holdfast.plans.models import Models
-from holdfast.sources.scratch import scratch_store
+from holdfast.sources.exports import CUSTOMERS, EVENTS, read_export
+from holdfast.sources.scratch import store_at
 
 
-def check_suite(spark: SparkSession, source: str) -> DataFrame:
+def check_suite(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """All checks with their severity, number of violations and status; 'fail' marks a failed error check."""
-    return suite.run_checks(Models(spark, source), scratch_store(spark)).report
+    return suite.run_checks(Models(spark, source), store_at(spark, target)).report
 
 
 def check_unique(spark: SparkSession, source: str) -> DataFrame:
@@ -68,6 +71,14 @@ def dq_issue_counts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def dq_date_shapes(spark: SparkSession, source: str) -> DataFrame:
+    """The shapes in which signup and event dates are written, and how many of each could be read."""
+    return union_all(
+        audit.date_shapes(read_export(spark, source, table), column).select(F.lit(table).alias("source_table"), "*")
+        for table, column in ((CUSTOMERS, "signup_date"), (EVENTS, "event_date"))
+    )
+
+
 def event_chain_breaks(spark: SparkSession, source: str) -> DataFrame:
     """Billing events that start from another plan than the one the customer was last put on."""
     return chains.chain_breaks(Models(spark, source).event_timeline)

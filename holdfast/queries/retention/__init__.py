@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import estimates, retention
 from holdfast.plans.models import Models
-from holdfast.sources.scratch import scratch_store
+from holdfast.sources.scratch import store_at
 
 
 def agg_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
@@ -44,8 +44,8 @@ def survival_by_channel(spark: SparkSession, source: str) -> DataFrame:
     return retention.survival_curves(Models(spark, source).tenure, "acquisition_channel")
 
 
-def approx_active_customers(spark: SparkSession, source: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Distinct active customers per channel over one, three and twelve months, from stored monthly sketches."""
     models = Models(spark, source)
     sketches = estimates.active_customer_sketches(models.stg_usage_events, models.stg_customers)
-    return estimates.rolling_active_customers(scratch_store(spark).write("active_customer_sketches", sketches))
+    return estimates.rolling_active_customers(store_at(spark, target).write("active_customer_sketches", sketches))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import ledger, subscriptions
+from holdfast.operators import engagement, ledger, subscriptions
 from holdfast.plans.models import Models
 from holdfast.sources.exports import PRICE_LISTS, read_export
 from holdfast.sources.scratch import materialize
@@ -55,3 +55,14 @@ def cohort_revenue(spark: SparkSession, source: str) -> DataFrame:
     """The revenue that each monthly signup cohort has brought in as it ages."""
     models = Models(spark, source)
     return subscriptions.cohort_revenue(models.billing_spans, models.stg_customers)
+
+
+def mrr_growth_accounting(spark: SparkSession, source: str) -> DataFrame:
+    """The waterfall of the plans really held at month ends, with the ratio of revenue gained to revenue lost."""
+    return subscriptions.growth_accounting(Models(spark, source).billing_spans)
+
+
+def plan_fit(spark: SparkSession, source: str) -> DataFrame:
+    """Customers whose number of users suits a higher or a lower plan: whom to upsell, and who may downgrade."""
+    models = Models(spark, source)
+    return engagement.plan_fit(materialize(engagement.recent_seats(models.int_customer_lifecycle, models.readings)))

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import usage
 from holdfast.plans.models import Models
+from holdfast.plans.warehouse import REJECTS
+from holdfast.sources.scratch import store_at
 
 USAGE_BY_INDUSTRY_AND_PLAN = """
 SELECT
@@ -32,9 +34,11 @@ def stg_subscription_events(spark: SparkSession, source: str) -> DataFrame:
     return Models(spark, source).stg_subscription_events
 
 
-def stg_usage_events(spark: SparkSession, source: str) -> DataFrame:
-    """Usage rows with months as dates and tracking gaps flagged. Malformed months go to ``usage_rejects``."""
-    return Models(spark, source).stg_usage_events
+def stg_usage_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Usage rows with months as dates and tracking gaps flagged. Those with a malformed month are stored as rejects."""
+    models = Models(spark, source)
+    store_at(spark, target).write(REJECTS, models.usage_rejects)
+    return models.stg_usage_events
 
 
 def usage_rejects(spark: SparkSession, source: str) -> DataFrame:

@@ -2,26 +2,32 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Capturing Python call sites doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build or a streaming batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever the measured partitions of one side are this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A few years of monthly partitions are listed faster directly than by a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
-    """Create a session. Whatever ``config`` or ``spark-submit`` sets wins over the defaults."""
-    conf = SparkConf().setAll(list((config or {}).items()))
-    if master:
-        conf.setMaster(master)
-    conf.setIfMissing("spark.ui.enabled", "false")
-    spark = SparkSession.builder.appName("holdfast").config(conf=conf).getOrCreate()
+    """Create a session. ``config`` overrides any default, and ``spark-submit`` overrides the SQL defaults."""
+    builder = SparkSession.builder.appName("holdfast").config(map={**STARTUP_DEFAULTS, **(config or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
     submitted = spark.sparkContext.getConf()
-    for key, value in SESSION_DEFAULTS.items():
+    for key, value in SQL_DEFAULTS.items():
         if not submitted.contains(key):
             spark.conf.set(key, value)
     return spark

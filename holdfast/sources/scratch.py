@@ -31,6 +31,11 @@ def scratch_store(spark: SparkSession) -> Store:
     return Store(spark, root)
 
 
+def store_at(spark: SparkSession, target: str | None) -> Store:
+    """The store at ``target``, or a scratch store if there is none."""
+    return Store(spark, target) if target else scratch_store(spark)
+
+
 @contextmanager
 def temporary_store(spark: SparkSession) -> Iterator[Store]:
     """A scratch store whose folder goes as soon as the block ends."""

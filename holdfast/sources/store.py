@@ -30,6 +30,10 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def folder(self, name: str) -> "Store":
+        """The store in a folder below this one."""
+        return Store(self.spark, self.path(name))
+
     def has(self, name: str) -> bool:
         """Whether the table is there and whole."""
         try:

@@ -14,7 +14,7 @@ from holdfast.functions.dates import add_months, month_of
 from holdfast.functions.pricing import is_cancellation
 from holdfast.operators import activity, usage
 from holdfast.operators.changes import winning_rows
-from holdfast.operators.frames import CUSTOMER_HASH, group_by_customer, union_all, whole
+from holdfast.operators.frames import per_customer, union_all, whole
 from holdfast.operators.retention import cohort_retention
 from holdfast.operators.staging import clean_events, malformed_usage, stage_usage
 from holdfast.operators.usage import COUNTERS, final_readings
@@ -65,12 +65,8 @@ class HealthStream(StreamJob):
         scored = usage.score_usage(readings, self.at_rest.stg_customers, settings)
         needed = scored.withColumn("still_matters", still_matters).where("still_matters")
         level = alert_level(F.col("latest_health_score"), F.col("latest_logins_slope_3m"), settings)
-        return (
-            group_by_customer(needed)
-            .agg(*usage.latest_figures(), F.collect_list(F.struct(month, *COUNTERS)).alias("readings"))
-            .withColumn("alert_level", level)
-            .drop(CUSTOMER_HASH)
-        )
+        held = F.collect_list(F.struct(month, *COUNTERS)).alias("readings")
+        return per_customer(needed, *usage.latest_figures(), held).withColumn("alert_level", level)
 
 
 class RetentionStream(StreamJob):
