@@ -12,8 +12,14 @@ from holdfast.sources.exports import stream_export
 from holdfast.sources.store import Store
 
 BATCH_ID = "batch_id"
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# State is kept for good, so it must not live on the heap, and a batch should upload only what it changed.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -51,20 +57,19 @@ class StreamJob(ABC):
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume the job, with the options of ``DataStreamWriter.trigger``.
 
-        State is kept for good, so it goes to RocksDB rather than the heap unless the session chooses otherwise.
+        ``STATE_DEFAULTS`` apply to this query alone, and only where the session has no setting of its own.
         """
         rows = self.transform(*(stream_export(self.spark, self.landing, feed) for feed in self.feeds))
         writer = rows.writeStream.outputMode("update").foreachBatch(self.apply)
         writer = writer.option("checkpointLocation", self.store.path("checkpoint"))
-        if trigger:
-            writer = writer.trigger(**trigger)
-        if self.spark.conf.get(STATE_PROVIDER, None):
-            return writer.start()
-        self.spark.conf.set(STATE_PROVIDER, ROCKSDB)
+        unset = [key for key in STATE_DEFAULTS if self.spark.conf.get(key, None) is None]
         try:
-            return writer.start()
+            for key in unset:
+                self.spark.conf.set(key, STATE_DEFAULTS[key])
+            return (writer.trigger(**trigger) if trigger else writer).start()
         finally:
-            self.spark.conf.unset(STATE_PROVIDER)
+            for key in unset:
+                self.spark.conf.unset(key)
 
     def append(self, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch's rows to a table, once however often it is tried, and return the whole table."""

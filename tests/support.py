@@ -87,9 +87,15 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
+# Every partition of a stream's state is a store of its own, which is slow to open and commit.
+FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "2"}
+
 # Makes a small input run as a large one would: nothing is broadcast and no partitions are merged.
 AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

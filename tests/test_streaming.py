@@ -12,7 +12,7 @@ from holdfast.streaming.billing import LifecycleStream, StagedEventsStream, Wate
 from holdfast.streaming.metering import CancellationUsageStream, HealthStream, RetentionStream
 from holdfast.streaming.monitor import ExportMonitorStream
 from tests.exports import export_table
-from tests.support import assert_same_rows, defined, models_of, rows_of
+from tests.support import FEW_STATE_STORES, assert_same_rows, configured, defined, models_of, rows_of
 
 CUSTOMERS = [("A", "2024-01-05", "Starter", None, None, None)]
 
@@ -37,6 +37,12 @@ class Rig:
         return job
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with configured(spark, FEW_STATE_STORES):
+        yield
+
+
 @pytest.fixture
 def rig(spark, tmp_path):
     return Rig(models_of(spark, CUSTOMERS), tmp_path)
