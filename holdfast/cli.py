@@ -1,6 +1,6 @@
 """The command line: one command for each job. See ``python -m holdfast --help``."""
 
-import argparse
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -44,14 +44,14 @@ FOLDERS = {
 }
 SHOWN_ROWS = 50
 
-Command = Callable[[SparkSession, argparse.Namespace], int | None]
+Command = Callable[[SparkSession, Namespace], int | None]
 
 
 def _month(text: str) -> date:
     return datetime.strptime(text, "%Y-%m").date()
 
 
-def _settings(args: argparse.Namespace) -> Settings:
+def _settings(args: Namespace) -> Settings:
     return Settings(
         as_of_date=args.as_of,
         calendar_start=args.calendar_start,
@@ -68,12 +68,12 @@ def _emit(rows: DataFrame, output: str | None = None) -> None:
         rows.show(SHOWN_ROWS, truncate=60)
 
 
-def load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+def load_csv(spark: SparkSession, args: Namespace) -> None:
     """Load the three CSV exports into raw tables."""
     _emit(load_csv_exports(spark, args.csv_folder, args.target, line_breaks=not args.single_line))
 
 
-def build(spark: SparkSession, args: argparse.Namespace) -> int:
+def build(spark: SparkSession, args: Namespace) -> int:
     """Build and store the star schema."""
     where = (spark, args.source, args.target, _settings(args))
     if args.gated:
@@ -84,25 +84,25 @@ def build(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
-def check(spark: SparkSession, args: argparse.Namespace) -> int:
+def check(spark: SparkSession, args: Namespace) -> int:
     """Run the data checks; exits with 1 if an error check fails."""
     outcome = run_checks(Models(spark, args.source, _settings(args)), Store(spark, args.target))
     _emit(outcome.report.orderBy("model", "check_name"))
     return int(outcome.failed)
 
 
-def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Publish the dashboard's reports from the stored marts."""
     _emit(refresh_dashboard(Warehouse(spark, args.warehouse), Store(spark, args.target)))
 
 
-def follow_up(spark: SparkSession, args: argparse.Namespace) -> None:
+def follow_up(spark: SparkSession, args: Namespace) -> None:
     """Apply follow-up files to the current customers, events, usage and customer history."""
     lines = read_export(spark, args.source, EXPORT_LINES)
     _emit(apply_follow_ups(Models(spark, args.source, _settings(args)), lines, Store(spark, args.target)))
 
 
-def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+def refresh(spark: SparkSession, args: Namespace) -> None:
     """Roll a warehouse forward by a month with follow-up files. Give the settings it was built with."""
     warehouse, export = Warehouse(spark, args.warehouse), Models(spark, args.source, _settings(args))
     records = take_in(read_export(spark, args.source, EXPORT_LINES), warehouse.folder("intake"))
@@ -110,39 +110,39 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     _emit(warehouse.summary())
 
 
-def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job until it has caught up, or for good with --every."""
     job = STREAMS[args.name](Models(spark, args.source, _settings(args)), args.landing, args.target)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(**trigger).awaitTermination()
 
 
-def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+def sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL over the models."""
     settings = _settings(args)
     stored = args.warehouse and Warehouse(spark, args.warehouse).models(args.source, settings)
     _emit((stored or Models(spark, args.source, settings)).sql(args.question), args.output)
 
 
-def query(spark: SparkSession, args: argparse.Namespace) -> None:
+def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query."""
     _emit(catalog()[args.name](spark, args.source), args.output)
 
 
-def parser() -> argparse.ArgumentParser:
-    settings = argparse.ArgumentParser(add_help=False)
+def parser() -> ArgumentParser:
+    settings = ArgumentParser(add_help=False)
     settings.add_argument("--as-of", type=date.fromisoformat, default=DEFAULTS.as_of_date, metavar="YYYY-MM-DD")
     settings.add_argument("--calendar-start", type=_month, default=DEFAULTS.calendar_start, metavar="YYYY-MM")
     settings.add_argument("--calendar-end", type=_month, default=DEFAULTS.calendar_end, metavar="YYYY-MM")
     settings.add_argument("--repair-plan-casing", action="store_true", help="price 'PRO' as 'Pro'")
     settings.add_argument("--trend-skips-gaps", action="store_true", help="fit trends through measured months only")
-    output = argparse.ArgumentParser(add_help=False)
+    output = ArgumentParser(add_help=False)
     output.add_argument("--output", help="write all rows to this new Parquet folder instead of showing some")
 
-    root = argparse.ArgumentParser(prog="holdfast", description="Subscription, retention and churn analytics.")
+    root = ArgumentParser(prog="holdfast", description="Subscription, retention and churn analytics.")
     commands = root.add_subparsers(required=True)
 
-    def add(command: Command, *folders: str, options: Sequence[argparse.ArgumentParser] = ()) -> argparse.ArgumentParser:
+    def add(command: Command, *folders: str, options: Sequence[ArgumentParser] = ()) -> ArgumentParser:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         added = commands.add_parser(name, help=summary, description=summary, parents=options)
         added.set_defaults(command=command)

@@ -53,7 +53,8 @@ def churn_rate_ratios(
         return counts.withColumn("rate_ratio", F.lit(None).cast("double"))
     fit = _fit_in_memory if n_cells <= max_cells_in_memory else _fit_on_cluster
     coefficients = fit(cells, factors, 2 * penalty, float(np.log(churned / exposure)))
-    return counts.join(coefficients, ["factor", "level"]).select(*counts.columns, F.exp("coefficient").alias("rate_ratio"))
+    ratios = coefficients.select("factor", "level", F.exp("coefficient").alias("rate_ratio"))
+    return counts.join(ratios, ["factor", "level"])
 
 
 def _conjugate_gradients(

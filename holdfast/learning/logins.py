@@ -1,16 +1,16 @@
 """Predicting logins: months ahead, and in tracking gaps.
 
-Both work on ln(1 + logins), so that large and small accounts weigh alike. Both start from a naive guess
-and learn a correction to it, separately for a few situations in which customers behave very differently.
+Both work on the *level* ln(1 + logins), so that large and small accounts weigh alike. Both start from a naive
+guess and learn a correction to it, separately for a few situations in which customers behave very differently.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.dates import add_months
+from holdfast.functions.dates import add_months, month_diff
 from holdfast.functions.numbers import clamp, or_zero
 from holdfast.functions.text import surrogate_key
 from holdfast.learning.regression import fit_ridge
@@ -20,12 +20,17 @@ from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.scratch import materialize
 from holdfast.threads import side_by_side
 
-# No meter can count more logins than e to this power.
+# A little above the level of the largest count that a meter can report.
 MAX_LEVEL = 22.0
+# A customer is fading once their level is this far below its recent mean, or about a fifth in logins.
+FADING_BY = 0.25
 
+FORECAST_FEATURES = ("to_previous", "to_recent", "to_mean", "to_peak", "ticket_load")
+GAP_FEATURES = ("before", "after", "by_seats_before", "by_seats_after", "by_usual_seats")
 
-def _level(counter: Column) -> Column:
-    return F.when(counter >= 0, F.log1p(counter))
+
+def _level(counter: str) -> Column:
+    return F.when(F.col(counter) >= 0, F.log1p(counter))
 
 
 def _logins(level: Column) -> Column:
@@ -34,53 +39,64 @@ def _logins(level: Column) -> Column:
 
 def _logins_ahead(months: int) -> Column:
     """The logins exactly ``months`` later. Missing months can put that reading in any row up to there."""
-    wanted = F.add_months("usage_month", months)
-    candidates = (
-        F.when(F.lead("usage_month", rows).over(by_month()) == wanted, F.lead("monthly_logins", rows).over(by_month()))
-        for rows in range(1, months + 1)
-    )
-    return F.coalesce(*candidates)
 
+    def in_row(rows: int) -> Column:
+        month, logins = (F.lead(column, rows).over(by_month()) for column in ("usage_month", "monthly_logins"))
+        return F.when(month == F.add_months("usage_month", months), logins)
 
-def login_forecast(
-    timeline: DataFrame, origins: Sequence[date], settings: Settings = DEFAULTS, horizons: int = 3
-) -> DataFrame:
-    """Forecast the next ``horizons`` months for every measured, remaining customer of each origin month.
+    return F.coalesce(*map(in_row, range(1, months + 1)))
 
-    ``timeline`` is a ``usage_timeline`` with churn dates. Each origin has its own models, learned only from
-    forecasts whose outcome it had already seen, so a past origin is an honest backtest.
-    """
-    month, level, horizon = F.col("usage_month"), F.col("level"), F.col("horizon")
+
+def _forecast_starts(timeline: DataFrame, settings: Settings, horizons: int) -> DataFrame:
+    """The months that a forecast can start from, with what was known then and the logins that followed."""
+    month, level = F.col("usage_month"), F.col("level")
     usual_levels = {
         "to_previous": F.lag(level).over(by_month()),
         "to_recent": F.avg(level).over(by_month().rowsBetween(-3, -1)),
         "to_mean": F.avg(level).over(so_far(by_month())),
         "to_peak": F.max(level).over(so_far(by_month())),
     }
-    features = {name: or_zero(usual - level) for name, usual in usual_levels.items()}
-    features["ticket_load"] = or_zero(_level(F.col("support_tickets")) - _level(F.col("active_users")))
+    columns = {
+        **{name: or_zero(usual - level) for name, usual in usual_levels.items()},
+        "ticket_load": or_zero(_level("support_tickets") - _level("active_users")),
+        "ahead": F.array(*map(_logins_ahead, range(1, horizons + 1))),
+    }
     phase = (
         F.when(level == 0, "idle")
         .when(F.col("months_since_signup") == 0, "new")
-        .when(F.col("to_recent") > 0.25, "fading")
+        .when(F.col("to_recent") > FADING_BY, "fading")
         .otherwise("steady")
     )
-    is_subscribed = (F.col("months_since_signup") >= 0) & F.coalesce(F.last_day(month) < F.col("churn_date"), F.lit(True))
-    starts = materialize(
-        timeline.withColumn("level", _level(F.col("monthly_logins")))
-        .withColumns({**features, "ahead": F.array(*(_logins_ahead(months + 1) for months in range(horizons)))})
-        .where(level.isNotNull() & is_subscribed & month.between(settings.calendar_start, settings.calendar_end))
-        .select("customer_id", month, level, "ahead", phase.alias("phase"), *features)
+    stays = F.coalesce(month_diff(month, "churn_date") > 0, F.lit(True))
+    return (
+        timeline.withColumn("level", _level("monthly_logins"))
+        .withColumns(columns)
+        .where(month.between(settings.calendar_start, settings.calendar_end))
+        .where(level.isNotNull() & (F.col("months_since_signup") >= 0) & stays)
+        .select("customer_id", month, level, "ahead", phase.alias("phase"), *FORECAST_FEATURES)
     )
-    forecasts = starts.select("*", F.posexplode("ahead").alias("horizon", "actual_logins")).withColumn("horizon", horizon + 1)
 
+
+def login_forecast(
+    timeline: DataFrame, origins: Sequence[date], settings: Settings = DEFAULTS, horizons: int = 3
+) -> DataFrame:
+    """Forecast the next ``horizons`` months for every measured, remaining customer of each origin month.
+
+    ``timeline`` is a ``usage_timeline`` with churn dates. Each origin has its own models, learned only from
+    forecasts whose outcome it had already seen, so a past origin is an honest backtest.
+    """
+    month, level, horizon = F.col("usage_month"), F.col("level"), F.col("horizon")
+    cases = (
+        materialize(_forecast_starts(timeline, settings, horizons))
+        .select("*", F.posexplode("ahead").alias("horizon", "actual_logins"))
+        .withColumn("horizon", horizon + 1)
+    )
     situation = F.concat_ws("/", "phase", horizon)
-    change = _level(F.col("actual_logins")) - level
 
     def from_origin(origin: date) -> DataFrame:
-        known = forecasts.where((F.col("actual_logins") >= 0) & (add_months(month, horizon) <= origin))
-        models = fit_ridge(known, list(features), change, situation)
-        return models.predict(forecasts.where(month == origin), situation, "change")
+        known = cases.where((F.col("actual_logins") >= 0) & (add_months(month, horizon) <= origin))
+        models = fit_ridge(known, FORECAST_FEATURES, _level("actual_logins") - level, situation)
+        return models.predict(cases.where(month == origin), situation, "change")
 
     return union_all(side_by_side(from_origin, origins)).select(
         "customer_id",
@@ -91,8 +107,36 @@ def login_forecast(
     )
 
 
-def _neighbour_state(level: Column) -> Column:
-    return F.when(level.isNull(), "none").when(level == 0, "idle").otherwise("active")
+def _nearest(direction: str, column: str) -> Column:
+    """The customer's nearest non-null value in an earlier ('lag') or later ('lead') month."""
+    return F.expr(f"{direction}({column}) IGNORE NULLS").over(by_month())
+
+
+def _mean_of_other_months(value: Column) -> Column:
+    total, months = (aggregate(value).over(whole(by_month())) for aggregate in (F.sum, F.count))
+    return F.try_divide(total - or_zero(value), months - value.isNotNull().cast("long"))
+
+
+def _gap_evidence(months: DataFrame) -> DataFrame:
+    """What a customer's other months say about each month's ``level``: a guess, a situation and features."""
+    seats, before, after = F.col("seats"), F.col("before"), F.col("after")
+    hints = {
+        "before": _nearest("lag", "level"),
+        "after": _nearest("lead", "level"),
+        "by_seats_before": seats + _nearest("lag", "per_seat"),
+        "by_seats_after": seats + _nearest("lead", "per_seat"),
+        "by_usual_seats": seats + _mean_of_other_months(F.when(F.col("level") > 0, F.col("per_seat"))),
+    }
+    users = F.when(seats.isNull(), -1).otherwise(F.least("active_users", F.lit(2)))
+    neighbours = [F.when(side > 0, "active").when(side == 0, "idle").otherwise("none") for side in (before, after)]
+    return (
+        months.withColumn("seats", _level("active_users"))
+        .withColumn("per_seat", F.col("level") - seats)
+        .withColumns(hints)
+        .withColumn("guess", F.coalesce((before + after) / 2, before, after, seats, F.lit(0.0)))
+        .withColumn("situation", F.concat_ws("/", users, *neighbours))
+        .withColumns({name: or_zero(F.col(name) - F.col("guess")) for name in GAP_FEATURES})
+    )
 
 
 def login_gap_estimates(timeline: DataFrame, hold_out: bool = True) -> DataFrame:
@@ -102,47 +146,17 @@ def login_gap_estimates(timeline: DataFrame, hold_out: bool = True) -> DataFrame
     per user. With ``hold_out``, a fixed sixteenth of the measured months is hidden from all learning and
     estimated as well, beside its ``actual_logins``, to show how far the estimates can be trusted.
     """
-    logins, level, seats, per_seat = (F.col(name) for name in ("monthly_logins", "level", "seats", "per_seat"))
+    logins, level, guess, situation = (F.col(name) for name in ("monthly_logins", "level", "guess", "situation"))
     is_hidden = F.lit(hold_out) & (logins >= 0) & surrogate_key("customer_id", "usage_month").startswith("0")
-    earlier, later = by_month().rowsBetween(Window.unboundedPreceding, -1), by_month()
-    others_per_seat = F.try_divide(
-        F.sum(F.when(level > 0, per_seat)).over(whole(by_month())) - or_zero(F.when(level > 0, per_seat)),
-        F.count(F.when(level > 0, per_seat)).over(whole(by_month())) - F.when((level > 0) & per_seat.isNotNull(), 1).otherwise(0),
-    )
-    evidence = (
-        timeline.withColumn("is_wanted", logins.isNull() | is_hidden)
-        .withColumns({"level": F.when(~F.col("is_wanted"), _level(logins)), "seats": _level(F.col("active_users"))})
-        .withColumn("per_seat", level - seats)
-        .withColumns(
-            {
-                "before": F.last(level, ignorenulls=True).over(earlier),
-                "after": F.expr("lead(level) IGNORE NULLS").over(later),
-                "by_seats_before": seats + F.last(per_seat, ignorenulls=True).over(earlier),
-                "by_seats_after": seats + F.expr("lead(per_seat) IGNORE NULLS").over(later),
-                "by_usual_seats": seats + others_per_seat,
-            }
-        )
+    visible = timeline.withColumn("is_wanted", logins.isNull() | is_hidden).withColumn(
+        "level", F.when(~F.col("is_wanted"), _level("monthly_logins"))
     )
-    before, after = F.col("before"), F.col("after")
-    guess = F.coalesce((before + after) / 2, before, after, seats, F.lit(0.0))
-    users = F.coalesce(F.when(seats.isNotNull(), F.least("active_users", F.lit(2))), F.lit(-1))
-    features = ("before", "after", "by_seats_before", "by_seats_after", "by_usual_seats")
-    months = materialize(
-        evidence.select(
-            "customer_id",
-            "usage_month",
-            logins.alias("actual_logins"),
-            "is_wanted",
-            level,
-            guess.alias("guess"),
-            F.concat_ws("/", users, _neighbour_state(before), _neighbour_state(after)).alias("situation"),
-            *(or_zero(F.col(name) - guess).alias(name) for name in features),
-        )
-    )
-    models = fit_ridge(months.where(level.isNotNull()), features, level - F.col("guess"), F.col("situation"))
-    return models.predict(months.where("is_wanted"), F.col("situation"), "correction").select(
+    kept = ("customer_id", "usage_month", "is_wanted", logins, level, guess, situation, *GAP_FEATURES)
+    months = materialize(_gap_evidence(visible).select(*kept))
+    models = fit_ridge(months.where(level.isNotNull()), GAP_FEATURES, level - guess, situation)
+    return models.predict(months.where("is_wanted"), situation, "correction").select(
         "customer_id",
         "usage_month",
-        "actual_logins",
-        _logins(F.col("guess") + F.col("correction")).alias("estimated_logins"),
+        logins.alias("actual_logins"),
+        _logins(guess + F.col("correction")).alias("estimated_logins"),
     )

@@ -100,8 +100,9 @@ def curve_intervals(
 
     # Decimals add up to the same in any order, so a seed always gives the same bounds.
     total = F.sum(F.col("ratio").cast("decimal(28, 16)")).cast("double")
+    pool = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(pools))
     return (
-        ratios.groupBy("months_before_churn", F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(pools)).alias("pool"))
+        ratios.groupBy("months_before_churn", pool.alias("pool"))
         .agg(total.alias("total"), F.count("*").alias("size"))
         .groupBy("months_before_churn")
         .applyInPandas(

@@ -185,7 +185,8 @@ def growth_accounting(spans: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     """
     price, change = F.col("monthly_price"), F.col("monthly_price") - F.col("price_before")
     opening = F.when(F.col("price_before") == 0, "new").when(change > 0, "expansion").otherwise("contraction")
-    edges = F.stack(F.lit(2), "first_month", opening, change, F.col("last_month") + 1, F.lit("churn_loss"), -price)
+    churn_month = F.when(F.isnull("plan_after"), F.col("last_month") + 1)
+    edges = F.stack(F.lit(2), "first_month", opening, change, churn_month, F.lit("churn_loss"), -price)
     # Everything before the calendar opens the books as a month of its own, with index -1.
     entries = (
         spans.select(edges.alias("month_index", "movement", "amount"))

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_diff, month_of
 from holdfast.functions.numbers import add_up, clamp, or_zero, round_half_up
-from holdfast.operators.frames import cluster_with_customers, customer_window, per_customer, per_customer_and_date, whole
+from holdfast.operators.frames import (
+    cluster_with_customers,
+    customer_window,
+    per_customer,
+    per_customer_and_date,
+    whole,
+)
 from holdfast.settings import DEFAULTS, Settings
 
 # In the order in which they decide between two readings of one month.

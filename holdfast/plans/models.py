@@ -26,6 +26,9 @@ MODEL_INPUTS = {
     "agg_cohort_retention": ("dim_customer", "fact_customer_month"),
 }
 
+# These come from the settings alone, and stay tiny whatever the data.
+LOOKUPS = ("dim_plan", "dim_calendar")
+
 
 class Models:
     """Every model as an attribute, derived on first use from the exports in ``source``.
@@ -60,7 +63,7 @@ class Models:
     def sql(self, question: str) -> DataFrame:
         """Expose the published models as temporary views under their names, and run SQL over them."""
         for name in MODEL_INPUTS:
-            self[name].createOrReplaceTempView(name)
+            (F.broadcast(self[name]) if name in LOOKUPS else self[name]).createOrReplaceTempView(name)
         return self.spark.sql(question)
 
     def _known(self, name: str) -> str:

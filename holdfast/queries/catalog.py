@@ -14,7 +14,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def catalog() -> dict[str, Query]:
     """The public functions of every topic."""
-    topics = [import_module(f"{queries.__name__}.{topic.name}") for topic in iter_modules(queries.__path__) if topic.ispkg]
+    modules = iter_modules(queries.__path__, prefix=f"{queries.__name__}.")
+    topics = [import_module(module.name) for module in modules if module.ispkg]
     return {
         name: function
         for topic in topics

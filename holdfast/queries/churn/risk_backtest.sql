@@ -1,6 +1,7 @@
 SELECT
     calendar_month,
-    if(health_score < 60, 'high_risk', if(health_score < 80 OR logins_slope_3m < -1, 'watch', 'healthy')) AS risk_segment,
+    if(health_score < 60, 'high_risk', if(health_score < 80 OR logins_slope_3m < -1, 'watch', 'healthy'))
+        AS risk_segment,
     count(*) AS n_customers,
     count(*) FILTER (is_hit) AS n_hits,
     n_hits / n_customers AS hit_rate,

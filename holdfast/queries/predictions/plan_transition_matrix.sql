@@ -13,6 +13,7 @@ SELECT
     from_plan,
     to_state,
     count(customer_id) AS n_moves,
-    coalesce(n_moves / nullif(sum(n_moves) OVER (PARTITION BY from_plan), 0), (from_plan = to_state)::INT) AS probability
+    coalesce(n_moves / nullif(sum(n_moves) OVER (PARTITION BY from_plan), 0), (from_plan = to_state)::INT)
+        AS probability
 FROM pairs LEFT JOIN moves USING (from_plan, to_state)
 GROUP BY from_plan, to_state

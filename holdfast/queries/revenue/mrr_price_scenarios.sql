@@ -23,5 +23,6 @@ months AS (
     WHERE day IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, (sum(new + expansion + contraction + churn_loss) OVER (PARTITION BY price_list ORDER BY month))::BIGINT AS ending_mrr
+SELECT *, (sum(new + expansion + contraction + churn_loss) OVER to_date)::BIGINT AS ending_mrr
 FROM months
+WINDOW to_date AS (PARTITION BY price_list ORDER BY month)

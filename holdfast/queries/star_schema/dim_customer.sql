@@ -17,5 +17,6 @@ SELECT
     slope AS latest_logins_slope_3m,
     active_until AS last_active_month,
     idle_months AS months_since_last_active,
-    if(is_churned, 'churned', if(score < 60, 'high_risk', if(score < 80 OR slope < -1, 'watch', 'healthy'))) AS risk_segment
+    if(is_churned, 'churned', if(score < 60, 'high_risk', if(score < 80 OR slope < -1, 'watch', 'healthy')))
+        AS risk_segment
 FROM int_customer_lifecycle LEFT JOIN seen USING (customer_id)

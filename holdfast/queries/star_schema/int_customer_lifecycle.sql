@@ -4,7 +4,8 @@ SELECT
     cancelled.event_date AS churn_date,
     cancelled.cancellation_reason AS churn_reason,
     cancelled.customer_id IS NOT NULL AS is_churned,
-    date_diff('month', c.signup_date, coalesce(churn_date, (SELECT as_of_date FROM reporting_period))) AS lifetime_months,
+    date_diff('month', c.signup_date, coalesce(churn_date, (SELECT as_of_date FROM reporting_period)))
+        AS lifetime_months,
     (
         SELECT count(*) FROM stg_subscription_events AS e
         WHERE e.customer_id = c.customer_id AND e.event_date > cancelled.event_date

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from holdfast.sources.exports import CUSTOMERS, EVENTS, EXPORT_LINES, FEEDS, PRICE_LISTS, SCHEMAS, USAGE
 
 PLANS = ["Starter", "Growth", "Pro", "Enterprise"]
-ODD_PLANS = ["PRO", "starter", " Growth ", "Pro\t", "", " ", None, "team  plus", "Legacy"]
+ODD_PLANS = ["PRO", "starter", " Growth\u00a0", "Pro\t", "", " ", None, "team  plus", "Legacy"]
 ODD_DATES = [None, "", "2024-02-30", "13/01/2024", "04/15/23", "2024-05-06 x", "2024-05-06\n", "1999-12-31", "1/1/2031"]
 ODD_MONTHS = [None, "2024-13", "2024-1", " 2024-01", "2024-01\n", "n/a", "2021-11", "2025-07", "2025-09", "1999-01"]
 REASONS = [None, "", " ", "Too costly", "TOO COSTLY", 'Said "no", twice\r\nthen left', "価格が高い 😞", "a\\b", "ﬁn"]
@@ -51,7 +51,7 @@ class _Mess:
         return self.random.choice(odd) if self.random.random() < share else usual
 
     def spelled(self, day: date) -> str | None:
-        forms = [f"{day}", f"{day:%m/%d/%Y}", f"{day:%d-%b-%Y}".upper(), f"　{day.month}/{day.day}/{day.year} "]
+        forms = [f"{day}", f"{day:%m/%d/%Y}", f"{day:%d-%b-%Y}".upper(), f"\u3000{day.month}/{day.day}/{day.year} "]
         return self.mostly(self.random.choice(forms), ODD_DATES, 0.08)
 
     def plan(self) -> str | None:

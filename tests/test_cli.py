@@ -55,4 +55,5 @@ def test_a_stream_catches_up_and_ends(spark, run, messy_source, tmp_path):
     (tmp_path / EVENTS).mkdir()
     shutil.copy(export_path(messy_source, EVENTS), tmp_path / EVENTS)
     assert run("stream", "mrr_waterfall", source=messy_source, landing=tmp_path, target=tmp_path / "live") == 0
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/live/mrr_waterfall/waterfall"), defined(messy_source, "mrr_waterfall"))
+    live = spark.read.parquet(f"{tmp_path}/live/mrr_waterfall/waterfall")
+    assert_same_rows(live, defined(messy_source, "mrr_waterfall"))

@@ -22,7 +22,8 @@ def test_active_customers_are_within_five_percent(spark, source):
         source,
         f"""
         WITH active AS (
-            SELECT * FROM ({definition("usage_month_readings")}) JOIN ({definition("stg_customers")}) USING (customer_id)
+            SELECT * FROM ({definition("usage_month_readings")})
+            JOIN ({definition("stg_customers")}) USING (customer_id)
             WHERE monthly_logins > 0
         )
         SELECT
@@ -49,7 +50,7 @@ def test_merged_sketches_keep_their_precision_on_large_counts(spark):
         F.add_months(F.lit("2022-01-01"), month).alias("usage_month"),
         F.lit(1).alias("monthly_logins"),
     )
-    customers = spark.range(active + months * leaving).toDF("customer_id").withColumn("acquisition_channel", F.lit("Web"))
+    customers = spark.range(active + months * leaving).selectExpr("id AS customer_id", "'Web' AS acquisition_channel")
     rolling = rows_of(estimates.rolling_active_customers(estimates.active_customer_sketches(usage, customers)))
     assert len(rolling) == months
     for age, (_, _, *counts) in enumerate(rolling):

@@ -85,7 +85,8 @@ def assert_churn_rates_are_at_the_optimum(fit, customers, factors=churn_rates.FA
     for factor, level in levels.items():
         assert dict(fit["n_customers"][factor]) == dict(level.value_counts())
         assert dict(fit["n_churned"][factor]) == dict(customers["is_churned"].groupby(level).sum())
-        assert dict(10 * np.log(fit["rate_ratio"][factor])) == pytest.approx(dict(surprise.groupby(level).sum()), abs=1e-5)
+        pull_of_penalty = 10 * np.log(fit["rate_ratio"][factor])
+        assert dict(pull_of_penalty) == pytest.approx(dict(surprise.groupby(level).sum()), abs=1e-5)
 
 
 @pytest.mark.parametrize("exports", ["source", "messy_source"])
@@ -103,9 +104,8 @@ def test_churn_rates_reach_the_optimum_on_the_cluster_too(spark, messy_source):
 
 def test_the_login_forecast_beats_repeating_the_last_month(spark, source):
     origins = frame(source, "fact_customer_month").rename(columns={"calendar_month": "origin_month"})
-    origins = origins[
-        origins["origin_month"].isin([MARCH, JUNE]) & (origins["monthly_logins"] >= 0) & origins["is_churn_month"].ne(True)
-    ]
+    origins = origins[origins["origin_month"].isin([MARCH, JUNE])]
+    origins = origins[(origins["monthly_logins"] >= 0) & origins["is_churn_month"].ne(True)]
     forecast = result(predictions.login_forecast(spark, source))
     both = forecast.merge(origins, on=["customer_id", "origin_month"])
     assert len(both) == len(forecast) == 3 * len(origins)
@@ -140,7 +140,8 @@ def test_propensity_features_do_not_depend_on_later_usage(spark, messy_source):
 
 def test_gap_estimates_are_far_better_than_the_customers_mean(spark, source):
     months = frame(source, "int_customer_month_usage")
-    digests = [hashlib.md5(f"{row.customer_id}|{row.calendar_month}".encode()).hexdigest() for row in months.itertuples()]
+    keys = months["customer_id"] + "|" + months["calendar_month"].astype(str)
+    digests = [hashlib.md5(key.encode()).hexdigest() for key in keys]
     measured = months["monthly_logins"] >= 0
     hidden = measured & pd.Series(digests).str.startswith("0")
     wanted = months[hidden | months["monthly_logins"].isna()]
@@ -199,8 +200,8 @@ def test_themes_spread_from_keywords_to_the_words_beside_them(spark):
     }
     reasons = [*expected, "TOO COSTLY", None]
     events = [(f"E{n}", "A", None, "cancellation", "pro", None, reason) for n, reason in enumerate(reasons)]
-    staged = models_of(spark, events=[*events, ("U", "A", None, "upgrade", None, None, "price")]).stg_subscription_events
-    wordings = themes.wording_themes(staged)
+    events.append(("U", "A", None, "upgrade", None, None, "price"))
+    wordings = themes.wording_themes(models_of(spark, events=events).stg_subscription_events)
 
     assert {row[0]: row[1:] for row in rows_of(wordings, "wording", "theme", "is_inferred")} == expected
     assert ("price", 4, 0.4, 4 * 249, 3, 1, "too costly") in rows_of(themes.theme_totals(wordings))

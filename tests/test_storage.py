@@ -83,7 +83,8 @@ def test_a_temporary_store_removes_its_own_folder_and_nothing_else(spark):
         assert data_files(folder)
     assert not folder.exists()
     assert neighbour.count() == 2
-    assert scratch.root.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    shared_folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert scratch.root.startswith(shared_folder)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -103,7 +104,8 @@ def write_csv_texts(folder: Path, **lines: str) -> str:
 @pytest.mark.parametrize("files", [1, 20])
 def test_awkward_text_survives_the_trip_through_csv(spark, tmp_path, files):
     # Made-up texts, each chosen to trip up a CSV reader or writer.
-    texts = ["a\r\nb", "a\rb", "a\nb\n", "\r", " a ", "\t", '"', '""a', "a,b", "\\", 'a\\"', "#a", "NULL", "é😞", "x" * 70_000]
+    texts = ["a\r\nb", "a\rb", "a\nb\n", "\r", " a ", "\t", '"', '""a', "a,b", "\\", 'a\\"', "#a", "NULL", "é😞"]
+    texts.append("long " * 15_000)
     rows = [(text, None, None, None, None, None, text) for text in texts] + [(None,) * 7] * 2
     events = export_frame(spark, EVENTS, [*rows, ("",) * 7])
     write_csv(events.coalesce(1) if files == 1 else events.repartition(files), f"{tmp_path}/csv/{EVENTS}.csv")

@@ -137,7 +137,10 @@ def test_monthly_retention_whatever_the_length_of_the_calendar(spark, calendar_s
 
 def test_the_calendar_clips_the_monthly_fact(spark):
     spring = example(spark, calendar_start=date(2024, 4, 1), calendar_end=date(2024, 5, 1))
-    assert rows_of(spring.dim_calendar) == [(date(2024, 4, 1), 2024, 4, "2024-04"), (date(2024, 5, 1), 2024, 5, "2024-05")]
+    assert rows_of(spring.dim_calendar) == [
+        (date(2024, 4, 1), 2024, 4, "2024-04"),
+        (date(2024, 5, 1), 2024, 5, "2024-05"),
+    ]
     assert rows_of(spring.fact_customer_month, "customer_id", "monthly_logins") == [
         ("A", 30), ("A", 40), ("B", None), ("B", 20), ("C", 5), ("C", 10),
     ]
