@@ -16,28 +16,27 @@ class DateForm(NamedTuple):
 
 # The ways in which the exports write a date: 2024-03-09, 03/09/2024 and 09-Mar-2024.
 DATE_FORMS = (
-    DateForm("iso", r"^\d{4}-\d\d?-\d\d?\z", "yyyy-M-d"),
-    DateForm("slash", r"^\d\d?/\d\d?/\d{4}\z", "M/d/yyyy"),
-    DateForm("month_name", r"^\d\d?-[A-Za-z]{3}-\d{4}\z", "d-MMM-yyyy"),
+    DateForm("iso", r"\d{4}-\d\d?-\d\d?", "yyyy-M-d"),
+    DateForm("slash", r"\d\d?/\d\d?/\d{4}", "M/d/yyyy"),
+    DateForm("month_name", r"\d\d?-[A-Za-z]{3}-\d{4}", "d-MMM-yyyy"),
 )
 MONTH_SHAPE = r"^\d{4}-(?:0[1-9]|1[0-2])\z"
 
 
-def _read_as(form: DateForm, text: Column) -> Column:
+def _read_as(form: DateForm, text: Column | str) -> Column:
     # Spark's parser reports a mismatch by throwing, which is slow, so it only sees text of its own shape.
-    return F.when(text.rlike(form.shape), F.try_to_date(text, form.pattern))
+    has_shape = F.rlike(text, F.lit(rf"^\p{{Zs}}*{form.shape}\p{{Zs}}*\z"))
+    return F.when(has_shape, F.try_to_date(strip_spaces(text), form.pattern))
 
 
 def parse_flexible_date(text: Column | str, forms: tuple[DateForm, ...] = DATE_FORMS) -> Column:
-    """The date that the text spells in any known form; null if there is none or it is impossible."""
-    stripped = strip_spaces(text)
-    return F.coalesce(*(_read_as(form, stripped) for form in forms))
+    """The date that the text spells in any known form, padded or not; null if there is none or it is impossible."""
+    return F.coalesce(*(_read_as(form, text) for form in forms))
 
 
 def date_form(text: Column | str, forms: tuple[DateForm, ...] = DATE_FORMS) -> Column:
     """Name of the form in which ``parse_flexible_date`` reads the text; null if it cannot."""
-    stripped = strip_spaces(text)
-    return F.coalesce(*(F.when(_read_as(form, stripped).isNotNull(), form.name) for form in forms))
+    return F.coalesce(*(F.when(_read_as(form, text).isNotNull(), form.name) for form in forms))
 
 
 def is_month_text(text: Column) -> Column:

@@ -10,8 +10,9 @@ SPACES = " \u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2
 
 
 def strip_spaces(text: Column | str) -> Column:
-    """Remove every kind of space from both ends."""
-    return F.btrim(text, F.lit(SPACES))
+    """Remove every kind of space from both ends. ASCII text has only one kind, and takes the far faster ``trim``."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.trim(text)).otherwise(F.btrim(text, F.lit(SPACES)))
 
 
 def empty_to_null(text: Column | str) -> Column:

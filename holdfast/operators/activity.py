@@ -62,19 +62,30 @@ def is_marked(bitmap: str, month_index: Column) -> Column:
     return F.coalesce(F.bit_get(word, F.pmod(month_index, F.lit(WORD_BITS))) == 1, F.lit(False))
 
 
+def marked_months(bitmap: str) -> Column:
+    """How many months a bitmap marks."""
+    return F.aggregate(bitmap, F.lit(0), lambda count, word: count + F.bit_count(word))
+
+
+def with_months_of_life(tenure: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``with_calendar_months`` from each customer's signup through their churn, with ``months_since_signup``."""
+    signup = F.col("signup_index")
+    dated = tenure.where(F.isnotnull("signup_date")).withColumn("signup_index", calendar_index("signup_date", settings))
+    months = with_calendar_months(dated, signup, calendar_index("churn_date", settings), settings)
+    return months.withColumn("months_since_signup", (F.col("month_index") - signup).cast("long"))
+
+
 def subscribed_months(tenure: DataFrame, bitmaps: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per customer and calendar month from signup through churn, with the customer's columns.
 
     ``is_active`` and ``months_since_signup`` are as in the monthly fact, so the age is null in a month
     without a reading. Unlike the fact, the rows go on after ``last_usage_month``.
     """
-    customers = tenure.where(F.isnotnull("signup_date")).join(bitmaps, "customer_id", "left")
-    customers = customers.withColumn("signup_index", calendar_index("signup_date", settings))
-    index, signup = F.col("month_index"), F.col("signup_index")
-    return with_calendar_months(customers, signup, calendar_index("churn_date", settings), settings).select(
+    index = F.col("month_index")
+    return with_months_of_life(tenure.join(bitmaps, "customer_id", "left"), settings).select(
         *tenure.columns,
         "last_usage_month",
         "calendar_month",
-        F.when(is_marked("metered", index), (index - signup).cast("long")).alias("months_since_signup"),
+        F.when(is_marked("metered", index), F.col("months_since_signup")).alias("months_since_signup"),
         *(is_marked(bitmap, index).alias(f"is_{bitmap}") for bitmap in ("metered", "measured", "active")),
     )

@@ -80,17 +80,16 @@ def month_spine(history: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return spine.withColumns(measures).withColumn("is_active", F.coalesce(has_logins(), F.lit(False)))
 
 
+def with_month_keys(months: DataFrame) -> DataFrame:
+    """Set the surrogate keys of the customer-month and of the customer."""
+    keys = {"customer_month_key": ("customer_id", "calendar_month"), "customer_key": ("customer_id",)}
+    return months.withColumns({key: surrogate_key(*parts) for key, parts in keys.items()})
+
+
 def fact_customer_month(spine: DataFrame) -> DataFrame:
     """The published columns of ``month_spine``, with their keys."""
-    return spine.select(
-        surrogate_key("customer_id", "calendar_month").alias("customer_month_key"),
-        surrogate_key("customer_id").alias("customer_key"),
-        "customer_id",
-        "calendar_month",
-        *MONTH_MEASURES,
-        "is_active",
-        *CHURN_FLAGS,
-    )
+    keys = ("customer_month_key", "customer_key", "customer_id", "calendar_month")
+    return with_month_keys(spine).select(*keys, *MONTH_MEASURES, "is_active", *CHURN_FLAGS)
 
 
 def with_prices(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -22,31 +22,46 @@ def _signup_month() -> Column:
     return add_months("calendar_month", -F.col(AGE))
 
 
-def retention_by(customers: DataFrame, months: DataFrame, cohort: str, max_age: int | None = 12) -> DataFrame:
+def _cells(months: DataFrame, cohort: str) -> DataFrame:
+    return months.groupBy(cohort, AGE).agg(F.count_if("is_active").alias("active_customers"))
+
+
+def _sizes(customers: DataFrame, cohort: Column) -> DataFrame:
+    return customers.groupBy(cohort.alias("sized_cohort")).agg(F.count("*").alias("cohort_size"))
+
+
+def _rates(cells: DataFrame, sizes: DataFrame, cohort: str) -> DataFrame:
+    rate = F.col("active_customers") / F.col("cohort_size")
+    sized = cells.join(sizes, F.col(cohort).eqNullSafe(F.col("sized_cohort")))
+    return sized.select(cohort, AGE, "cohort_size", "active_customers", rate.alias("retention_rate"))
+
+
+def retention_by(customers: DataFrame, months: DataFrame, cohort: str, max_age: int = 12) -> DataFrame:
     """The share of each ``cohort``, a column of both inputs, that is active at each observed age.
 
     Null is a cohort. Its size includes customers who have no usage or are too young for an age.
     """
-    aged = months.where(F.isnotnull(AGE) if max_age is None else F.col(AGE) <= max_age)
-    cells = aged.groupBy(cohort, AGE).agg(F.count_if("is_active").alias("active_customers"))
-    sizes = customers.groupBy(F.col(cohort).alias("sized_cohort")).agg(F.count("*").alias("cohort_size"))
-    return cells.join(sizes, F.col(cohort).eqNullSafe(F.col("sized_cohort"))).select(
-        cohort,
-        AGE,
-        "cohort_size",
-        "active_customers",
-        (F.col("active_customers") / F.col("cohort_size")).alias("retention_rate"),
-    )
+    return _rates(_cells(months.where(F.col(AGE) <= max_age), cohort), _sizes(customers, F.col(cohort)), cohort)
+
+
+def monthly_cohort_sizes(customers: DataFrame) -> DataFrame:
+    return _sizes(customers, month_of("signup_date"))
+
+
+def monthly_cohort_cells(months: DataFrame) -> DataFrame:
+    """The number of active customers per signup month and age, where there are any."""
+    return _cells(months.where("is_active").withColumn("cohort_month", _signup_month()), "cohort_month")
+
+
+def monthly_cohort_rates(cells: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Divide ``monthly_cohort_cells``, which may come in parts, by their cohort's size, to three decimals."""
+    totals = cells.groupBy("cohort_month", AGE).agg(F.sum("active_customers").alias("active_customers"))
+    return _rates(totals, sizes, "cohort_month").withColumn("retention_rate", round_half_up(F.col("retention_rate"), 3))
 
 
 def cohort_retention(customers: DataFrame, months: DataFrame) -> DataFrame:
-    """Retention by signup month at every age at which someone is active, to three decimals."""
-    return retention_by(
-        customers.withColumn("cohort_month", month_of("signup_date")),
-        months.where("is_active").withColumn("cohort_month", _signup_month()),
-        "cohort_month",
-        max_age=None,
-    ).withColumn("retention_rate", round_half_up(F.col("retention_rate"), 3))
+    """Retention by signup month, at every age at which someone is active."""
+    return monthly_cohort_rates(monthly_cohort_cells(months), monthly_cohort_sizes(customers))
 
 
 def quarterly_retention(customers: DataFrame, months: DataFrame, max_age: int = 12) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import or_zero
 from holdfast.operators.frames import union_all
+from holdfast.operators.marts import with_month_keys
 from holdfast.operators.retention import cohort_retention
 from holdfast.plans.models import MODEL_INPUTS, Models
 from holdfast.plans.suite import REPORT, check_report
@@ -57,7 +58,10 @@ class Warehouse(Store):
         return self.read(name).drop(BUCKET)
 
     def write_mart(self, name: str, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        if name in self.keyed:
+        if name == "fact_customer_month":
+            # Its two MD5 keys do not compress, and would be most of what is shuffled.
+            self.keyed[name].create(rows, notes, after_shuffle=with_month_keys)
+        elif name in self.keyed:
             self.keyed[name].create(rows, notes)
         else:
             self.write(name, rows, notes=notes)

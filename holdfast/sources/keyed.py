@@ -28,10 +28,23 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.store.has(self.name)
 
-    def create(self, rows: DataFrame, notes: Mapping[str, Any] | None = None, buckets: int | None = None) -> None:
-        """Replace the table with ``rows``. By default there is a hash bucket for each core of the cluster."""
+    def create(
+        self,
+        rows: DataFrame,
+        notes: Mapping[str, Any] | None = None,
+        buckets: int | None = None,
+        after_shuffle: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Replace the table with ``rows``.
+
+        Args:
+            buckets: The number of hash buckets; by default one for each core of the cluster.
+            after_shuffle: Computes the columns that are cheaper to derive than to move.
+        """
         buckets = buckets or self.store.spark.sparkContext.defaultParallelism
         laid_out = self._rebalanced(self._with_partition(rows, buckets))
+        if after_shuffle:
+            laid_out = after_shuffle(laid_out)
         self.store.write(self.name, laid_out, self.partition_by, {**(notes or {}), "buckets": buckets})
 
     def read(self) -> DataFrame:

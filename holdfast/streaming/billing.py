@@ -9,7 +9,7 @@ from holdfast.operators.lifecycle import customer_lifecycle, event_days
 from holdfast.operators.staging import clean_events
 from holdfast.sources.exports import EVENTS
 from holdfast.sources.keyed import KeyedTable
-from holdfast.streaming.job import BATCH_ID, StreamJob, customers_of_batch
+from holdfast.streaming.job import StreamJob
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ class StagedEventsStream(_EventStream):
         self.append("events", batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self.store.read("events").drop(BATCH_ID)
+        return self.read_log("events")
 
 
 class LifecycleStream(_EventStream):
@@ -61,12 +61,11 @@ class LifecycleStream(_EventStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         customers, days = self.at_rest.stg_customers, self.append("event_days", event_days(batch), batch_id)
-        if not self.table.exists():
-            self.table.create(customer_lifecycle(customers, days, self.settings))
-            return
-        changed = customers_of_batch(days, batch_id)
-        customers, days = (rows.join(changed, "customer_id", "left_semi") for rows in (customers, days))
-        self.table.upsert(customer_lifecycle(customers, days, self.settings))
+        if self.table.exists():
+            changed = map(days.of_its_customers, (customers, days.so_far))
+            self.table.upsert(customer_lifecycle(*changed, self.settings))
+        else:
+            self.table.create(customer_lifecycle(customers, days.so_far, self.settings))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -82,18 +81,16 @@ class WaterfallStream(_EventStream):
     name = "mrr_waterfall"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        customers, log = self.at_rest.stg_customers, self.append("moves", ledger.event_moves(batch), batch_id)
-        moves = log.join(customers_of_batch(log, batch_id), "customer_id", "left_semi")
-        taken_back = ledger.drop_moves_after_churn(moves.where(F.col(BATCH_ID) < batch_id), customers)
-        adjustments = [
-            taken_back.withColumn("n_moves", -F.col("n_moves")),
-            ledger.drop_moves_after_churn(moves, customers),
-            log.where((F.col(BATCH_ID) == batch_id) & F.isnull("customer_id")),
+        moves = self.append("moves", ledger.event_moves(batch), batch_id)
+        customers, earlier = map(moves.of_its_customers, (self.at_rest.stg_customers, moves.earlier))
+        changes = [
+            ledger.drop_moves_after_churn(earlier, customers).withColumn("n_moves", -F.col("n_moves")),
+            ledger.drop_moves_after_churn(earlier.unionByName(moves.arrived), customers),
         ]
         if batch_id == 0:
-            adjustments.append(ledger.signup_moves(customers))
-        adjusted = self.append("adjustments", ledger.monthly_moves(union_all(adjustments)), batch_id)
-        booked = ledger.monthly_moves(adjusted).where(F.col("n_moves") > 0)
+            changes.append(ledger.signup_moves(self.at_rest.stg_customers))
+        adjustments = self.append("adjustments", ledger.monthly_moves(union_all(changes)), batch_id)
+        booked = ledger.monthly_moves(adjustments.so_far).where(F.col("n_moves") > 0)
         self.store.write("waterfall", ledger.mrr_waterfall(ledger.ledger_entries(booked, self.settings)))
 
     def read(self) -> DataFrame:

@@ -1,11 +1,12 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from holdfast.plans.models import Models
 from holdfast.sources.exports import stream_export
@@ -22,6 +23,25 @@ STATE_DEFAULTS = {
 }
 
 
+class Log(NamedTuple):
+    """An appended table, split at the current batch.
+
+    ``arrived`` is read from its own folder, so Spark knows its size. When it is small, looking its keys
+    up in a large table takes a scan of that table but no shuffle.
+    """
+
+    arrived: DataFrame
+    earlier: DataFrame
+
+    @property
+    def so_far(self) -> DataFrame:
+        return self.earlier.unionByName(self.arrived)
+
+    def of_its_customers(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that belong to a customer in the current batch."""
+        return rows.join(self.arrived, "customer_id", "left_semi")
+
+
 class StreamJob(ABC):
     """Follows exports that land in ``<landing>/<export>/`` and keeps a table in ``<target>/<name>/`` current.
 
@@ -71,12 +91,13 @@ class StreamJob(ABC):
             for key in unset:
                 self.spark.conf.unset(key)
 
-    def append(self, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's rows to a table, once however often it is tried, and return the whole table."""
-        self.store.write_partitions(table, rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), BATCH_ID)
-        return self.store.read(table)
-
+    def append(self, table: str, rows: DataFrame, batch_id: int) -> Log:
+        """Add a batch's rows to a table, once however often it is tried."""
+        arrived = self.store.write(f"{table}/{BATCH_ID}={batch_id}", rows)
+        schema = StructType([*arrived.schema, StructField(BATCH_ID, LongType())])
+        everything = self.spark.read.schema(schema).parquet(self.store.path(table))
+        return Log(arrived, everything.where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID))
 
-def customers_of_batch(log: DataFrame, batch_id: int) -> DataFrame:
-    """The ids of the customers for whom a batch appended rows to ``log``."""
-    return log.where(F.col(BATCH_ID) == batch_id).select("customer_id").distinct()
+    def read_log(self, table: str) -> DataFrame:
+        """All the rows that were appended to a table."""
+        return self.spark.read.parquet(self.store.path(table)).drop(BATCH_ID)

@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 from holdfast.functions.alerts import alert_level
 from holdfast.functions.dates import add_months, month_of
 from holdfast.functions.pricing import is_cancellation
-from holdfast.operators import activity, usage
+from holdfast.operators import activity, retention, usage
 from holdfast.operators.changes import winning_rows
 from holdfast.operators.frames import per_customer, union_all, whole
-from holdfast.operators.retention import cohort_retention
 from holdfast.operators.staging import clean_events, malformed_usage, stage_usage
 from holdfast.operators.usage import COUNTERS, final_readings
 from holdfast.sources.exports import EVENTS, USAGE
 from holdfast.sources.keyed import KeyedTable
-from holdfast.streaming.job import BATCH_ID, StreamJob
+from holdfast.streaming.job import StreamJob
 
 
 class HealthStream(StreamJob):
@@ -70,24 +69,34 @@ class HealthStream(StreamJob):
 
 
 class RetentionStream(StreamJob):
-    """Keeps monthly cohort retention current, from one bitmap of active months per customer."""
+    """Keeps monthly cohort retention current.
+
+    The stream's state is a bitmap of active months per customer. A batch counts just the bits that it
+    has newly set, and the table is the sum of those small counts.
+    """
 
     name = "cohort_retention"
     feeds = (USAGE,)
 
     def transform(self, raw_usage: DataFrame) -> DataFrame:
-        return activity.activity_bitmaps(stage_usage(raw_usage), self.settings)
+        active = stage_usage(raw_usage).where(usage.has_logins())
+        return activity.activity_bitmaps(active, self.settings).select("customer_id", "active")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        bitmaps = KeyedTable(self.store, "activity", ["customer_id"])
-        if bitmaps.exists():
-            bitmaps.upsert(batch)
-        else:
-            self.store.write("tenure", self.at_rest.tenure.select("customer_id", "signup_date", "churn_date"))
-            bitmaps.create(batch)
-        tenure = self.store.read("tenure")
-        months = activity.subscribed_months(tenure, bitmaps.read(), self.settings)
-        self.store.write("retention", cohort_retention(tenure, months))
+        if batch_id == 0:
+            tenure = self.store.write("tenure", self.at_rest.tenure.select("customer_id", "signup_date", "churn_date"))
+            self.store.write("cohort_sizes", retention.monthly_cohort_sizes(tenure))
+        bitmaps = self.append("bitmaps", batch, batch_id)
+        # Bits are only ever set, so a customer's latest bitmap is the one with the most.
+        earlier = bitmaps.of_its_customers(bitmaps.earlier)
+        counted = per_customer(earlier, F.max_by("active", activity.marked_months("active")).alias("counted"))
+        customers = bitmaps.arrived.join(self.store.read("tenure"), "customer_id").join(counted, "customer_id", "left")
+
+        month = F.col("month_index")
+        is_new = activity.is_marked("active", month) & ~activity.is_marked("counted", month)
+        months = activity.with_months_of_life(customers, self.settings).withColumn("is_active", is_new)
+        cells = self.append("cells", retention.monthly_cohort_cells(months), batch_id)
+        self.store.write("retention", retention.monthly_cohort_rates(cells.so_far, self.store.read("cohort_sizes")))
 
     def read(self) -> DataFrame:
         return self.store.read("retention")
@@ -117,15 +126,12 @@ class CancellationUsageStream(StreamJob):
         cancellation = ["customer_id", "cancellation_date"]
         cancellations = self.append("cancellations", batch.select(*cancellation).dropna().distinct(), batch_id)
         readings = self.append("readings", final_readings(batch), batch_id)
-        wanted = (
-            cancellations.groupBy(*cancellation)
-            .agg((F.min(BATCH_ID) == batch_id).alias("is_new"))
-            .withColumn("months_before", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.months_back))))
-            .withColumn("usage_month", add_months(month_of("cancellation_date"), -F.col("months_before")))
-        )
+        candidates = [
+            self._paired(cancellations.arrived, readings.earlier),
+            self._paired(cancellations.so_far, readings.arrived),
+        ]
         pairs = (
-            wanted.join(readings, ["customer_id", "usage_month"])
-            .where(F.col("is_new") | (F.col(BATCH_ID) == batch_id))
+            union_all(candidates)
             .groupBy(*self.table.key, "months_before")
             .agg(F.max(F.struct(*COUNTERS)).alias("reading"))
             .select(*self.table.key, "months_before", "reading.*")
@@ -137,3 +143,11 @@ class CancellationUsageStream(StreamJob):
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+    def _paired(self, cancellations: DataFrame, readings: DataFrame) -> DataFrame:
+        distances = F.sequence(F.lit(0).cast("long"), F.lit(self.months_back))
+        return (
+            cancellations.withColumn("months_before", F.explode(distances))
+            .withColumn("usage_month", add_months(month_of("cancellation_date"), -F.col("months_before")))
+            .join(readings, ["customer_id", "usage_month"])
+        )

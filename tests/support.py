@@ -73,6 +73,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_agree, got, wanted)), f"{got} instead of {wanted}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def data_files(folder: str | Path) -> set[str]:
     """The Parquet files below a folder. Every write gives its files new names."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*.parquet")}

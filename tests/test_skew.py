@@ -12,7 +12,7 @@ from holdfast.operators.changes import replace_rows
 from holdfast.operators.skew import SLICE, Running, join_spread, repeat_rows, sort_into_slices, with_preceding
 from holdfast.sources.exports import CUSTOMERS, EVENTS
 from tests.exports import BUSY_CUSTOMER, PLANS, write_exports
-from tests.support import AT_SCALE, assert_same_rows, configured, defined, rows_of
+from tests.support import AT_SCALE, assert_same_rows, configured, defined, physical_plan, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -67,7 +67,7 @@ def test_spark_can_split_a_hot_key_when_rows_are_replaced(spark, lopsided):
     with configured(spark, tiny_limits):
         replaced = replace_rows(lopsided, spark.createDataFrame([("1", 0, 0)], lopsided.schema), ["key"])
         assert len(replaced.collect()) == 8000 - 40 + 1
-        assert "skew=true" in replaced._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in physical_plan(replaced)
 
 
 @pytest.fixture(scope="module")

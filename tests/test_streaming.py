@@ -91,7 +91,7 @@ def test_a_late_early_reading_moves_the_baseline_though_most_history_is_forgotte
     job = rig.catch_up(HealthStream, **{USAGE: [*year, ("A", "2024-13", 1, 1, 1)]})
     assert rows_of(job.read(), "latest_health_score", "alert_level") == [(100.0, "healthy")]
     assert len(job.table.read().first().readings) == 6
-    assert rows_of(job.store.read("usage_rejects"), "usage_month") == [("2024-13",)]
+    assert rows_of(job.read_log("usage_rejects"), "usage_month") == [("2024-13",)]
 
     job = rig.catch_up(HealthStream, **{USAGE: [("A", "2024-02", 40, 2, 0)]})
     assert rows_of(job.read(), "latest_health_score", "alert_level") == [(75.0, "watch")]
