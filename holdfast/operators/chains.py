@@ -12,6 +12,7 @@ from holdfast.settings import DEFAULTS, Settings
 # The states of an account during a replay. Those from ON_OTHER_PLAN + 1 up stand for the plans, by rank.
 CLOSED = 0
 ON_OTHER_PLAN = 1
+OUTCOME = ("state", "plan", "n_applied", "n_refused", "first_refused")
 
 
 def _dated(timeline: DataFrame) -> DataFrame:
@@ -37,38 +38,46 @@ def chain_breaks(timeline: DataFrame) -> DataFrame:
 
 
 def _outcome(state: Column, plan: Column, applied: Column, refused: Column, first_refused: Column) -> Column:
+    values = (state, plan, applied.cast("long"), refused.cast("long"), first_refused)
+    return F.struct(*(value.alias(field) for field, value in zip(OUTCOME, values)))
+
+
+def _step(settings: Settings) -> Column:
+    """A row of the timeline as the replay sees it. ``new_state`` is null if it changes nothing."""
+    is_signup = F.col("is_signup")
+    on_plan = ON_OTHER_PLAN + or_zero(F.coalesce("plan_to_rank", plan_rank("plan_to", settings)))
     return F.struct(
-        state.alias("state"),
-        plan.alias("plan"),
-        applied.cast("long").alias("n_applied"),
-        refused.cast("long").alias("n_refused"),
-        first_refused.alias("first_refused"),
+        POSITION,
+        is_signup,
+        "event_id",
+        F.when(is_signup | is_plan_change(), F.col("plan_to")).alias("new_plan"),
+        F.when(is_signup | is_plan_change(), on_plan).when(is_cancellation(), CLOSED).alias("new_state"),
+        F.when(is_plan_change(), ON_OTHER_PLAN + F.col("plan_from_rank")).alias("needed_state"),
     )
 
 
-def _row_effect(settings: Settings) -> Column:
-    """What one row of the timeline does: an array with its outcome for each state it may meet."""
-    is_signup = F.col("is_signup")
-    new_state = F.when(is_cancellation(), CLOSED).otherwise(ON_OTHER_PLAN + or_zero(plan_rank("plan_to", settings)))
+def _after_step(so_far: Column, step: Column) -> Column:
+    state, plan, applied, refused, first_refused = (so_far[field] for field in OUTCOME)
+    is_refused = (state == CLOSED) | (step["needed_state"] != state)
+    refusal = _outcome(state, plan, applied, refused + 1, F.coalesce(first_refused, step["event_id"]))
+    counted = applied + (~step["is_signup"]).cast("long")
+    move = _outcome(step["new_state"], F.coalesce(step["new_plan"], plan), counted, refused, first_refused)
+    return F.when(is_refused, refusal).when(step["new_state"].isNotNull(), move).otherwise(so_far)
 
-    def outcome(state: Column) -> Column:
-        follows = (F.col("plan_from_rank") + ON_OTHER_PLAN).eqNullSafe(state)
-        applied = ~is_signup & (state != CLOSED) & (is_cancellation() | (is_plan_change() & follows))
-        refused = ~is_signup & ((state == CLOSED) | (is_plan_change() & ~follows))
-        return _outcome(
-            F.when(is_signup | applied, new_state).otherwise(state),
-            F.when(is_signup | (applied & is_plan_change()), F.col("plan_to")),
-            applied,
-            refused,
-            F.when(refused, F.col("event_id")),
-        )
 
-    return F.array(*(outcome(F.lit(state)) for state in range(ON_OTHER_PLAN + len(settings.plans) + 1)))
+def _effect_of_steps(steps: Column, settings: Settings) -> Column:
+    """The outcome of the steps for each state they may start in. Those that open with the signup need only one."""
+    no_text, every_state = F.lit(None).cast("string"), list(range(ON_OTHER_PLAN + len(settings.plans) + 1))
+
+    def replayed(start: Column) -> Column:
+        return F.aggregate(steps, _outcome(start, no_text, F.lit(0), F.lit(0), no_text), _after_step)
 
+    return F.transform(F.when(F.col("is_signup"), F.lit([ON_OTHER_PLAN])).otherwise(F.lit(every_state)), replayed)
 
-def _followed_by(effect: Column, later_effect: Column) -> Column:
+
+def _followed_by(effect: Column, later: Column) -> Column:
     def continued(first: Column) -> Column:
-        then = later_effect[first["state"]]
+        then = later["effect"][first["state"]]
         return _outcome(
             then["state"],
             F.coalesce(then["plan"], first["plan"]),
@@ -80,43 +89,42 @@ def _followed_by(effect: Column, later_effect: Column) -> Column:
     return F.transform(effect, continued)
 
 
-def _compose(steps: DataFrame, *group: Column | str) -> DataFrame:
-    """Replace each group of consecutive steps by one step with their joint effect."""
-    ordered = F.col("steps")
-    joint_effect = F.aggregate(
-        F.slice(ordered, 2, F.size(ordered)),
-        ordered[0]["effect"],
-        lambda effect, step: _followed_by(effect, step["effect"]),
-    )
-    return (
-        steps.groupBy(F.hash("customer_id"), "customer_id", *group)
-        .agg(
-            F.min(POSITION).alias(POSITION),
-            F.max("is_signup").alias("is_signup"),
-            F.sort_array(F.collect_list(F.struct(POSITION, "effect"))).alias("steps"),
-        )
-        .withColumn("effect", joint_effect)
+def _in_order(rows: DataFrame, part: Column, *group: Column | str) -> DataFrame:
+    """Gather the ``parts`` of each of a customer's groups of consecutive rows."""
+    return rows.groupBy(F.hash("customer_id"), "customer_id", *group).agg(
+        F.min(POSITION).alias(POSITION),
+        F.max("is_signup").alias("is_signup"),
+        F.sort_array(F.collect_list(part)).alias("parts"),
     )
 
 
+def _compose(stretches: DataFrame, *group: str) -> DataFrame:
+    parts = F.col("parts")
+    joint_effect = F.aggregate(F.slice(parts, 2, F.size(parts)), parts[0]["effect"], _followed_by)
+    return _in_order(stretches, F.struct(POSITION, "effect"), *group).withColumn("effect", joint_effect)
+
+
 def ledger_replay(timeline: DataFrame, settings: Settings = DEFAULTS, block_size: int = 1024) -> DataFrame:
     """Replay each customer's events, applying a plan change only if it starts from the plan then held.
 
     Every event depends on all before it, but an account has only a handful of states. So any stretch of
     events can be summed up as its outcome for each state it may start in, and stretches can be
-    composed: events into blocks, blocks into slices, slices into customers. No task replays a whole
-    customer.
+    composed: events into blocks, blocks into slices, slices into customers. No task replays the whole
+    of a busy customer.
     """
-    steps = _dated(timeline).repartition("customer_id", SLICE).withColumn("effect", _row_effect(settings))
-    blocks = _compose(steps, SLICE, F.floor(F.col(POSITION) / block_size))
-    customers = _compose(_compose(blocks, SLICE)).where("is_signup")
-    # The signup sets the state whatever it was, so all of a customer's outcomes are the same.
-    result = F.col("effect")[ON_OTHER_PLAN]
-    return customers.select(
-        "customer_id",
-        F.lower(result["plan"]).alias("final_plan"),
-        (result["state"] == CLOSED).alias("is_closed"),
-        result["n_applied"].alias("n_applied"),
-        result["n_refused"].alias("n_refused"),
-        result["first_refused"].alias("first_refused_event_id"),
+    rows = _dated(timeline).repartition("customer_id", SLICE)
+    blocks = _in_order(rows, _step(settings), SLICE, F.col(POSITION) - F.col(POSITION) % block_size)
+    blocks = blocks.withColumn("effect", _effect_of_steps(F.col("parts"), settings))
+    return (
+        _compose(_compose(blocks, SLICE))
+        .where("is_signup")
+        .select("customer_id", F.inline("effect"))
+        .select(
+            "customer_id",
+            F.lower("plan").alias("final_plan"),
+            (F.col("state") == CLOSED).alias("is_closed"),
+            "n_applied",
+            "n_refused",
+            F.col("first_refused").alias("first_refused_event_id"),
+        )
     )

@@ -15,6 +15,9 @@ from holdfast.operators.staging import EVENT_PLANS
 from holdfast.operators.usage import COUNTERS, activity_recency, has_logins
 from holdfast.settings import DEFAULTS, Settings
 
+# The surrogate keys of the monthly fact, and what each is a hash of.
+MONTH_KEYS = {"customer_month_key": ("customer_id", "calendar_month"), "customer_key": ("customer_id",)}
+
 # What a month of the monthly fact takes from its reading; all null in a month without one.
 MONTH_MEASURES = ("months_since_signup", *COUNTERS, "is_login_gap", "health_score", "logins_slope_3m")
 CHURN_FLAGS = ("is_churn_month", "is_post_churn")
@@ -82,13 +85,12 @@ def month_spine(history: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def with_month_keys(months: DataFrame) -> DataFrame:
     """Set the surrogate keys of the customer-month and of the customer."""
-    keys = {"customer_month_key": ("customer_id", "calendar_month"), "customer_key": ("customer_id",)}
-    return months.withColumns({key: surrogate_key(*parts) for key, parts in keys.items()})
+    return months.withColumns({key: surrogate_key(*parts) for key, parts in MONTH_KEYS.items()})
 
 
 def fact_customer_month(spine: DataFrame) -> DataFrame:
     """The published columns of ``month_spine``, with their keys."""
-    keys = ("customer_month_key", "customer_key", "customer_id", "calendar_month")
+    keys = (*MONTH_KEYS, "customer_id", "calendar_month")
     return with_month_keys(spine).select(*keys, *MONTH_MEASURES, "is_active", *CHURN_FLAGS)
 
 

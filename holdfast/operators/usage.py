@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_diff, month_of
 from holdfast.functions.numbers import add_up, clamp, or_zero, round_half_up
-from holdfast.operators.frames import (
-    cluster_with_customers,
-    customer_window,
-    per_customer,
-    per_customer_and_date,
-    whole,
-)
+from holdfast.operators.frames import cluster_with_customers, customer_window, per_customer_and_date, whole
 from holdfast.settings import DEFAULTS, Settings
 
 # In the order in which they decide between two readings of one month.
@@ -164,8 +158,8 @@ def latest_figures() -> list[Column]:
 
 
 def latest_usage(scored: DataFrame) -> DataFrame:
-    """Each customer's ``latest_figures``."""
-    return per_customer(scored, *latest_figures())
+    """Each customer's ``latest_figures``. Grouping by the id alone lets Spark drop a join that uses none of them."""
+    return scored.groupBy("customer_id").agg(*latest_figures())
 
 
 def activity_recency(latest: DataFrame) -> DataFrame:

@@ -49,8 +49,9 @@ class Warehouse(Store):
         super().__init__(spark, root)
         self.keyed = {
             "dim_customer": KeyedTable(self, "dim_customer", ["customer_id"]),
+            # The fact's two MD5 keys do not compress, and would be most of what is shuffled.
             "fact_customer_month": KeyedTable(
-                self, "fact_customer_month", ["customer_id", "calendar_month"], partition_by="calendar_month"
+                self, "fact_customer_month", ["customer_id", "calendar_month"], "calendar_month", with_month_keys
             ),
         }
 
@@ -58,10 +59,7 @@ class Warehouse(Store):
         return self.read(name).drop(BUCKET)
 
     def write_mart(self, name: str, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        if name == "fact_customer_month":
-            # Its two MD5 keys do not compress, and would be most of what is shuffled.
-            self.keyed[name].create(rows, notes, after_shuffle=with_month_keys)
-        elif name in self.keyed:
+        if name in self.keyed:
             self.keyed[name].create(rows, notes)
         else:
             self.write(name, rows, notes=notes)

@@ -15,36 +15,34 @@ BUCKET = "bucket"
 class KeyedTable:
     """A partitioned table in which an upsert rewrites only the partitions that it changes.
 
-    It is partitioned by ``partition_by``, a column of the key, or else by a hash of the key's first column.
     Keys must not be null, and a table takes one writer at a time.
+
+    Args:
+        partition_by: A column of the key. By default, a hash of the key's first column.
+        derive: Sets the columns that are cheaper to compute again than to shuffle, just before each write.
     """
 
-    def __init__(self, store: Store, name: str, key: Sequence[str], partition_by: str = BUCKET):
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        key: Sequence[str],
+        partition_by: str = BUCKET,
+        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.store = store
         self.name = name
         self.key = list(key)
         self.partition_by = partition_by
+        self.derive = derive
 
     def exists(self) -> bool:
         return self.store.has(self.name)
 
-    def create(
-        self,
-        rows: DataFrame,
-        notes: Mapping[str, Any] | None = None,
-        buckets: int | None = None,
-        after_shuffle: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
-        """Replace the table with ``rows``.
-
-        Args:
-            buckets: The number of hash buckets; by default one for each core of the cluster.
-            after_shuffle: Computes the columns that are cheaper to derive than to move.
-        """
+    def create(self, rows: DataFrame, notes: Mapping[str, Any] | None = None, buckets: int | None = None) -> None:
+        """Replace the table with ``rows``. By default there is a hash bucket for each core of the cluster."""
         buckets = buckets or self.store.spark.sparkContext.defaultParallelism
-        laid_out = self._rebalanced(self._with_partition(rows, buckets))
-        if after_shuffle:
-            laid_out = after_shuffle(laid_out)
+        laid_out = self._laid_out(self._with_partition(rows, buckets))
         self.store.write(self.name, laid_out, self.partition_by, {**(notes or {}), "buckets": buckets})
 
     def read(self) -> DataFrame:
@@ -82,7 +80,7 @@ class KeyedTable:
 
         emptied = shrunk and shrunk - self._partitions_of(unchanged(shrunk))
         contents = rows.unionByName(unchanged(filled | shrunk), allowMissingColumns=True)
-        self.store.write_partitions(self.name, self._rebalanced(contents), self.partition_by)
+        self.store.write_partitions(self.name, self._laid_out(contents), self.partition_by)
         for partition in emptied:
             self.store.empty_partition(self.name, self.partition_by, partition)
 
@@ -98,6 +96,6 @@ class KeyedTable:
     def _read_partitions(self, partitions: set[Any]) -> DataFrame:
         return self.store.read(self.name).where(F.col(self.partition_by).isin(partitions))
 
-    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
         # Unlike a repartition, this lets Spark split a large partition over several writers.
-        return rows.hint("rebalance", self.partition_by)
+        return self.derive(rows.hint("rebalance", self.partition_by))
