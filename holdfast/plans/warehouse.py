@@ -151,7 +151,8 @@ def build_warehouse(
     build_id = _build_id(spark, source, settings)
 
     def is_finished(name: str) -> bool:
-        return warehouse.has(name) and warehouse.notes(name).get("build") == build_id
+        noted = warehouse.notes(name) if warehouse.has(name) else {}
+        return noted.get("build") == build_id and not noted.get("revised")
 
     kept = {name for name in (*MARTS, REJECTS, REPORT) if resume and is_finished(name)}
     notes = {"build": build_id, "run": 1 + max((warehouse.notes(name)["run"] for name in kept), default=0)}

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.sources.scratch import temporary_store
@@ -75,10 +75,10 @@ class KeyedTable:
         if not filled | shrunk:
             return
 
-        def unchanged(partitions: set[Any]) -> DataFrame:
+        def unchanged(partitions: set[str]) -> DataFrame:
             return self._read_partitions(partitions).join(keys, self.key, "left_anti")
 
-        emptied = shrunk and shrunk - self._partitions_of(unchanged(shrunk))
+        emptied = shrunk - self._partitions_of(unchanged(shrunk)) if shrunk else set()
         contents = rows.unionByName(unchanged(filled | shrunk), allowMissingColumns=True)
         self.store.write_partitions(self.name, self._laid_out(contents), self.partition_by)
         for partition in emptied:
@@ -90,11 +90,14 @@ class KeyedTable:
         buckets = buckets or self.store.notes(self.name)["buckets"]
         return rows.withColumn(BUCKET, F.pmod(F.xxhash64(self.key[0]), F.lit(buckets)))
 
-    def _partitions_of(self, rows: DataFrame) -> set[Any]:
-        return {partition for (partition,) in rows.select(self.partition_by).distinct().collect()}
+    def _partition_name(self) -> Column:
+        return F.col(self.partition_by).cast("string")
 
-    def _read_partitions(self, partitions: set[Any]) -> DataFrame:
-        return self.store.read(self.name).where(F.col(self.partition_by).isin(partitions))
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        return {name for (name,) in rows.select(self._partition_name()).distinct().collect()}
+
+    def _read_partitions(self, partitions: set[str]) -> DataFrame:
+        return self.store.read(self.name).where(self._partition_name().isin(partitions))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         # Unlike a repartition, this lets Spark split a large partition over several writers.

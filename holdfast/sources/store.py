@@ -68,19 +68,20 @@ class Store:
         return side_by_side(lambda name: self.write(name, tables[name], notes=notes), tables)
 
     def write_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace just the partitions that ``rows`` fall in. New columns are null in the others.
+        """Replace just the partitions that ``rows`` fall in, and note the table as ``revised``.
 
-        Spark swaps the new files in once every task has succeeded, so ``rows`` may be derived from
-        the table itself, and a task that is run again still finds its input.
+        Spark swaps the new files in once every task has succeeded, so ``rows`` may be derived from the
+        table itself, and a task that is run again still finds its input. New columns are null in other partitions.
         """
+        record = self._record(name)
+        schema = StructType.fromJson(record["schema"])
+        added = [field for field in rows.schema if field.name not in schema.names]
+        if added or not record["notes"].get("revised"):
+            self._write_record(name, StructType([*schema, *added]), {**record["notes"], "revised": True})
         writer = rows.write.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name), mode="overwrite")
-        if not self.has(name):
-            self._write_record(name, rows.schema, {})
-        elif set(rows.columns) - set(StructType.fromJson(self._record(name)["schema"]).names):
-            self._write_record(name, rows.schema, self.notes(name))
 
-    def empty_partition(self, name: str, partition_by: str, value: Any) -> None:
+    def empty_partition(self, name: str, partition_by: str, value: str) -> None:
         """Replace one partition with no rows, which ``write_partitions`` has no way of saying."""
         nothing = self.read(name).drop(partition_by).limit(0)
         nothing.write.parquet(f"{self.path(name)}/{partition_by}={value}", mode="overwrite")

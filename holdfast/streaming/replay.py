@@ -41,6 +41,8 @@ def replay(
 
     Before the last delivery the job is stopped, and started again from nothing but its checkpoint and tables.
     """
+    if Location(spark, f"{target}/{job.name}").exists():
+        raise FileExistsError(f"{target} already holds a run of {job.name}; a replay needs a new target.")
     with temporary_store(spark) as scratch:
         side_by_side(lambda feed: _deal_out(read_export(spark, source, feed), scratch, feed, deliveries), job.feeds)
 

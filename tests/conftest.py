@@ -13,8 +13,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
-        # Tests run many short plans, for which the optimising compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "FATAL",
         # Far from UTC, to show that no result depends on the session's zone.

@@ -71,13 +71,16 @@ def test_a_crashed_build_resumes_where_it_stopped(spark, messy_source, tmp_path,
     assert data_files(tmp_path) == complete
 
 
-def test_marts_of_other_exports_or_settings_are_not_resumed(spark, tmp_path):
+def test_marts_that_were_revised_or_come_from_other_input_are_not_resumed(spark, tmp_path):
     source, target = write_exports(tmp_path / "source", **CLEAN), str(tmp_path / "target")
 
     def lifetimes(**settings):
         warehouse = build_warehouse(spark, source, target, Settings(**settings), resume=True, marts=["dim_customer"])
         return rows_of(warehouse.mart("dim_customer"), "customer_id", "lifetime_months")
 
+    assert lifetimes() == [("A", 17)]
+    revised = Warehouse(spark, target).keyed["dim_customer"]
+    revised.upsert(revised.read().withColumn("lifetime_months", F.col("lifetime_months") + 1))
     assert lifetimes() == [("A", 17)]
     assert lifetimes(as_of_date=date(2024, 3, 1)) == [("A", 2)]
     write_exports(tmp_path / "source", **{CUSTOMERS: [("B", "2024-02-05", "Pro", "Web", "Retail", 3)]})
