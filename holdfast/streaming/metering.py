@@ -45,23 +45,26 @@ class HealthStream(StreamJob):
         if self.table.exists():
             self.table.merge(readings, self._rescore)
         else:
-            self.table.create(self._score(readings))
+            self.table.create(self._score(readings, self.at_rest.stg_customers))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("readings")
 
     def _rescore(self, stored: DataFrame, readings: DataFrame) -> DataFrame:
-        held = stored.join(readings.select("customer_id").distinct(), "customer_id", "left_semi")
-        return self._score(final_readings(union_all([readings, held.select("customer_id", F.inline("readings"))])))
+        stored, customers = (
+            rows.join(readings, "customer_id", "left_semi") for rows in (stored, self.at_rest.stg_customers)
+        )
+        held = stored.select("customer_id", F.inline("readings"))
+        return self._score(final_readings(union_all([readings, held])), customers)
 
-    def _score(self, readings: DataFrame) -> DataFrame:
+    def _score(self, readings: DataFrame, customers: DataFrame) -> DataFrame:
         settings, month = self.settings, F.col("usage_month")
         still_matters = (
             F.col("months_since_signup").between(*settings.baseline_ages)
             | F.lead(month, settings.trend_readings).over(usage.by_month()).isNull()
             | (month == F.max(F.when(usage.has_logins(), month)).over(whole(usage.by_month())))
         )
-        scored = usage.score_usage(readings, self.at_rest.stg_customers, settings)
+        scored = usage.score_usage(readings, customers, settings)
         needed = scored.withColumn("still_matters", still_matters).where("still_matters")
         level = alert_level(F.col("latest_health_score"), F.col("latest_logins_slope_3m"), settings)
         held = F.collect_list(F.struct(month, *COUNTERS)).alias("readings")

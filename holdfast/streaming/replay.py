@@ -50,10 +50,10 @@ def replay(
             for feed in job.feeds:
                 _deliver(scratch, feed, delivery)
 
-        for first, *others in filter(None, (range(deliveries - 1), [deliveries - 1])):
+        def run(first: int, *others: int) -> StreamJob:
             deliver(first)
-            run = job(Models(spark, source, settings), scratch.path("landing"), target)
-            query = run.start(processingTime="100 milliseconds")
+            instance = job(Models(spark, source, settings), scratch.path("landing"), target)
+            query = instance.start(processingTime="100 milliseconds")
             try:
                 query.processAllAvailable()
                 for delivery in others:
@@ -61,4 +61,9 @@ def replay(
                     query.processAllAvailable()
             finally:
                 query.stop()
-    return run.read()
+            return instance
+
+        *earlier, last = range(deliveries)
+        if earlier:
+            run(*earlier)
+        return run(last).read()

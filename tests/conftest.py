@@ -12,6 +12,7 @@ def spark():
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "3",
+        "spark.buffer.pageSize": "2m",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
