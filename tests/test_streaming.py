@@ -11,6 +11,7 @@ from holdfast.sources.exports import EVENTS, USAGE, export_path
 from holdfast.streaming.billing import LifecycleStream, StagedEventsStream, WaterfallStream
 from holdfast.streaming.metering import CancellationUsageStream, HealthStream, RetentionStream
 from holdfast.streaming.monitor import ExportMonitorStream
+from holdfast.streaming.replay import replay
 from tests.exports import export_table
 from tests.support import FEW_STATE_STORES, assert_same_rows, configured, defined, models_of, rows_of
 
@@ -102,3 +103,9 @@ def test_a_cancellation_meets_readings_from_before_and_after_it_arrived(rig):
     rig.catch_up(CancellationUsageStream, **{EVENTS: [("E1", "A", "2024-03-09", "cancellation", None, None, None)]})
     job = rig.catch_up(CancellationUsageStream, **{USAGE: [("A", "2024-02", 6, 1, 0), ("A", "2024-03", 4, 1, 0)]})
     assert rows_of(job.read(), "usage_month", "monthly_logins") == [(date(2024, 2, 1), 7), (date(2024, 3, 1), 4)]
+
+
+def test_a_replay_does_not_write_into_the_tables_of_another_run(spark, messy_source, tmp_path):
+    (tmp_path / StagedEventsStream.name).mkdir()
+    with pytest.raises(FileExistsError):
+        replay(StagedEventsStream, spark, messy_source, str(tmp_path))
