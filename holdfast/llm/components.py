@@ -56,5 +56,5 @@ def _are_stars(links: DataFrame) -> bool:
         F.struct(F.col("node").alias("name"), F.lit(1).alias("parents")),
         F.struct(F.col("parent").alias("name"), F.lit(0).alias("parents")),
     )
-    nodes = links.select(F.inline(roles)).groupBy("name").agg(F.sum("parents").alias("parents"), F.count("*").alias("n"))
-    return nodes.where("parents > 0 AND n > 1").count() == 0
+    nodes = links.select(F.inline(roles)).groupBy("name")
+    return nodes.agg(((F.sum("parents") > 0) & (F.count("*") > 1)).alias("unsettled")).where("unsettled").count() == 0

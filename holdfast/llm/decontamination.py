@@ -151,7 +151,7 @@ def _bit_filter(items: DataFrame) -> np.ndarray:
 
 
 def _scan(docs: DataFrame, tiers: list[Winnowing], bit_filter: Callable[[], np.ndarray]) -> DataFrame:
-    """In one pass, a row without a ``slot`` for each document, and a row for each fingerprint that passes the filter."""
+    """In one pass, a row without a ``slot`` for each document, and one for each fingerprint in the filter."""
 
     def winnow(chunk: pa.RecordBatch) -> Iterator[pa.Table]:
         words = Words.of(chunk["text"], NOT_ALPHANUMERIC)

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.decontamination import benchmark_overlap
 from holdfast.llm.language import fit_languages, identify_languages
+from holdfast.llm.passages import remove_repeated_passages
+from holdfast.llm.pieces import encode_pieces, load_piece_model
+from holdfast.llm.quality import fit_quality, score_quality
+from holdfast.llm.repeats import remove_repeated_bytes
 from holdfast.llm.simhash import near_duplicate_groups
+from holdfast.llm.tasks import total_length
+from holdfast.llm.token_counts import length_histogram, load_encoding
 from holdfast.llm.top_k import quantize, top_k
 from holdfast.sources.exports import export_path
 
@@ -32,18 +38,68 @@ def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def passage_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has, and the words removed."""
+    cleaned = remove_repeated_passages(read_table(spark, source, "documents").select("doc_id", "text"))
+    n_removed = total_length("spans").alias("n_removed")
+    return cleaned.select("doc_id", n_removed, _count("spans", "n_spans"), "spans", "text")
+
+
 def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the highest inner product, in steps of 1/64 per component."""
     vectors = read_table(spark, source, "embeddings").select("vec_id", quantize("embedding", 64).alias("vector"))
     return top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
+def suffix_array_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """How much of every document lies in strings of 400 bytes that occur twice, with a digest of the rest."""
+    return remove_repeated_bytes(read_table(spark, source, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
+        total_length("spans").alias("n_removed"),
+        _count("spans", "n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def token_length_histogram(spark: SparkSession, source: str) -> DataFrame:
+    """The documents by their number of tokens, with totals, quantiles and what each context limit would keep."""
+    return length_histogram(read_table(spark, source, "documents"), load_encoding())
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's chance of being good, learned from four fifths of the labels. From 0.3 on, it passes."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    return _decisions(score_quality(docs, fit_quality(docs, _training_labels(spark, source, "quality"))), 0.3)
+
+
+def piece_encoding(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    encoded = encode_pieces(docs, load_piece_model(), verify=True)
+    return encoded.select("doc_id", _count("token_ids", "n_tokens"), "token_ids", "lossless")
+
+
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """How many words of every document stem from benchmark items, with a digest of those items' ids."""
     overlap = benchmark_overlap(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
     items = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
-    n_items, digest = F.size("item_ids").cast("long").alias("n_items"), F.sha2(items, 256).alias("items_sha256")
-    return overlap.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
+    digest = F.sha2(items, 256).alias("items_sha256")
+    return overlap.select("doc_id", "n_words", "n_hit", _count("item_ids", "n_items"), digest, "contaminated")
+
+
+def _count(elements: str, name: str) -> Column:
+    return F.zeroifnull(F.array_size(elements)).cast("long").alias(name)
+
+
+def _training_labels(spark: SparkSession, source: str, column: str) -> DataFrame:
+    labels = read_table(spark, source, "labels").where(~_in_fold(0, folds=5))
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def _decisions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", _in_fold(0, folds=5).alias("held_out"), "score", predicted)
 
 
 def _in_fold(fold: int, folds: int) -> Column:

@@ -71,10 +71,12 @@ def fields(structs: pa.StructArray, *names: str) -> list[np.ndarray]:
 class Words:
     """The words of some texts, as ranges of their bytes.
 
-    ``data`` holds the texts with a space after each, A to Z in lower case and every separator turned into a space.
-    ``offsets`` says which words belong to which text.
+    ``raw`` holds the texts with a space after each. ``data`` is the same with A to Z in lower case and every
+    separator turned into a space. ``borders`` says which bytes belong to which text, and ``offsets`` which words.
     """
 
+    raw: np.ndarray
+    borders: np.ndarray
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -82,11 +84,12 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array, separators: bytes = WHITE_SPACE) -> "Words":
-        data, borders = flat_bytes(texts)
+        raw, borders = flat_bytes(texts)
+        raw, borders = np.insert(raw, borders[1:], ord(" ")), borders + np.arange(len(borders))
         table = bytes.maketrans(separators, b" " * len(separators)).lower()
-        data = np.frombuffer(np.insert(data, borders[1:], ord(" ")).tobytes().translate(table), np.uint8)
+        data = np.frombuffer(raw.tobytes().translate(table), np.uint8)
         starts, ends = true_runs(data != ord(" "))
-        return cls(data, starts, ends, np.searchsorted(starts, borders + np.arange(len(borders))))
+        return cls(raw, borders, data, starts, ends, np.searchsorted(starts, borders))
 
     @property
     def counts(self) -> np.ndarray:

@@ -91,7 +91,8 @@ class _Tiles:
         def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
             blocks = {"query_block": max(self.query_blocks, 1), "candidate_block": max(self.candidate_blocks, 1)}
             block = F.pmod(F.xxhash64("row"), F.lit(blocks[own])).cast("int")
-            return rows.select("*", block.alias(own), F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))).alias(other))
+            every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
+            return rows.select("*", block.alias(own), every_block.alias(other))
 
         tile = ("query_block", "candidate_block")
         grouped = dealt(ranges, *tile).groupBy(*tile).cogroup(dealt(self.candidates, *tile[::-1]).groupBy(*tile))
@@ -115,7 +116,8 @@ def _narrowed(ranges: DataFrame, tiles: _Tiles, k: int, bins: int) -> DataFrame:
     partial = tiles.reduce(ranges, lambda scores, _, low, high: _histogram(scores, low, high, k, bins), "bin", "n")
     histogram = partial.groupBy("row", "bin").agg(F.sum("n").alias("n"))
     above = F.sum("n").over(Window.partitionBy("row").orderBy(F.desc("bin"))) - F.col("n")
-    chosen = histogram.withColumn("above", above).where(F.col("above") < k).groupBy("row").agg(F.min("bin").alias("bin"))
+    reached = histogram.withColumn("above", above).where(F.col("above") < k)
+    chosen = reached.groupBy("row").agg(F.min("bin").alias("bin"))
     width = F.expr(f"(high - low) div {bins} + 1")
     low = F.col("low") + F.col("bin") * width
     return ranges.join(chosen, "row").withColumns({"low": low, "high": low + (width - 1)}).drop("bin")
