@@ -18,6 +18,7 @@ from holdfast.llm.simhash import near_duplicate_groups
 from holdfast.llm.tasks import total_length
 from holdfast.llm.token_counts import length_histogram, load_encoding
 from holdfast.llm.top_k import quantize, top_k
+from holdfast.llm.toxicity import fit_toxicity, score_toxicity
 from holdfast.sources.exports import export_path
 
 
@@ -88,6 +89,12 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     return overlap.select("doc_id", "n_words", "n_hit", _count("item_ids", "n_items"), digest, "contaminated")
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's toxicity, learned from four fifths of the labels. From 0.5 on, it counts as toxic."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    return _decisions(score_toxicity(docs, fit_toxicity(docs, _training_labels(spark, source, "toxic"))), 0.5)
+
+
 def _count(elements: str, name: str) -> Column:
     return F.zeroifnull(F.array_size(elements)).cast("long").alias(name)
 
