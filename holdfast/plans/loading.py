@@ -9,7 +9,6 @@ from holdfast.operators.audit import column_profile
 from holdfast.operators.frames import union_all
 from holdfast.sources.csv_files import read_csv
 from holdfast.sources.exports import FEEDS, SCHEMAS
-from holdfast.sources.scratch import temporary_store
 from holdfast.sources.store import Store
 
 
@@ -20,10 +19,10 @@ def load_csv_exports(spark: SparkSession, csv_folder: str, target: str, line_bre
     load as it was. Pass ``line_breaks=False`` if no field holds one; Spark can then split large files.
     """
     files = {name: read_csv(spark, f"{csv_folder}/{name}.csv", SCHEMAS[name], line_breaks) for name in FEEDS}
-    with temporary_store(spark) as scratch:
-        parsed = scratch.write_all(files)
-        tables = Store(spark, target).write_all({f"{name}.parquet": rows for name, rows in zip(FEEDS, parsed)})
-    return profile_tables(dict(zip(FEEDS, tables)))
+    store = Store(spark, target)
+    with store.staging() as staged:
+        staged.write_all({f"{name}.parquet": rows for name, rows in files.items()})
+        return profile_tables({name: store.publish(staged, f"{name}.parquet") for name in FEEDS})
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

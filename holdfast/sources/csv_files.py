@@ -1,8 +1,16 @@
 """The exports as CSV files: UTF-8, with a header, and quoted as in RFC 4180."""
 
+import warnings
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from holdfast.sources.files import Location
+
+# One task needs about a minute for a file of this size.
+LARGE_FILE_BYTES = 2**30
+
 CSV_FORMAT = {
     "header": True,
     "encoding": "UTF-8",
@@ -18,11 +26,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bo
 
     A lenient read would turn '12.0' into a null login count, which looks like a real tracking gap.
     Files whose fields may hold ``line_breaks`` cannot be split, so large exports should come in many parts.
+    A large file is still read in full, after a warning.
     """
     reader = spark.read.schema(schema).options(**CSV_FORMAT)
-    return reader.csv(
+    rows = reader.csv(
         path, mode="FAILFAST", enforceSchema=False, multiLine=line_breaks, unescapedQuoteHandling="RAISE_ERROR"
     )
+    for file in map(unquote, rows.inputFiles() if line_breaks else []):
+        if Location(spark, file).size() > LARGE_FILE_BYTES:
+            warnings.warn(f"One task must read all of {file}. Export it in parts or without line breaks.", stacklevel=2)
+    return rows
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

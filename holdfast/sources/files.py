@@ -16,7 +16,15 @@ class Location:
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.path)
 
+    def names(self) -> list[str]:
+        """What the folder holds; nothing if it is not there."""
+        return [entry.getPath().getName() for entry in self.file_system.listStatus(self.path)] if self.exists() else []
+
+    def size(self) -> int:
+        return self.file_system.getContentSummary(self.path).getLength()
+
     def move_to(self, destination: "Location") -> None:
+        self.file_system.mkdirs(destination.path.getParent())
         if not self.file_system.rename(self.path, destination.path):
             raise OSError(f"Could not move {self.path} to {destination.path}.")
 

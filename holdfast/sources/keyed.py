@@ -1,6 +1,7 @@
 """Stored tables whose rows are replaced by key."""
 
 from collections.abc import Callable, Mapping, Sequence
+from math import ceil
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,9 @@ from holdfast.sources.store import Store
 
 BUCKET = "bucket"
 
+# The estimated size of a hash bucket before compression: what changing one key costs to rewrite.
+BUCKET_BYTES = 64 * 2**20
+
 
 class KeyedTable:
     """A partitioned table in which an upsert rewrites only the partitions that it changes.
@@ -39,9 +43,11 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.store.has(self.name)
 
-    def create(self, rows: DataFrame, notes: Mapping[str, Any] | None = None, buckets: int | None = None) -> None:
-        """Replace the table with ``rows``. By default there is a hash bucket for each core of the cluster."""
-        buckets = buckets or self.store.spark.sparkContext.defaultParallelism
+    def create(self, rows: DataFrame, notes: Mapping[str, Any] | None = None, bucket_bytes: int = BUCKET_BYTES) -> None:
+        """Replace the table with ``rows``. Their size decides the number of hash buckets."""
+        buckets = None
+        if self.partition_by == BUCKET:
+            buckets = max(ceil(rows.count() * rows._jdf.schema().defaultSize() / bucket_bytes), 1)
         laid_out = self._laid_out(self._with_partition(rows, buckets))
         self.store.write(self.name, laid_out, self.partition_by, {**(notes or {}), "buckets": buckets})
 

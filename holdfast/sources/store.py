@@ -1,8 +1,11 @@
 """Named Parquet tables below one folder."""
 
 import json
-from collections.abc import Mapping
-from typing import Any
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from datetime import UTC, datetime
+from typing import Any, Self
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,11 +24,17 @@ class Store:
     Each table is plain Parquet with a ``_table.json`` beside the data. That record is written last and
     goes with the data when the table is replaced, so it marks a table as whole. It also keeps the
     schema, which an empty partitioned table has no file to show.
+
+    A table that is already there is written beside itself and swapped in by renaming, so a failed write leaves it
+    as it was. Nothing from an earlier run is deleted: what is swapped out stays below ``<root>/_replaced``.
     """
 
+    write_options: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._written: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -58,11 +67,43 @@ class Store:
         notes: Mapping[str, Any] | None = None,
     ) -> DataFrame:
         """Replace the table with ``rows`` and return it as stored."""
-        writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
-        writer.option("partitionOverwriteMode", "static").parquet(self.path(name), mode="overwrite")
+        if self._location(name).exists():
+            with self.staging() as staged:
+                staged.write(name, rows, partition_by, notes)
+                return self.publish(staged, name)
+        writer = (rows.write.partitionBy(partition_by) if partition_by else rows.write).options(**self.write_options)
+        writer.parquet(self.path(name))
         self._write_record(name, rows.schema, notes or {})
+        self._written.add(name)
         return self.read(name)
 
+    @contextmanager
+    def staging(self) -> Iterator[Self]:
+        """A store in a new folder beside the tables, to ``publish`` from. The folder goes when the block ends."""
+        name = f"_staging-{uuid4().hex}"
+        folder = self._location(name)
+        folder.make_folder()
+        try:
+            yield type(self)(self.spark, self.path(name))
+        finally:
+            folder.file_system.delete(folder.path, True)
+
+    def publish(self, staged: "Store", name: str) -> DataFrame:
+        """Replace a table with the one from ``staging``, without writing its rows again."""
+        self.retire(name)
+        staged._location(name).move_to(self._location(name))
+        self._written.add(name)
+        return self.read(name)
+
+    def retire(self, name: str) -> None:
+        """Take a table out of use. It is deleted only if this very object wrote it."""
+        table = self._location(name)
+        if name in self._written:
+            self._written.remove(name)
+            table.file_system.delete(table.path, True)
+        elif table.exists():
+            table.move_to(self._location(f"_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}/{name}"))
+
     def write_all(self, tables: Mapping[str, DataFrame], notes: Mapping[str, Any] | None = None) -> list[DataFrame]:
         """``write`` several tables at the same time."""
         return side_by_side(lambda name: self.write(name, tables[name], notes=notes), tables)
@@ -86,8 +127,11 @@ class Store:
         nothing = self.read(name).drop(partition_by).limit(0)
         nothing.write.parquet(f"{self.path(name)}/{partition_by}={value}", mode="overwrite")
 
+    def _location(self, name: str) -> Location:
+        return Location(self.spark, self.path(name))
+
     def _record_file(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path(name)}/_table.json")
+        return self._location(f"{name}/_table.json")
 
     def _write_record(self, name: str, schema: StructType, notes: Mapping[str, Any]) -> None:
         self._record_file(name).write_text(json.dumps({"schema": schema.jsonValue(), "notes": dict(notes)}))

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import Models, Settings
@@ -82,6 +83,19 @@ def data_files(folder: str | Path) -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*.parquet")}
 
 
+def rows_added(folder: str | Path, before: set[str]) -> int:
+    """The rows in the files below a folder that are not among the earlier ``data_files``."""
+    return sum(pq.read_metadata(Path(folder, file)).num_rows for file in data_files(folder) - before)
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute a frame, without adaptive execution, and tell how many rows its scans decoded."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -15,7 +15,7 @@ from holdfast.sources.exports import EVENTS, FEEDS, SCHEMAS, USAGE, read_export
 from holdfast.sources.keyed import KeyedTable
 from holdfast.sources.scratch import scratch_store, temporary_store
 from holdfast.sources.store import MissingTableError
-from tests.support import data_files, export_frame, rows_of
+from tests.support import data_files, export_frame, rows_added, rows_of
 
 
 @pytest.fixture
@@ -38,8 +38,33 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, store):
     assert store.write("empty", frame(spark), partition_by="part").dtypes == frame(spark).dtypes
 
 
-def test_a_failed_write_leaves_no_table_that_looks_whole(spark, store):
+def test_a_failed_write_leaves_the_earlier_table(spark, store, tmp_path):
     store.write("numbers", spark.range(3))
+    with pytest.raises(Exception, match="broken"):
+        store.write("numbers", spark.range(5).where(F.isnull(F.raise_error("broken"))))
+    assert store.read("numbers").count() == 3
+    assert [path.name for path in tmp_path.iterdir()] == ["numbers"]
+
+
+def test_only_a_table_of_the_same_run_is_deleted_when_it_is_replaced(spark, store, tmp_path):
+    Store(spark, tmp_path).write("numbers", spark.range(1))
+    for _ in range(2):
+        store.write("numbers", store.read("numbers").union(spark.range(1)))
+    assert store.read("numbers").count() == 3
+    assert [Store(spark, folder).read("numbers").count() for folder in (tmp_path / "_replaced").iterdir()] == [1]
+
+
+def test_the_number_of_buckets_follows_the_size_of_the_table(spark, store, tmp_path):
+    table = KeyedTable(store, "numbers", ["id"])
+    for rows, buckets in ((100, 1), (2000, 20)):
+        table.create(spark.range(rows), bucket_bytes=800)
+        assert store.notes("numbers")["buckets"] == buckets
+    before = data_files(tmp_path)
+    table.upsert(spark.range(2))
+    assert rows_added(tmp_path, before) < 300
+
+
+def test_a_failed_first_write_leaves_no_table_that_looks_whole(spark, store):
     with pytest.raises(Exception, match="broken"):
         store.write("numbers", spark.range(3).where(F.isnull(F.raise_error("broken"))))
     assert not store.has("numbers")
@@ -125,6 +150,14 @@ def test_files_with_windows_line_endings_load(spark, tmp_path, line_breaks):
     assert rows_of(read_export(spark, f"{tmp_path}/raw", USAGE)) == [("A", "2024-01", None, 2, 3)]
 
 
+def test_a_large_file_that_cannot_be_split_loads_after_a_warning(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("holdfast.sources.csv_files.LARGE_FILE_BYTES", 1000)
+    folder = write_csv_texts(tmp_path / "my csv", **{USAGE: f"{USAGE_HEADER}\n" + "A,2024-01,1,2,3\n" * 100})
+    with pytest.warns(UserWarning, match=f"One task must read all of .*{USAGE}.csv"):
+        load_csv_exports(spark, folder, f"{tmp_path}/raw")
+    assert read_export(spark, f"{tmp_path}/raw", USAGE).count() == 100
+
+
 # Made-up files, each broken in one way.
 @pytest.mark.parametrize(
     "broken",
