@@ -61,18 +61,24 @@ def health_quantiles(spine: DataFrame, by: str = "initial_plan", accuracy: int =
     )
 
 
-def heavy_senders(raw_usage: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
+def heavy_senders(raw_usage: DataFrame, share: float = 0.005, error: float = 0.001, groups: int = 512) -> DataFrame:
     """The customers with at least ``share`` of the usage rows, in one pass and without shuffling the rows.
 
     A frequent-items sketch is off by at most 3.5 / size of the total. It is sized for half of ``error``,
-    so nobody at ``share`` is missed and nobody below ``share - error`` is reported.
+    so nobody at ``share`` is missed and nobody below ``share - error`` is reported. The sketches of the
+    input splits are first merged in ``groups``, so the last task never gets more than that many.
     """
     reported_share = share - error / 2
-    most_reported, tracked = int(1 / (share - error)) + 1, int(7 / error) + 1
-    top = F.call_function("approx_top_k", F.col("customer_id"), F.lit(most_reported), F.lit(tracked))
+    most_reported, tracked = F.lit(int(1 / (share - error)) + 1), F.lit(int(7 / error) + 1)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("customer_id"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, most_reported)
     return (
         raw_usage.where(F.isnotnull("customer_id"))
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
+        .select("customer_id", (F.spark_partition_id() % groups).alias("group"))
+        .groupBy("group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
+        .agg(top.alias("top"), F.sum("n_rows").alias("total_rows"))
         .select(F.inline("top").alias("customer_id", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= reported_share * F.col("total_rows"))
     )

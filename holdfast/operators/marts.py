@@ -1,6 +1,6 @@
 """The dimensions and facts of the star schema."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.alerts import risk_segment
@@ -25,6 +25,9 @@ CHURN_FLAGS = ("is_churn_month", "is_post_churn")
 # Ids and dates may both repeat, so the remaining fields settle the order of a customer's events.
 EVENT_ORDER = ("event_date", "event_id", "event_type", "plan_from", "plan_to", "cancellation_reason")
 
+# The columns of the event fact that depend on a customer's other events.
+ORDERED_COLUMNS = ("customer_event_seq", "is_event_after_churn")
+
 
 def dim_plan(spark: SparkSession, settings: Settings = DEFAULTS) -> DataFrame:
     """The plans with their rank and assumed price."""
@@ -140,7 +143,24 @@ def _is_after_churn() -> Column:
 
 def fact_subscription_event(timeline: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every event of ``event_timeline`` with keys, prices, order and quality flags."""
-    return with_prices(event_sequence(timeline), settings).select(
+    return _event_fact(event_sequence(timeline), settings)
+
+
+def unsorted_event_fact(customers: DataFrame, events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The same rows without a stored timeline, for readers that need neither of the ``ORDERED_COLUMNS``.
+
+    Spark drops the window and the join unless those are read. If they are, each customer's events meet in one task.
+    """
+    cancellations = events.where(is_cancellation()).join(customers, "customer_id", "left_semi")
+    churn = cancellations.groupBy("customer_id").agg(F.min("event_date").alias("cancelled_on"))
+    in_order = Window.partitionBy("customer_id").orderBy(*map(F.asc_nulls_last, EVENT_ORDER))
+    ordered = (F.row_number().over(in_order).cast("long"), _is_after_churn())
+    events = events.join(churn, "customer_id", "left").withColumn("is_known_customer", F.lit(True))
+    return _event_fact(events.withColumns(dict(zip(ORDERED_COLUMNS, ordered))), settings)
+
+
+def _event_fact(sequenced: DataFrame, settings: Settings) -> DataFrame:
+    return with_prices(sequenced, settings).select(
         surrogate_key("event_id").alias("event_key"),
         surrogate_key("customer_id").alias("customer_key"),
         "event_id",

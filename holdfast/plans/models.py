@@ -1,12 +1,24 @@
 """The models, wired from the raw exports to the marts."""
 
+import re
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators import activity, churn, ledger, lifecycle, marts, retention, staging, subscriptions, usage
+from holdfast.operators import (
+    activity,
+    backtest,
+    churn,
+    ledger,
+    lifecycle,
+    marts,
+    retention,
+    staging,
+    subscriptions,
+    usage,
+)
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.exports import CUSTOMERS, EVENTS, USAGE, read_export
 from holdfast.sources.scratch import materialize
@@ -30,6 +42,11 @@ MODEL_INPUTS = {
 # These come from the settings alone, and stay tiny whatever the data.
 LOOKUPS = ("dim_plan", "dim_calendar")
 
+EVENT_FACT = "fact_subscription_event"
+
+# An ordered column by name, or a star that stands for columns.
+_READS_EVENT_ORDER = re.compile("|".join([*marts.ORDERED_COLUMNS, r"(select|distinct|[,.])\s*\*"]), re.IGNORECASE)
+
 
 class Models:
     """Every model as an attribute, derived on first use from the exports in ``source``.
@@ -49,6 +66,18 @@ class Models:
         for name, rows in given.items():
             self[name] = rows
 
+    @staticmethod
+    def of(spark: SparkSession, source: "Source") -> "Models":
+        """The given models, or those of a folder of exports under the default settings."""
+        return source if isinstance(source, Models) else Models(spark, source)
+
+    @property
+    def folder(self) -> str:
+        """The folder of the exports, for work that cannot do without them."""
+        if self.source is None:
+            raise ValueError("This needs the raw exports, but no source folder was given.")
+        return self.source
+
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, self._known(name))
 
@@ -61,38 +90,53 @@ class Models:
             self[name] = kept
         return self
 
+    def for_reading(self, name: str, reads_order: bool = False) -> DataFrame:
+        """A model, sparing the event fact its sort unless the reader needs one of its ordered columns."""
+        if name == EVENT_FACT and not reads_order and name not in vars(self):
+            return marts.unsorted_event_fact(self.customers, self.stg_subscription_events, self.settings)
+        return self[name]
+
     def sql(self, question: str) -> DataFrame:
         """Expose the published models as temporary views under their names, and run SQL over them."""
-        for name in MODEL_INPUTS:
-            (F.broadcast(self[name]) if name in LOOKUPS else self[name]).createOrReplaceTempView(name)
+        reads_order = EVENT_FACT in question.lower() and bool(_READS_EVENT_ORDER.search(question))
+        for name in self.published():
+            rows = self.for_reading(name, reads_order)
+            (F.broadcast(rows) if name in LOOKUPS else rows).createOrReplaceTempView(name)
         return self.spark.sql(question)
 
+    def published(self) -> list[str]:
+        """The models that SQL can ask for."""
+        return list(MODEL_INPUTS)
+
+    def read(self, export: str) -> DataFrame:
+        return read_export(self.spark, self.folder, export)
+
     def _known(self, name: str) -> str:
         if not isinstance(getattr(type(self), name, None), cached_property):
             raise KeyError(f"There is no model named {name!r}.")
         return name
 
-    def _read(self, export: str) -> DataFrame:
-        if self.source is None:
-            raise ValueError(f"{export} was not supplied, and there is no source folder to read it from.")
-        return read_export(self.spark, self.source, export)
-
     @cached_property
     def raw_customers(self) -> DataFrame:
-        return self._read(CUSTOMERS)
+        return self.read(CUSTOMERS)
 
     @cached_property
     def raw_events(self) -> DataFrame:
-        return self._read(EVENTS)
+        return self.read(EVENTS)
 
     @cached_property
     def raw_usage(self) -> DataFrame:
-        return self._read(USAGE)
+        return self.read(USAGE)
 
     @cached_property
     def stg_customers(self) -> DataFrame:
         return staging.stage_customers(self.raw_customers, self.settings)
 
+    @cached_property
+    def customers(self) -> DataFrame:
+        """Staged customers as far as analyses need them, which is also as far as the marts hold them."""
+        return self.stg_customers.select("customer_id", *lifecycle.CUSTOMER_ATTRIBUTES)
+
     @cached_property
     def stg_subscription_events(self) -> DataFrame:
         return staging.stage_events(self.raw_events, self.settings)
@@ -107,7 +151,7 @@ class Models:
 
     @cached_property
     def tenure(self) -> DataFrame:
-        return lifecycle.customer_tenure(self.stg_customers, self.stg_subscription_events, self.settings)
+        return lifecycle.customer_tenure(self.customers, self.stg_subscription_events, self.settings)
 
     @cached_property
     def event_days(self) -> DataFrame:
@@ -115,11 +159,11 @@ class Models:
 
     @cached_property
     def int_customer_lifecycle(self) -> DataFrame:
-        return lifecycle.customer_lifecycle(self.stg_customers, self.event_days, self.settings)
+        return lifecycle.customer_lifecycle(self.customers, self.event_days, self.settings)
 
     @cached_property
     def event_timeline(self) -> DataFrame:
-        return marts.event_timeline(self.stg_customers, self.stg_subscription_events)
+        return marts.event_timeline(self.customers, self.stg_subscription_events)
 
     @cached_property
     def readings(self) -> DataFrame:
@@ -147,6 +191,10 @@ class Models:
     def month_spine(self) -> DataFrame:
         return marts.month_spine(self.usage_history, self.settings)
 
+    @cached_property
+    def decided_months(self) -> DataFrame:
+        return backtest.decided_months(self.usage_history, self.settings)
+
     @cached_property
     def activity_bitmaps(self) -> DataFrame:
         return activity.activity_bitmaps(self.stg_usage_events, self.settings)
@@ -163,7 +211,7 @@ class Models:
 
     @cached_property
     def booked_moves(self) -> DataFrame:
-        return ledger.booked_moves(self.stg_customers, self.stg_subscription_events)
+        return ledger.booked_moves(self.customers, self.stg_subscription_events)
 
     @cached_property
     def ledger_entries(self) -> DataFrame:
@@ -171,7 +219,7 @@ class Models:
 
     @cached_property
     def plan_periods(self) -> DataFrame:
-        return subscriptions.plan_periods(self.stg_customers, self.event_days, self.settings)
+        return subscriptions.plan_periods(self.customers, self.event_days, self.settings)
 
     @cached_property
     def billing_spans(self) -> DataFrame:
@@ -203,4 +251,8 @@ class Models:
 
     @cached_property
     def agg_cohort_retention(self) -> DataFrame:
-        return retention.cohort_retention(self.stg_customers, self.subscribed_months)
+        return retention.cohort_retention(self.customers, self.subscribed_months)
+
+
+# What a ready-made query reads: a folder of exports, or models with any settings and stored tables.
+Source = str | Models

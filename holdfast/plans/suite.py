@@ -92,11 +92,11 @@ class CheckOutcome(NamedTuple):
 def _unlisted(models: Models, model: str) -> DataFrame:
     column = RULES[model].listed
     allowed = {"initial_plan": models.settings.prices, "event_type": EVENT_TYPES}[column]
-    return checks.unlisted_values(models[model], column, allowed)
+    return checks.unlisted_values(models.for_reading(model), column, allowed)
 
 
 def _orphans(models: Models, model: str) -> DataFrame:
-    return checks.orphans(models[model], models[RULES[model].customers_in], "customer_id")
+    return checks.orphans(models.for_reading(model), models[RULES[model].customers_in], "customer_id")
 
 
 def _as_values(violations: DataFrame, model: str, column: str) -> DataFrame:
@@ -108,7 +108,7 @@ def _as_values(violations: DataFrame, model: str, column: str) -> DataFrame:
 def unique_violations(models: Models) -> DataFrame:
     """The key values that occur more than once, in any model."""
     return union_all(
-        _as_values(checks.repeated_values(models[model], rules.unique), model, rules.unique)
+        _as_values(checks.repeated_values(models.for_reading(model), rules.unique), model, rules.unique)
         for model, rules in RULES.items()
         if rules.unique
     )
@@ -117,7 +117,7 @@ def unique_violations(models: Models) -> DataFrame:
 def null_violations(models: Models) -> DataFrame:
     """One row per row and required column that is null in it, in any model."""
     return union_all(
-        checks.missing_values(models[model].select(*rules.columns), rules.required).withColumns(
+        checks.missing_values(models.for_reading(model).select(*rules.columns), rules.required).withColumns(
             {"model": F.lit(model), "row_date": F.col(rules.dated_by)}
         )
         for model, rules in RULES.items()
@@ -142,7 +142,7 @@ def relationship_violations(models: Models) -> DataFrame:
 
 def _tallies(models: Models, model: str) -> Iterator[tuple[DataFrame, dict[str, Column]]]:
     """The frames to read for a model's checks, each with the aggregates that count violations, by check."""
-    rules, rows = RULES[model], models[model]
+    rules, rows = RULES[model], models.for_reading(model)
     yield rows, {f"not_null:{column}": F.count_if(F.isnull(column)) for column in rules.required}
     if rules.unique:
         yield checks.repeated_values(rows, rules.unique), {f"unique:{rules.unique}": F.count("*")}
@@ -190,7 +190,7 @@ def run_checks(models: Models, store: Store) -> CheckOutcome:
     with temporary_store(models.spark) as scratch:
 
         def checked_columns(model: str) -> DataFrame:
-            rows = models[model].select(*RULES[model].columns)
+            rows = models.for_reading(model).select(*RULES[model].columns)
             return rows if model == "stg_usage_events" else scratch.write(model, rows)
 
         narrow = dict(zip(RULES, side_by_side(checked_columns, RULES)))
