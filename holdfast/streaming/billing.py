@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from holdfast.operators import ledger
 from holdfast.operators.frames import union_all
 from holdfast.operators.lifecycle import customer_lifecycle, event_days
-from holdfast.operators.staging import clean_events
+from holdfast.operators.staging import EVENT_PLANS, clean_events
 from holdfast.sources.exports import EVENTS
-from holdfast.sources.keyed import KeyedTable
 from holdfast.streaming.job import StreamJob
+from holdfast.streaming.log import latest_by, summed_by
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
@@ -39,11 +39,14 @@ class StagedEventsStream(_EventStream):
 
     name = "staged_events"
 
+    def declare_logs(self) -> None:
+        self.events = self.log("events")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.append("events", batch, batch_id)
+        self.events.append(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self.read_log("events")
+        return self.events.read()
 
 
 class LifecycleStream(_EventStream):
@@ -55,17 +58,15 @@ class LifecycleStream(_EventStream):
 
     name = "customer_lifecycle"
 
-    @property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.store, "lifecycle", ["customer_id"])
+    def declare_logs(self) -> None:
+        self.days = self.log("event_days", lookup=["customer_id"])
+        self.table = self.log("lifecycle", latest_by("customer_id"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        customers, days = self.at_rest.stg_customers, self.append("event_days", event_days(batch), batch_id)
-        if self.table.exists():
-            changed = map(days.of_its_customers, (customers, days.so_far))
-            self.table.upsert(customer_lifecycle(*changed, self.settings))
-        else:
-            self.table.create(customer_lifecycle(customers, days.so_far, self.settings))
+        customers, days = self.at_rest.customers, self.days.append(event_days(batch), batch_id)
+        if batch_id > 0:
+            customers, days = self.customers_in(days), self.days.matching(days)
+        self.table.append(customer_lifecycle(customers, days, self.settings), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -80,17 +81,22 @@ class WaterfallStream(_EventStream):
 
     name = "mrr_waterfall"
 
+    def declare_logs(self) -> None:
+        kind_of_move = ("entry_date", "movement", *EVENT_PLANS)
+        self.moves = self.log("moves", summed_by("customer_id", *kind_of_move), lookup=["customer_id"])
+        self.adjustments = self.log("adjustments", summed_by(*kind_of_move))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        moves = self.append("moves", ledger.event_moves(batch), batch_id)
-        customers, earlier = map(moves.of_its_customers, (self.at_rest.stg_customers, moves.earlier))
+        arrived = self.moves.append(ledger.event_moves(batch), batch_id)
+        customers, earlier = self.customers_in(arrived), self.moves.matching(arrived, before=batch_id)
         changes = [
             ledger.drop_moves_after_churn(earlier, customers).withColumn("n_moves", -F.col("n_moves")),
-            ledger.drop_moves_after_churn(earlier.unionByName(moves.arrived), customers),
+            ledger.drop_moves_after_churn(earlier.unionByName(arrived), customers),
         ]
         if batch_id == 0:
-            changes.append(ledger.signup_moves(self.at_rest.stg_customers))
-        adjustments = self.append("adjustments", ledger.monthly_moves(union_all(changes)), batch_id)
-        booked = ledger.monthly_moves(adjustments.so_far).where(F.col("n_moves") > 0)
+            changes.append(ledger.signup_moves(self.at_rest.customers))
+        self.adjustments.append(ledger.monthly_moves(union_all(changes)), batch_id)
+        booked = self.adjustments.read().where(F.col("n_moves") > 0)
         self.store.write("waterfall", ledger.mrr_waterfall(ledger.ledger_entries(booked, self.settings)))
 
     def read(self) -> DataFrame:

@@ -1,18 +1,16 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from typing import Any, NamedTuple
+from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from holdfast.plans.models import Models
 from holdfast.sources.exports import stream_export
 from holdfast.sources.store import Store
-
-BATCH_ID = "batch_id"
+from holdfast.streaming.log import Combine, Log
 
 # State is kept for good, so it must not live on the heap, and a batch should upload only what it changed.
 STATE_DEFAULTS = {
@@ -23,30 +21,11 @@ STATE_DEFAULTS = {
 }
 
 
-class Log(NamedTuple):
-    """An appended table, split at the current batch.
-
-    ``arrived`` is read from its own folder, so Spark knows its size. When it is small, looking its keys
-    up in a large table takes a scan of that table but no shuffle.
-    """
-
-    arrived: DataFrame
-    earlier: DataFrame
-
-    @property
-    def so_far(self) -> DataFrame:
-        return self.earlier.unionByName(self.arrived)
-
-    def of_its_customers(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` that belong to a customer in the current batch."""
-        return rows.join(self.arrived, "customer_id", "left_semi")
-
-
 class StreamJob(ABC):
     """Follows exports that land in ``<landing>/<export>/`` and keeps a table in ``<target>/<name>/`` current.
 
-    Spark hands over a batch again if it stopped before recording it. Every ``apply`` therefore either
-    overwrites what the batch wrote before, or merges by a rule that a repeat cannot change.
+    Spark hands over a batch again if it stopped before recording it. Every ``apply`` therefore
+    reads only what earlier batches appended, and overwrites what its own batch wrote before.
 
     Args:
         at_rest: The tables that are not streamed, and the settings.
@@ -61,6 +40,11 @@ class StreamJob(ABC):
         self.settings = at_rest.settings
         self.landing = landing
         self.store = Store(self.spark, f"{target}/{self.name}")
+        self.declare_logs()
+
+    @abstractmethod
+    def declare_logs(self) -> None:
+        """Make each table that the job appends to, with ``log``."""
 
     @abstractmethod
     def transform(self, *feeds: DataFrame) -> DataFrame:
@@ -91,13 +75,9 @@ class StreamJob(ABC):
             for key in unset:
                 self.spark.conf.unset(key)
 
-    def append(self, table: str, rows: DataFrame, batch_id: int) -> Log:
-        """Add a batch's rows to a table, once however often it is tried."""
-        arrived = self.store.write(f"{table}/{BATCH_ID}={batch_id}", rows)
-        schema = StructType([*arrived.schema, StructField(BATCH_ID, LongType())])
-        everything = self.spark.read.schema(schema).parquet(self.store.path(table))
-        return Log(arrived, everything.where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID))
+    def log(self, table: str, combine: Combine | None = None, lookup: Sequence[str] = ()) -> Log:
+        return Log(self.spark, self.store.path(table), combine, lookup)
 
-    def read_log(self, table: str) -> DataFrame:
-        """All the rows that were appended to a table."""
-        return self.spark.read.parquet(self.store.path(table)).drop(BATCH_ID)
+    def customers_in(self, rows: DataFrame) -> DataFrame:
+        """The customers at rest whom stored ``rows`` name. If those are few, this is a scan without a shuffle."""
+        return self.at_rest.customers.join(rows, "customer_id", "left_semi")

@@ -4,8 +4,6 @@ Readings are merged by taking the greatest or by setting bits, and neither minds
 repeated batch.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +11,13 @@ from holdfast.functions.alerts import alert_level
 from holdfast.functions.dates import add_months, month_of
 from holdfast.functions.pricing import is_cancellation
 from holdfast.operators import activity, retention, usage
-from holdfast.operators.changes import winning_rows
 from holdfast.operators.frames import per_customer, union_all, whole
 from holdfast.operators.staging import clean_events, malformed_usage, stage_usage
 from holdfast.operators.usage import COUNTERS, final_readings
 from holdfast.sources.exports import EVENTS, USAGE
-from holdfast.sources.keyed import KeyedTable
+from holdfast.sources.scratch import temporary_store
 from holdfast.streaming.job import StreamJob
+from holdfast.streaming.log import greatest_by, latest_by, summed_by
 
 
 class HealthStream(StreamJob):
@@ -32,31 +30,25 @@ class HealthStream(StreamJob):
     name = "health_scores"
     feeds = (USAGE,)
 
-    @property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.store, "health", ["customer_id"])
+    def declare_logs(self) -> None:
+        self.rejects = self.log("usage_rejects")
+        self.table = self.log("health", latest_by("customer_id"), lookup=["customer_id"])
 
     def transform(self, raw_usage: DataFrame) -> DataFrame:
         return raw_usage
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.append("usage_rejects", malformed_usage(batch), batch_id)
-        readings = final_readings(stage_usage(batch))
-        if self.table.exists():
-            self.table.merge(readings, self._rescore)
-        else:
-            self.table.create(self._score(readings, self.at_rest.stg_customers))
+        self.rejects.append(malformed_usage(batch), batch_id)
+        with temporary_store(self.spark) as scratch:
+            readings = arrived = scratch.write("arrived", final_readings(stage_usage(batch)))
+            if batch_id > 0:
+                held = self.table.matching(arrived, before=batch_id).select("customer_id", F.inline("readings"))
+                readings = final_readings(union_all([arrived, held]))
+            self.table.append(self._score(readings, self.customers_in(arrived)), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("readings")
 
-    def _rescore(self, stored: DataFrame, readings: DataFrame) -> DataFrame:
-        stored, customers = (
-            rows.join(readings, "customer_id", "left_semi") for rows in (stored, self.at_rest.stg_customers)
-        )
-        held = stored.select("customer_id", F.inline("readings"))
-        return self._score(final_readings(union_all([readings, held])), customers)
-
     def _score(self, readings: DataFrame, customers: DataFrame) -> DataFrame:
         settings, month = self.settings, F.col("usage_month")
         still_matters = (
@@ -81,25 +73,29 @@ class RetentionStream(StreamJob):
     name = "cohort_retention"
     feeds = (USAGE,)
 
+    def declare_logs(self) -> None:
+        self.tenure = self.log("tenure", lookup=["customer_id"])
+        self.bitmaps = self.log("bitmaps", latest_by("customer_id"), lookup=["customer_id"])
+        self.cells = self.log("cells", summed_by("cohort_month", retention.AGE))
+
     def transform(self, raw_usage: DataFrame) -> DataFrame:
         active = stage_usage(raw_usage).where(usage.has_logins())
         return activity.activity_bitmaps(active, self.settings).select("customer_id", "active")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
-            tenure = self.store.write("tenure", self.at_rest.tenure.select("customer_id", "signup_date", "churn_date"))
+            tenure = self.tenure.append(self.at_rest.tenure.select("customer_id", "signup_date", "churn_date"), 0)
             self.store.write("cohort_sizes", retention.monthly_cohort_sizes(tenure))
-        bitmaps = self.append("bitmaps", batch, batch_id)
-        # Bits are only ever set, so a customer's latest bitmap is the one with the most.
-        earlier = bitmaps.of_its_customers(bitmaps.earlier)
-        counted = per_customer(earlier, F.max_by("active", activity.marked_months("active")).alias("counted"))
-        customers = bitmaps.arrived.join(self.store.read("tenure"), "customer_id").join(counted, "customer_id", "left")
+        arrived = self.bitmaps.append(batch, batch_id)
+        counted = self.bitmaps.matching(arrived, before=batch_id).withColumnRenamed("active", "counted")
+        customers = arrived.join(self.tenure.matching(arrived), "customer_id").join(counted, "customer_id", "left")
 
         month = F.col("month_index")
         is_new = activity.is_marked("active", month) & ~activity.is_marked("counted", month)
         months = activity.with_months_of_life(customers, self.settings).withColumn("is_active", is_new)
-        cells = self.append("cells", retention.monthly_cohort_cells(months), batch_id)
-        self.store.write("retention", retention.monthly_cohort_rates(cells.so_far, self.store.read("cohort_sizes")))
+        self.cells.append(retention.monthly_cohort_cells(months), batch_id)
+        sizes = self.store.read("cohort_sizes")
+        self.store.write("retention", retention.monthly_cohort_rates(self.cells.read(), sizes))
 
     def read(self) -> DataFrame:
         return self.store.read("retention")
@@ -109,16 +105,18 @@ class CancellationUsageStream(StreamJob):
     """Pairs each cancellation with the customer's usage in its month and the six before.
 
     A stream-to-stream join could not replace a superseded reading. Instead both sides are logged, and
-    what a batch adds to either is joined to all of the other.
+    what a batch adds to either is looked up in the other.
     """
 
     name = "cancellation_usage"
     feeds = (EVENTS, USAGE)
     months_back = 6
 
-    @property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.store, "pairs", ["customer_id", "cancellation_date", "usage_month"])
+    def declare_logs(self) -> None:
+        month, cancellation = ["customer_id", "usage_month"], ["customer_id", "cancellation_date"]
+        self.cancellations = self.log("cancellations", latest_by(*cancellation), lookup=["customer_id"])
+        self.readings = self.log("readings", greatest_by(*month), lookup=month)
+        self.table = self.log("pairs", greatest_by(*cancellation, "usage_month"))
 
     def transform(self, raw_events: DataFrame, raw_usage: DataFrame) -> DataFrame:
         cancellations = clean_events(raw_events, self.settings).where(is_cancellation())
@@ -126,31 +124,23 @@ class CancellationUsageStream(StreamJob):
         return union_all([dates, stage_usage(raw_usage)])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        cancellation = ["customer_id", "cancellation_date"]
-        cancellations = self.append("cancellations", batch.select(*cancellation).dropna().distinct(), batch_id)
-        readings = self.append("readings", final_readings(batch), batch_id)
-        candidates = [
-            self._paired(cancellations.arrived, readings.earlier),
-            self._paired(cancellations.so_far, readings.arrived),
-        ]
-        pairs = (
-            union_all(candidates)
-            .groupBy(*self.table.key, "months_before")
-            .agg(F.max(F.struct(*COUNTERS)).alias("reading"))
-            .select(*self.table.key, "months_before", "reading.*")
+        cancellations = batch.select("customer_id", "cancellation_date").dropna().distinct()
+        cancellations = self.cancellations.append(cancellations, batch_id)
+        readings = self.readings.append(final_readings(batch).drop("is_login_gap"), batch_id)
+        new, all_known = map(self._months_up_to, (cancellations, self.cancellations.matching(readings)))
+        pairs = union_all(
+            [
+                new.join(self.readings.matching(new, before=batch_id), self.readings.lookup),
+                all_known.join(readings, self.readings.lookup),
+            ]
         )
-        if self.table.exists():
-            self.table.merge(pairs, partial(winning_rows, key=self.table.key, rank=COUNTERS))
-        else:
-            self.table.create(pairs)
+        columns = ("customer_id", "cancellation_date", "usage_month", "months_before", *COUNTERS)
+        self.table.append(pairs.select(*columns), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _paired(self, cancellations: DataFrame, readings: DataFrame) -> DataFrame:
+    def _months_up_to(self, cancellations: DataFrame) -> DataFrame:
         distances = F.sequence(F.lit(0).cast("long"), F.lit(self.months_back))
-        return (
-            cancellations.withColumn("months_before", F.explode(distances))
-            .withColumn("usage_month", add_months(month_of("cancellation_date"), -F.col("months_before")))
-            .join(readings, ["customer_id", "usage_month"])
-        )
+        months = cancellations.withColumn("months_before", F.explode(distances))
+        return months.withColumn("usage_month", add_months(month_of("cancellation_date"), -F.col("months_before")))

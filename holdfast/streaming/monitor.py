@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import WORD_BITS, bit_of
+from holdfast.functions.numbers import WORD_BITS, bit_of, or_zero
+from holdfast.operators.frames import union_all
 from holdfast.sources.exports import EXPORT_LINES
-from holdfast.sources.keyed import KeyedTable
-from holdfast.sources.scratch import temporary_store
 from holdfast.streaming.job import StreamJob
+from holdfast.streaming.log import latest_by, summed_by
 
 SECONDS_PER_DAY = 86_400
 FEED_DAY = ["export_kind", "export_day"]
-STRETCH = ["export_day", "export_kind", "file_name", "stretch"]
+FILE = [*FEED_DAY, "file_name"]
+STRETCH = [*FILE, "stretch"]
+LINE_COUNTS = ("n_lines", "n_empty", "n_resent")
 
 
 def line_stretches(lines: DataFrame) -> DataFrame:
@@ -33,38 +35,32 @@ def line_stretches(lines: DataFrame) -> DataFrame:
     )
 
 
-def daily_volume(stretches: DataFrame) -> DataFrame:
-    """Files, lines, empty lines and resent lines per kind and day of export."""
-    return stretches.groupBy(*FEED_DAY).agg(
-        F.count_distinct("file_name").alias("n_files"),
-        *(F.sum(count).alias(count) for count in ("n_lines", "n_empty", "n_resent")),
-    )
-
-
 class ExportMonitorStream(StreamJob):
-    """Counts follow-up files and lines per kind and day as they land, to spot a feed that stalls or floods."""
+    """Counts follow-up files and lines per kind and day as they land, to spot a feed that stalls or floods.
+
+    A batch adds to the days' counts what its stretches have gained, and the files that it is the first to bring.
+    """
 
     name = "export_monitor"
     feeds = (EXPORT_LINES,)
 
-    @property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.store, "volume", ["export_day", "export_kind"])
+    def declare_logs(self) -> None:
+        self.stretches = self.log("stretches", latest_by(*STRETCH), lookup=STRETCH)
+        self.files = self.log("files", latest_by(*FILE), lookup=FILE)
+        self.table = self.log("volume", summed_by(*FEED_DAY))
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return line_stretches(lines)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stretches = KeyedTable(self.store, "stretches", STRETCH)
-        if not self.table.exists():
-            stretches.create(batch)
-            self.table.create(daily_volume(stretches.read()))
-            return
-        with temporary_store(self.spark) as scratch:
-            changed = scratch.write("changed", batch)
-            stretches.apply(changed)
-            # Stretches are partitioned by their day, so the days near the changed ones are complete.
-            self.table.upsert(daily_volume(stretches.near(changed)))
+        stretches = self.stretches.append(batch, batch_id)
+        files = self.files.append(stretches.select(*FILE).distinct(), batch_id)
+        counted = self.stretches.matching(stretches, before=batch_id)
+        new_files = files.join(self.files.matching(files, before=batch_id), FILE, "left_anti")
+        taken_back = counted.withColumns({count: -F.col(count) for count in LINE_COUNTS})
+        gains = union_all([stretches, taken_back, new_files.withColumn("n_files", F.lit(1))])
+        totals = [or_zero(F.sum(count)).alias(count) for count in ("n_files", *LINE_COUNTS)]
+        self.table.append(gains.groupBy(*FEED_DAY).agg(*totals), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -23,7 +23,6 @@ def _deliver(scratch: Store, feed: str, delivery: int) -> None:
     waiting = Location(scratch.spark, scratch.path(f"waiting/{feed}/delivery={delivery}"))
     landed = f"landing/{feed}/{delivery}"
     if waiting.exists():
-        Location(scratch.spark, scratch.path(f"landing/{feed}")).make_folder()
         waiting.move_to(Location(scratch.spark, scratch.path(landed)))
     else:
         scratch.write(landed, scratch.read(f"waiting/{feed}").drop("delivery").limit(0))

@@ -7,15 +7,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from holdfast import Models
-from holdfast.sources.exports import EVENTS, USAGE, export_path
+from holdfast.sources.exports import EVENTS, EXPORT_LINES, USAGE, export_path
 from holdfast.streaming.billing import LifecycleStream, StagedEventsStream, WaterfallStream
+from holdfast.streaming.log import FAN_IN, Log, latest_by
 from holdfast.streaming.metering import CancellationUsageStream, HealthStream, RetentionStream
 from holdfast.streaming.monitor import ExportMonitorStream
 from holdfast.streaming.replay import replay
-from tests.exports import export_table
-from tests.support import FEW_STATE_STORES, assert_same_rows, configured, defined, models_of, rows_of
+from tests.exports import export_table, follow_up_file
+from tests.support import (
+    FEW_STATE_STORES,
+    assert_same_rows,
+    configured,
+    data_files,
+    defined,
+    models_of,
+    rows_added,
+    rows_of,
+    rows_scanned,
+)
 
 CUSTOMERS = [("A", "2024-01-05", "Starter", None, None, None)]
+STATIC_PLANS = {"spark.sql.adaptive.enabled": "false"}
 
 
 class Rig:
@@ -92,7 +104,7 @@ def test_a_late_early_reading_moves_the_baseline_though_most_history_is_forgotte
     job = rig.catch_up(HealthStream, **{USAGE: [*year, ("A", "2024-13", 1, 1, 1)]})
     assert rows_of(job.read(), "latest_health_score", "alert_level") == [(100.0, "healthy")]
     assert len(job.table.read().first().readings) == 6
-    assert rows_of(job.read_log("usage_rejects"), "usage_month") == [("2024-13",)]
+    assert rows_of(job.rejects.read(), "usage_month") == [("2024-13",)]
 
     job = rig.catch_up(HealthStream, **{USAGE: [("A", "2024-02", 40, 2, 0)]})
     assert rows_of(job.read(), "latest_health_score", "alert_level") == [(75.0, "watch")]
@@ -105,6 +117,55 @@ def test_a_cancellation_meets_readings_from_before_and_after_it_arrived(rig):
     assert rows_of(job.read(), "usage_month", "monthly_logins") == [(date(2024, 2, 1), 7), (date(2024, 3, 1), 4)]
 
 
+def test_many_small_batches_cost_a_log_the_same_however_long_its_history(spark, tmp_path):
+    def opened() -> Log:
+        return Log(spark, str(tmp_path), latest_by("id"), lookup=["id"])
+
+    log, history, written, scanned = opened(), 100_000, [], []
+    log.append(spark.range(history).selectExpr("id", "0 AS version"), 0)
+    with configured(spark, STATIC_PLANS):
+        for batch_id in range(1, 2 * FAN_IN + 2):
+            before, rows = data_files(tmp_path), spark.range(2, numPartitions=1)
+            arrived = log.append(rows.selectExpr("id", f"{batch_id} AS version"), batch_id)
+            written.append(rows_added(tmp_path, before))
+            scanned.append(rows_scanned(log.matching(arrived, before=batch_id)))
+    # The history is rewritten when the first parts are merged, and then not until there are 64 batches.
+    assert written == [*[2] * 7, history + 2, *[2] * 7, 4, 2]
+    assert max(scanned) < history / 10
+    assert len(list(tmp_path.iterdir())) == 4
+    assert rows_of(opened().matching(arrived, before=17)) == [(0, 16), (1, 16)]
+    assert rows_of(opened().read().groupBy("version").count()) == [(0, history - 2), (17, 2)]
+
+
+@pytest.mark.parametrize(
+    "job_type",
+    [LifecycleStream, WaterfallStream, HealthStream, RetentionStream, CancellationUsageStream, ExportMonitorStream],
+)
+def test_a_small_batch_reads_and_writes_little_of_a_long_history(spark, tmp_path, monkeypatch, job_type):
+    names, scanned, matching = [f"C{number}" for number in range(30_000)], [], Log.matching
+
+    def arrivals(names: list[str], month: str) -> dict[str, list]:
+        rows = {
+            EVENTS: [(name + month, name, f"{month}-09", "cancellation", "Pro", None, None) for name in names],
+            USAGE: [(name, month, 5, 1, 0) for name in names],
+            EXPORT_LINES: [line for name in names for line in follow_up_file(name, USAGE, 1)],
+        }
+        return {feed: rows[feed] for feed in job_type.feeds}
+
+    def measured(log, keys, before=None):
+        scanned.append(rows_scanned(matching(log, keys, before)))
+        return matching(log, keys, before)
+
+    rig = Rig(models_of(spark, [(name, *CUSTOMERS[0][1:]) for name in names]).keep("customers"), tmp_path)
+    rig.catch_up(job_type, **arrivals(names, "2024-03"))
+    before = data_files(rig.target)
+    monkeypatch.setattr(Log, "matching", measured)
+    with configured(spark, STATIC_PLANS):
+        rig.catch_up(job_type, **arrivals(names[:1], "2024-02"))
+    assert rows_added(rig.target, before) < 10
+    assert 0 < max(scanned) < len(names) / 3
+
+
 def test_a_replay_does_not_write_into_the_tables_of_another_run(spark, messy_source, tmp_path):
     (tmp_path / StagedEventsStream.name).mkdir()
     with pytest.raises(FileExistsError):
