@@ -1,138 +1,68 @@
 """How customer attributes change the rate of churn: a Poisson regression with a ridge penalty.
 
-Customers with the same attributes are interchangeable in this model, so Spark first reduces them to
-cells. There are usually few, and they are then solved in memory. Free text can make them many; the fit
-then stays on the cluster, where no machine holds all the coefficients.
+Customers with the same attributes are interchangeable in this model, so they are first reduced to cells.
+Free text can make those many, so the fit stays on the cluster, where no machine holds all the coefficients.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from math import exp, log
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import add_up, clamp, or_zero
 from holdfast.functions.text import empty_to_null
 from holdfast.learning.regression import ConvergenceError
-from holdfast.operators.frames import constant_rows, union_all
-from holdfast.sources.scratch import materialize, scratch_store
+from holdfast.sources.scratch import materialize, temporary_store
+from holdfast.sources.store import Store
 
 FACTORS = ("acquisition_channel", "initial_plan", "industry")
 BASELINE = ("baseline", "all")
-TOLERANCE = 1e-8
-MAX_STEPS = 500
+# A sweep that moves no coefficient by this much is the last; it leaves a far smaller error.
+TOLERANCE = 1e-7
+MAX_SWEEPS = 500
 
 
-def churn_rate_ratios(
-    tenure: DataFrame, factors: Sequence[str] = FACTORS, penalty: float = 5.0, max_cells_in_memory: int = 100_000
-) -> DataFrame:
+def churn_rate_ratios(tenure: DataFrame, factors: Sequence[str] = FACTORS, penalty: float = 5.0) -> DataFrame:
     """The baseline monthly churn rate, and the ratio by which each level of each factor multiplies it.
 
     ``penalty`` times the squared log ratios is taken off the log likelihood, which pulls rare levels
     towards 1. The ratios are null if nobody has churned.
     """
     levels = [F.coalesce(empty_to_null(F.lower(name)), F.lit("(none)")).alias(name) for name in factors]
-    cells = materialize(
-        tenure.where(F.col("lifetime_months") >= 0)
-        .groupBy(*levels)
-        .agg(
-            F.count("*").alias("n_customers"),
-            F.count_if("is_churned").alias("n_churned"),
-            F.sum(F.col("lifetime_months") + 1).alias("exposure"),
-        )
+    cells = tenure.where(F.col("lifetime_months") >= 0).groupBy(*levels).agg(
+        F.count("*").alias("n_customers"),
+        F.count_if("is_churned").alias("n_churned"),
+        F.sum(F.col("lifetime_months") + 1).alias("exposure"),
+        *(F.lit(0.0).alias(f"{factor}_effect") for factor in factors),
     )
-    totals = [or_zero(F.sum(count)).alias(count) for count in ("n_customers", "n_churned")]
-    by_level = cells.unpivot(["n_customers", "n_churned"], list(factors), "factor", "level")
-    overall = cells.agg(F.lit(BASELINE[0]).alias("factor"), F.lit(BASELINE[1]).alias("level"), *totals)
-    counts = by_level.groupBy("factor", "level").agg(*totals).unionByName(overall)
-
-    n_cells, churned, exposure = cells.agg(F.count("*"), F.sum("n_churned"), F.sum("exposure")).first()
-    if not churned:
-        return counts.withColumn("rate_ratio", F.lit(None).cast("double"))
-    fit = _fit_in_memory if n_cells <= max_cells_in_memory else _fit_on_cluster
-    coefficients = fit(cells, factors, 2 * penalty, float(np.log(churned / exposure)))
-    ratios = coefficients.select("factor", "level", F.exp("coefficient").alias("rate_ratio"))
-    return counts.join(ratios, ["factor", "level"])
-
-
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray
-) -> np.ndarray:
-    """Solve a positive definite system that is known only by its product with a vector."""
-    solution, residual = np.zeros_like(target), target.copy()
-    direction = residual / diagonal
-    error = start_error = residual @ direction
-    for _ in range(MAX_STEPS):
-        if error <= 1e-24 * start_error:
-            break
-        product = multiply(direction)
-        length = error / (direction @ product)
-        solution += length * direction
-        residual -= length * product
-        previous_error, error = error, residual @ (residual / diagonal)
-        direction = residual / diagonal + error / previous_error * direction
-    return solution
-
-
-def _fit_in_memory(cells: DataFrame, factors: Sequence[str], ridge: float, intercept: float) -> DataFrame:
-    """Newton's method on all coefficients at once."""
-    table = cells.toArrow().to_pandas()
-    terms, places = [BASELINE], [np.zeros(len(table), dtype=int)]
-    for factor in factors:
-        codes, levels = pd.factorize(table[factor])
-        places.append(codes + len(terms))
-        terms += [(factor, level) for level in levels]
-
-    def per_cell(values: np.ndarray) -> np.ndarray:
-        return sum(values[place] for place in places)
-
-    def per_term(values: np.ndarray) -> np.ndarray:
-        return sum(np.bincount(place, values, len(terms)) for place in places)
-
-    shrinkage, coefficients = np.full(len(terms), ridge), np.zeros(len(terms))
-    shrinkage[0], coefficients[0] = 0.0, intercept
-
-    def newton_step(expected: np.ndarray) -> np.ndarray:
-        gradient = per_term(table["n_churned"].to_numpy() - expected) - shrinkage * coefficients
-        return _conjugate_gradients(
-            lambda values: per_term(expected * per_cell(values)) + shrinkage * values,
-            per_term(expected) + shrinkage,
-            gradient,
-        )
-
-    for _ in range(MAX_STEPS):
-        step = newton_step(table["exposure"].to_numpy() * np.exp(per_cell(coefficients)))
-        largest = np.abs(step).max()
-        coefficients += step / max(largest, 1.0)
-        if largest < TOLERANCE:
-            names, levels = zip(*terms)
-            fitted = pa.table({"factor": names, "level": levels, "coefficient": coefficients})
-            return cells.sparkSession.createDataFrame(fitted)
-    raise ConvergenceError(f"The churn rates did not settle in {MAX_STEPS} steps.")
-
-
-def _fit_on_cluster(cells: DataFrame, factors: Sequence[str], ridge: float, intercept: float) -> DataFrame:
+    with temporary_store(tenure.sparkSession) as scratch:
+        cells = scratch.write("cells", cells)
+        churned, exposure = cells.agg(F.sum("n_churned"), F.sum("exposure")).first()
+        if not churned:
+            return materialize(_ratios(cells, factors, 0.0).withColumn("rate_ratio", F.lit(None).cast("double")))
+        intercept = log(churned / exposure)
+        for _ in range(MAX_SWEEPS):
+            cells, intercept, largest_step = _sweep(cells, factors, 2 * penalty, intercept, scratch)
+            if largest_step < TOLERANCE:
+                return materialize(_ratios(cells, factors, intercept))
+    raise ConvergenceError(f"The churn rates did not settle in {MAX_SWEEPS} sweeps.")
+
+
+def _sweep(
+    cells: DataFrame, factors: Sequence[str], ridge: float, intercept: float, scratch: Store
+) -> tuple[DataFrame, float, float]:
     """Backfitting: a Newton step on one factor's levels together with the intercept, factor after factor.
 
-    A factor's levels meet only through the intercept, so each step takes an aggregation and two sums.
+    A factor's levels meet only through the intercept, so each step takes an aggregation and two sums. The cells
+    carry the effects of their levels, and are stored once per sweep. Also returns the largest step taken.
     """
-    scratch = scratch_store(cells.sparkSession)
-    fitted = {factor: cells.select(factor).distinct().withColumn(f"{factor}_effect", F.lit(0.0)) for factor in factors}
-    observed, expected = F.col("observed"), F.col("expected")
-
-    for sweep in range(MAX_STEPS):
-        largest = 0.0
+    observed, expected, largest, cached = F.col("observed"), F.col("expected"), 0.0, []
+    try:
         for factor in factors:
-            effect, scored = f"{factor}_effect", cells
-            for name, effects in fitted.items():
-                scored = scored.join(effects, name)
-            rate = F.exp(intercept + add_up(F.col(f"{name}_effect") for name in factors))
-            sums = scored.groupBy(factor, effect).agg(
-                F.sum("n_churned").alias("observed"), F.sum(F.col("exposure") * rate).alias("expected")
-            )
-            levels = scratch.write(f"{factor}_{sweep % 2}", sums)
+            effect, rate = f"{factor}_effect", F.exp(intercept + add_up(F.col(f"{name}_effect") for name in factors))
+            sums = F.sum("n_churned").alias("observed"), F.sum(F.col("exposure") * rate).alias("expected")
+            cached.append(levels := cells.groupBy(factor, effect).agg(*sums).persist())
 
             own_step = (observed - expected - ridge * F.col(effect)) / (expected + ridge)
             pull = expected / (expected + ridge)
@@ -140,12 +70,25 @@ def _fit_on_cluster(cells: DataFrame, factors: Sequence[str], ridge: float, inte
                 clamp(F.sum(observed - expected - expected * own_step) / F.sum(ridge * pull), -1.0, 1.0),
                 F.max(F.abs(own_step)),
             ).first()
-            step = clamp(own_step - pull * shift, -1.0, 1.0)
-            fitted[factor] = levels.select(factor, (F.col(effect) + step).alias(effect))
-            intercept += shift
-            largest = max(largest, abs(shift), largest_own)
-        if largest < TOLERANCE:
-            columns = ("factor", "level", "coefficient")
-            effects = [rows.select(F.lit(factor), "*").toDF(*columns) for factor, rows in fitted.items()]
-            return union_all([*effects, constant_rows(cells.sparkSession, [(*BASELINE, intercept)], *columns)])
-    raise ConvergenceError(f"The churn rates did not settle in {MAX_STEPS} sweeps.")
+            moved = (F.col(effect) + clamp(own_step - pull * shift, -1.0, 1.0)).alias(effect)
+            cells = cells.drop(effect).join(levels.select(factor, moved), factor)
+            intercept, largest = intercept + shift, max(largest, abs(shift), largest_own)
+        return scratch.write("cells", cells), intercept, largest
+    finally:
+        for levels in reversed(cached):
+            levels.unpersist()
+
+
+def _ratios(cells: DataFrame, factors: Sequence[str], intercept: float) -> DataFrame:
+    terms = [(F.lit(factor), F.col(factor), F.exp(f"{factor}_effect")) for factor in factors]
+    terms.append(tuple(map(F.lit, (*BASELINE, exp(intercept)))))
+    stacked = F.stack(F.lit(len(terms)), *(part for term in terms for part in term))
+    totals = [or_zero(F.sum(count)).alias(count) for count in ("n_customers", "n_churned")]
+    # A row of totals over no cells keeps the baseline in the result when there are no customers.
+    blank = cells.limit(0).agg(F.lit(BASELINE[0]).alias("factor"), F.lit(BASELINE[1]).alias("level"), *totals)
+    return (
+        cells.select(stacked.alias("factor", "level", "rate_ratio"), "n_customers", "n_churned")
+        .unionByName(blank, allowMissingColumns=True)
+        .groupBy("factor", "level")
+        .agg(*totals, F.max("rate_ratio").alias("rate_ratio"))
+    )

@@ -5,29 +5,28 @@ which other words go with each theme, and places the rest. That also reaches oth
 far as customers mix them with wordings that have a keyword.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from math import log
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.numbers import add_up
 from holdfast.functions.pricing import is_cancellation, plan_revenue
+from holdfast.operators.skew import join_spread
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.scratch import materialize
 
-# For each theme, beginnings of words that point to it.
+# For each theme, a pattern of the whole words that point to it. Only stems with a single meaning take any ending.
 THEME_KEYWORDS = {
-    "price": ("cost", "pric", "expensive", "budget", "invoice", "quote", "afford", "seats"),
-    "competitor": ("competit", "rival", "vendor", "switch"),
-    "missing_features": ("feature", "integrat", "connector", "import", "sync", "lack"),
-    "ease_of_use": ("hard", "confus", "complicat", "setup", "click"),
-    "support": ("support", "ticket", "help", "reply"),
-    "reliability": ("outage", "crash", "downtime", "bug", "unreliab"),
-    "need_ended": ("project", "season", "temporar"),
-    "business_closed": ("closed", "closing", "bankrupt", "funding", "winding", "sold"),
+    "price": "costs?|costly|pric(e[sdy]?|ing)|fees?|expensive|budgets?|invoices?|quotes?|afford.*|seats",
+    "competitor": "competit.*|rivals?|vendors?|switch(ed|ing)?",
+    "missing_features": "features?|integrat.*|connectors?|import(s|ed|ing)?|sync(s|ed|ing)?|lack(s|ed|ing)?",
+    "ease_of_use": "hard|harder|confus.*|complicat.*|setup|clicks?",
+    "support": "support|tickets?|help|helpdesk|reply|replies",
+    "reliability": "outages?|crash(es|ed|ing)?|downtime|bugs?|buggy|unreliab.*",
+    "need_ended": "projects?|season(s|al)?|temporar.*",
+    "business_closed": "closed|closing|bankrupt.*|funding|winding|sold",
 }
 NOT_GIVEN = "not_given"
 OTHER = "other"
@@ -36,26 +35,54 @@ OTHER = "other"
 WORD = r"\p{IsHan}+|\p{IsHiragana}+|\p{IsKatakana}+|\p{L}+"
 
 
-def _keyword_theme(words: Column, keywords: Mapping[str, Sequence[str]]) -> Column:
+def _keyword_theme(words: Column, keywords: Mapping[str, str]) -> Column:
     """The theme with the most keywords among the words, the one listed first on a tie; null without any."""
 
-    def hits(stems: Sequence[str]) -> Column:
-        return F.size(F.filter(words, lambda word: F.exists(F.lit(list(stems)), word.startswith)))
+    def hits(pattern: str) -> Column:
+        return F.size(F.filter(words, lambda word: word.rlike(f"^(?:{pattern})$")))
 
     tallies = [
-        F.struct(hits(stems).alias("hits"), F.lit(-place).alias("place"), F.lit(theme).alias("theme"))
-        for place, (theme, stems) in enumerate(keywords.items(), 1)
+        F.struct(hits(pattern).alias("hits"), F.lit(-place).alias("place"), F.lit(theme).alias("theme"))
+        for place, (theme, pattern) in enumerate(keywords.items(), 1)
     ]
     nothing = F.struct(F.lit(0).alias("hits"), F.lit(0).alias("place"), F.lit(None).cast("string").alias("theme"))
     return F.greatest(nothing, *tallies)["theme"]
 
 
+def _inferred_themes(wordings: DataFrame, confidence: float, smoothing: float = 0.1) -> DataFrame:
+    """The ``inferred`` theme, by ``wording_no``, of the wordings without a keyword that naive Bayes is sure about.
+
+    The counts of words by theme stay in a table that is joined, so the vocabulary may be of any size.
+    """
+    theme, has_theme = F.col("keyword_theme"), F.isnotnull("keyword_theme")
+    words = wordings.select("wording_no", theme, F.explode(F.array_distinct("words")).alias("word"))
+    sizes = words.where(has_theme).groupBy(theme).agg(F.count_distinct("wording_no"), F.count("*")).collect()
+    if not sizes:
+        return wordings.select("wording_no", theme.alias("inferred"))
+    uses = F.array(*(F.count_if(theme == name) for name, _, _ in sizes))
+    counts = materialize(words.where(has_theme).groupBy("word").agg(uses.alias("uses")))
+    spread = smoothing * counts.count()
+
+    evidence = [
+        log(examples) + F.sum(F.log((F.col("uses")[place] + smoothing) / (total + spread)))
+        for place, (_, examples, total) in enumerate(sizes)
+    ]
+    known = join_spread(words.where(~has_theme), counts, ["word"], spread_by=["wording_no"], lanes=64)
+    best, names = F.array_max("evidence"), F.lit([name for name, _, _ in sizes])
+    posterior = 1 / add_up(F.exp(F.col("evidence")[place] - best) for place in range(len(sizes)))
+    return (
+        known.groupBy("wording_no")
+        .agg(F.array(*evidence).alias("evidence"))
+        .where(posterior >= confidence)
+        .select("wording_no", F.element_at(names, F.array_position("evidence", best).cast("int")).alias("inferred"))
+    )
+
+
 def wording_themes(
     events: DataFrame,
     settings: Settings = DEFAULTS,
-    keywords: Mapping[str, Sequence[str]] = THEME_KEYWORDS,
+    keywords: Mapping[str, str] = THEME_KEYWORDS,
     confidence: float = 0.8,
-    vocabulary: int = 50_000,
 ) -> DataFrame:
     """Each distinct wording among staged cancellations, with its counts and ``theme``.
 
@@ -67,22 +94,11 @@ def wording_themes(
         .agg(F.count("*").alias("n_cancellations"), F.sum(plan_revenue("plan_from", settings)).alias("lost_mrr"))
         .withColumn("words", F.regexp_extract_all("wording", F.lit(WORD), 0))
         .withColumn("keyword_theme", _keyword_theme(F.col("words"), keywords))
+        .withColumn("wording_no", F.monotonically_increasing_id())
     )
-    examples, inferred = wordings.where(F.isnotnull("keyword_theme")), F.lit(None)
-    if not examples.isEmpty():
-        stages = [
-            StringIndexer(inputCol="example_of", outputCol="label", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, binary=True),
-            NaiveBayes(smoothing=0.1),
-        ]
-        model = Pipeline(stages=stages).fit(examples.withColumnRenamed("keyword_theme", "example_of"))
-        indexer, vectorizer, classifier = model.stages
-        wordings = classifier.transform(vectorizer.transform(wordings))
-        is_sure = F.array_max(vector_to_array(F.col("probability"))) >= confidence
-        inferred = F.when(is_sure, F.get(F.lit(indexer.labels), F.col("prediction").cast("int")))
-
     stated = F.when(F.col("wording") == "unknown", NOT_GIVEN).otherwise(F.col("keyword_theme"))
-    return wordings.select(
+    inferred = F.col("inferred")
+    return wordings.join(_inferred_themes(wordings, confidence), "wording_no", "left").select(
         "wording",
         "n_cancellations",
         "lost_mrr",
