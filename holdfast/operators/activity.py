@@ -49,7 +49,7 @@ def activity_bitmaps(usage: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         .groupBy("customer_id")
         .agg(
             F.max("usage_month").alias("last_usage_month"),
-            bitmap(F.lit(True)).alias("metered"),
+            bitmap(F.isnotnull("is_login_gap")).alias("metered"),
             bitmap(F.isnotnull("monthly_logins")).alias("measured"),
             bitmap(has_logins()).alias("active"),
         )

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_diff, month_of
 from holdfast.functions.numbers import add_up, clamp, or_zero, round_half_up
-from holdfast.operators.frames import cluster_with_customers, customer_window, per_customer_and_date, whole
+from holdfast.operators.frames import (
+    cluster_with_customers,
+    customer_window,
+    per_customer,
+    per_customer_and_date,
+    whole,
+)
 from holdfast.settings import DEFAULTS, Settings
 
 # In the order in which they decide between two readings of one month.
@@ -166,3 +172,26 @@ def activity_recency(latest: DataFrame) -> DataFrame:
     """Add idle months to ``latest_usage``, counted to the newest month in the data rather than to today."""
     newest_month = latest.agg(F.max("latest_month")).scalar()
     return latest.withColumn("months_since_last_active", month_diff("last_active_month", newest_month))
+
+
+def carried_readings(readings: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per customer, the few ``readings`` that scoring the months after ``settled_through`` can need.
+
+    That is the last month in the calendar with a reading. Carried are the baseline months, the last active month,
+    and the latest trend with anything after it. While a customer's baseline is incomplete, a new reading changes
+    all their scores, so nothing is settled and everything is carried.
+    """
+    month, age, settled = F.col("usage_month"), F.col("months_since_signup"), F.col("settled_through")
+    can_settle = (month <= settings.calendar_end) & (age.isNull() | (age >= settings.baseline_ages[1]))
+    is_carried = (
+        age.between(*settings.baseline_ages)
+        | (month == F.max(F.when(has_logins(), month)).over(whole(by_month())))
+        | F.coalesce(F.lead(month, settings.trend_readings).over(by_month()) > settled, F.lit(True))
+    )
+    carried = (
+        usage_timeline(readings, customers)
+        .withColumn("settled_through", F.max(F.when(can_settle, month)).over(whole(by_month())))
+        .withColumn("is_carried", is_carried)
+        .where("is_carried")
+    )
+    return per_customer(carried, F.collect_list(F.struct(month, *COUNTERS)).alias("readings"), by=["settled_through"])

@@ -12,6 +12,7 @@ from holdfast.operators.frames import union_all
 from holdfast.operators.marts import with_month_keys
 from holdfast.operators.retention import cohort_retention
 from holdfast.plans.models import MODEL_INPUTS, Models
+from holdfast.plans.stored import StoredModels
 from holdfast.plans.suite import REPORT, check_report
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.exports import FEEDS, export_path
@@ -65,8 +66,8 @@ class Warehouse(Store):
             self.write(name, rows, notes=notes)
 
     def models(self, source: str | None = None, settings: Settings = DEFAULTS) -> Models:
-        """Models whose marts are the stored ones; any others are derived from ``source``."""
-        return Models(self.spark, source, settings, **{name: self.mart(name) for name in MARTS})
+        """Models that are read off the stored marts; only what those do not hold is derived from ``source``."""
+        return StoredModels(self.spark, source, settings, **{name: self.mart(name) for name in MARTS})
 
     def summary(self) -> DataFrame:
         """Per stored mart: its rows, its control total, and the run of its build that wrote it."""
@@ -122,7 +123,8 @@ class Build:
             side_by_side(self.make, [name for name in layer if name in needed - ready])
 
 
-def _build_id(spark: SparkSession, source: str, settings: Settings) -> str:
+def input_version(spark: SparkSession, source: str, settings: Settings) -> str:
+    """Changes whenever an export is written anew or a setting differs."""
     inputs = [(export_path(source, name), Location(spark, export_path(source, name)).version()) for name in FEEDS]
     return hashlib.sha256(repr((inputs, settings)).encode()).hexdigest()
 
@@ -148,7 +150,7 @@ def build_warehouse(
         check: Whether to run the check suite.
     """
     warehouse, models = Warehouse(spark, target), Models(spark, source, settings)
-    build_id = _build_id(spark, source, settings)
+    build_id = input_version(spark, source, settings)
 
     def is_finished(name: str) -> bool:
         noted = warehouse.notes(name) if warehouse.has(name) else {}
