@@ -1,4 +1,6 @@
-WITH decided AS (SELECT * FROM scored_months WHERE calendar_month <= '2025-03-01')
+WITH decided AS (
+    SELECT * FROM scored_months WHERE calendar_month <= (SELECT calendar_end - INTERVAL 3 MONTH FROM reporting_period)
+)
 SELECT
     CAST(cut AS INT) AS threshold,
     count(is_hit) AS n_flagged,

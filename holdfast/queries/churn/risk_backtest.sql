@@ -7,6 +7,6 @@ SELECT
     n_hits / n_customers AS hit_rate,
     hit_rate / nullif(sum(n_hits) OVER same_month / sum(n_customers) OVER same_month, 0) AS lift
 FROM scored_months
-WHERE calendar_month <= '2025-03-01'
+WHERE calendar_month <= (SELECT calendar_end - INTERVAL 3 MONTH FROM reporting_period)
 GROUP BY calendar_month, risk_segment
 WINDOW same_month AS (PARTITION BY calendar_month)

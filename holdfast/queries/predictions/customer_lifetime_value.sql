@@ -5,7 +5,7 @@ chances AS MATERIALIZED (
     FROM paid AS m
     LEFT JOIN paid AS later
         ON later.customer_id = m.customer_id AND later.calendar_month = m.calendar_month + INTERVAL 1 MONTH
-    WHERE m.calendar_month < '2025-06-01'
+    WHERE m.calendar_month < (SELECT calendar_end FROM reporting_period)
     GROUP BY m.state, later.state
 ),
 earnings(step, state, earned) AS (
@@ -18,4 +18,4 @@ earnings(step, state, earned) AS (
 )
 SELECT customer_id, plan, is_active, lifetime_value
 FROM paid JOIN (SELECT state, sum(earned) AS lifetime_value FROM earnings GROUP BY state) USING (state)
-WHERE calendar_month = '2025-06-01'
+WHERE calendar_month = (SELECT calendar_end FROM reporting_period)

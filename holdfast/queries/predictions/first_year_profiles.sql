@@ -8,6 +8,6 @@ FROM (
         mean(monthly_logins) FILTER (months_since_signup IN (7, 8, 9)) / baseline_logins AS q3,
         mean(monthly_logins) FILTER (months_since_signup IN (10, 11, 12)) / baseline_logins AS q4
     FROM int_customer_month_usage JOIN stg_customers USING (customer_id)
-    WHERE signup_date < '2024-07-01' AND baseline_logins > 0
+    WHERE signup_date < (SELECT calendar_end - INTERVAL 11 MONTH FROM reporting_period) AND baseline_logins > 0
     GROUP BY customer_id, is_churned, baseline_logins
 )

@@ -3,7 +3,8 @@ WITH RECURSIVE chances AS (
 ),
 mix(months_ahead, state, expected_customers) AS (
     SELECT 0, from_plan, (
-        SELECT count(*)::DOUBLE FROM month_end_plans WHERE calendar_month = '2025-06-01' AND plan = from_plan
+        SELECT count(*)::DOUBLE FROM month_end_plans
+        WHERE calendar_month = (SELECT calendar_end FROM reporting_period) AND plan = from_plan
     )
     FROM (SELECT DISTINCT from_plan FROM chances)
     UNION ALL

@@ -3,7 +3,8 @@ WITH moves AS (
     FROM month_end_plans AS m
     LEFT JOIN month_end_plans AS later
         ON later.customer_id = m.customer_id AND later.calendar_month = m.calendar_month + INTERVAL 1 MONTH
-    WHERE m.mrr > 0 AND m.calendar_month BETWEEN '2022-01-01' AND '2025-05-01'
+    WHERE m.mrr > 0 AND m.calendar_month >= (SELECT calendar_start FROM reporting_period)
+        AND m.calendar_month < (SELECT calendar_end FROM reporting_period)
 ),
 pairs AS (
     SELECT * FROM (SELECT plan_name AS from_plan FROM listed_plans),

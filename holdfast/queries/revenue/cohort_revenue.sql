@@ -8,7 +8,7 @@ WITH cells AS (
     FROM stg_customers
     JOIN reporting_months ON last_day(calendar_month) >= signup_date
     LEFT JOIN month_end_plans AS p USING (customer_id, calendar_month)
-    WHERE signup_date >= '2022-01-01'
+    WHERE signup_date >= (SELECT calendar_start FROM reporting_period)
     GROUP BY ALL
 )
 SELECT

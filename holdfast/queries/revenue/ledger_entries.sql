@@ -2,8 +2,11 @@
 SELECT customer_id, strftime(signup_date, '%Y-%m') AS month, 'new' AS movement, price AS amount
 FROM stg_customers JOIN listed_plans ON plan_name = initial_plan
 UNION ALL
-SELECT customer_id, strftime(event_date, '%Y-%m'), movement, if(way = 0 OR sign(mrr_delta) = way, mrr_delta, 0)
-FROM fact_subscription_event
-JOIN (VALUES ('upgrade', 'expansion', 1), ('downgrade', 'contraction', -1), ('cancellation', 'churn_loss', 0))
-    AS kinds(derived_direction, movement, way) USING (derived_direction)
-WHERE is_event_after_churn IS FALSE
+SELECT customer_id, strftime(event_date, '%Y-%m'), 'expansion', greatest(mrr_delta, 0)
+FROM fact_subscription_event WHERE derived_direction = 'upgrade' AND NOT is_event_after_churn
+UNION ALL
+SELECT customer_id, strftime(event_date, '%Y-%m'), 'contraction', least(mrr_delta, 0)
+FROM fact_subscription_event WHERE derived_direction = 'downgrade' AND NOT is_event_after_churn
+UNION ALL
+SELECT customer_id, strftime(event_date, '%Y-%m'), 'churn_loss', mrr_delta
+FROM fact_subscription_event WHERE derived_direction = 'cancellation' AND NOT is_event_after_churn

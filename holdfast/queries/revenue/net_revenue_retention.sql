@@ -11,5 +11,6 @@ FROM month_end_plans AS base
 JOIN stg_customers AS c ON c.customer_id = base.customer_id
 LEFT JOIN month_end_plans AS later
     ON later.customer_id = base.customer_id AND later.calendar_month = base.calendar_month + INTERVAL 1 YEAR
-WHERE base.mrr > 0 AND base.calendar_month BETWEEN '2022-01-01' AND '2024-06-01'
+WHERE base.mrr > 0 AND base.calendar_month BETWEEN (SELECT calendar_start FROM reporting_period)
+    AND (SELECT calendar_end - INTERVAL 12 MONTH FROM reporting_period)
 GROUP BY base.calendar_month, acquisition_channel

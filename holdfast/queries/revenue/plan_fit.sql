@@ -4,7 +4,7 @@ WITH seats AS (
     JOIN listed_plans ON lower(plan_name) = lower(current_plan)
     JOIN usage_month_readings USING (customer_id)
     WHERE NOT is_churned AND monthly_logins > 0 AND active_users IS NOT NULL
-        AND usage_month BETWEEN '2025-04-01' AND '2025-06-01'
+        AND date_diff('month', usage_month, (SELECT calendar_end FROM reporting_period)) BETWEEN 0 AND 2
     GROUP BY ALL
 ),
 typical AS (SELECT plan_name, place, price, quantile_disc(users, 0.5) AS users FROM seats GROUP BY ALL)

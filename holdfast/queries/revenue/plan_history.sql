@@ -4,7 +4,7 @@ WITH steps AS (
         SELECT customer_id, signup_date AS day, NULL::TEXT AS event_id, initial_plan AS spelled FROM stg_customers
         UNION ALL
         SELECT customer_id, event_date, event_id, plan_to FROM stg_subscription_events
-        WHERE derived_direction LIKE '%grade'
+        WHERE derived_direction IN ('upgrade', 'downgrade')
     )
     JOIN int_customer_lifecycle USING (customer_id)
     LEFT JOIN plan_spellings USING (spelled)

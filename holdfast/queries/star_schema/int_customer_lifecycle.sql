@@ -18,6 +18,6 @@ LEFT JOIN (
 ) AS cancelled ON cancelled.customer_id = c.customer_id
 LEFT JOIN (
     SELECT DISTINCT ON (customer_id) * FROM stg_subscription_events
-    WHERE derived_direction LIKE '%grade'
+    WHERE derived_direction IN ('upgrade', 'downgrade')
     ORDER BY event_date DESC NULLS LAST, event_id DESC, plan_to DESC
 ) AS changed ON changed.customer_id = c.customer_id

@@ -2,11 +2,12 @@ SELECT
     e.*,
     f.place AS plan_from_rank,
     t.place AS plan_to_rank,
-    if(
-        event_type = 'cancellation',
-        event_type,
-        ['downgrade', 'no_change', 'upgrade'][2 + coalesce(sign(t.place - f.place), 0)]
-    ) AS derived_direction,
+    CASE
+        WHEN event_type = 'cancellation' THEN 'cancellation'
+        WHEN t.place > f.place THEN 'upgrade'
+        WHEN t.place < f.place THEN 'downgrade'
+        ELSE 'no_change'
+    END AS derived_direction,
     event_type = derived_direction AS event_type_matches_derived
 FROM (
     SELECT raw.* REPLACE (

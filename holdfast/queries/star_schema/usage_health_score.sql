@@ -10,9 +10,9 @@ terms AS (
     SELECT
         customer_id,
         usage_month,
-        list_sort([0, monthly_logins / baseline_logins, 1])[2] AS login_term,
-        list_sort([0, coalesce(active_users / baseline_users, 0), 1])[2] AS seat_term,
-        if(active_users <> 0, list_max([0, 1 - 2e-1 * (support_tickets / active_users)]), 0) AS support_term
+        least(greatest(monthly_logins / baseline_logins, 0), 1) AS login_term,
+        least(greatest(active_users / baseline_users, 0), 1) AS seat_term,
+        if(active_users <> 0, greatest(1 - 2e-1 * (support_tickets / active_users), 0), 0) AS support_term
     FROM normal
     WHERE monthly_logins + baseline_logins + baseline_users IS NOT NULL
 )
