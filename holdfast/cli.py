@@ -1,12 +1,16 @@
 """The command line: one command for each job. See ``python -m holdfast --help``."""
 
+import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.plans.closing import close_month
 from holdfast.plans.dashboard import refresh_dashboard
+from holdfast.plans.declared import parse_rule, run_rules
 from holdfast.plans.follow_ups import apply_follow_ups, take_in
 from holdfast.plans.guarded import build_gated, build_with_quarantine
 from holdfast.plans.loading import load_csv_exports
@@ -14,9 +18,9 @@ from holdfast.plans.models import Models
 from holdfast.plans.refresh import a_month_later, refresh_warehouse
 from holdfast.plans.suite import run_checks
 from holdfast.plans.warehouse import Warehouse, build_warehouse
-from holdfast.queries.catalog import catalog
+from holdfast.queries.catalog import catalog, publish_analyses
 from holdfast.session import build_session
-from holdfast.settings import DEFAULTS, Settings
+from holdfast.settings import DEFAULTS, Plan, Settings
 from holdfast.sources.exports import EXPORT_LINES, read_export
 from holdfast.sources.store import Store
 from holdfast.streaming.billing import LifecycleStream, StagedEventsStream, WaterfallStream
@@ -51,9 +55,14 @@ def _month(text: str) -> date:
     return datetime.strptime(text, "%Y-%m").date()
 
 
+def _plans(text: str) -> tuple[Plan, ...]:
+    return tuple(Plan(name, int(price)) for name, price in (plan.split("=") for plan in text.split(",")))
+
+
 def _settings(args: Namespace) -> Settings:
     return Settings(
-        as_of_date=args.as_of,
+        plans=args.prices,
+        as_of_date=args.as_of or DEFAULTS.as_of_date,
         calendar_start=args.calendar_start,
         calendar_end=args.calendar_end,
         repair_plan_casing=args.repair_plan_casing,
@@ -61,6 +70,13 @@ def _settings(args: Namespace) -> Settings:
     )
 
 
+def _models(spark: SparkSession, args: Namespace) -> Models:
+    """From the stored marts if a warehouse is given, and from the exports as far as needed."""
+    if args.warehouse:
+        return Warehouse(spark, args.warehouse).models(args.source, _settings(args))
+    return Models(spark, args.source, _settings(args))
+
+
 def _emit(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
@@ -85,9 +101,13 @@ def build(spark: SparkSession, args: Namespace) -> int:
 
 
 def check(spark: SparkSession, args: Namespace) -> int:
-    """Run the data checks; exits with 1 if an error check fails."""
-    outcome = run_checks(Models(spark, args.source, _settings(args)), Store(spark, args.target))
-    _emit(outcome.report.orderBy("model", "check_name"))
+    """Run the standard data checks or your own; exits with 1 if an error check fails."""
+    models, store = _models(spark, args), Store(spark, args.target)
+    if args.rules:
+        outcome = run_rules(models, [parse_rule(rule) for rule in json.loads(args.rules.read_text())], store)
+    else:
+        outcome = run_checks(models, store)
+    _emit(outcome.report.orderBy(outcome.report.columns[:2]))
     return int(outcome.failed)
 
 
@@ -103,13 +123,18 @@ def follow_up(spark: SparkSession, args: Namespace) -> None:
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Roll a warehouse forward by a month with follow-up files. Give the settings it was built with."""
+    """Roll a warehouse forward with follow-up files. Give the settings it was built with."""
     warehouse, export = Warehouse(spark, args.warehouse), Models(spark, args.source, _settings(args))
     records = take_in(read_export(spark, args.source, EXPORT_LINES), warehouse.folder("intake"))
-    refresh_warehouse(warehouse, export, records, a_month_later(export.settings))
+    refresh_warehouse(warehouse, export, records, a_month_later(export.settings, args.months))
     _emit(warehouse.summary())
 
 
+def close(spark: SparkSession, args: Namespace) -> None:
+    """Close a month: apply all follow-up files, and store the marts and reports. The as-of date defaults to today."""
+    _emit(close_month(Models(spark, args.source, _settings(args)), Warehouse(spark, args.target), args.as_of))
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job until it has caught up, or for good with --every."""
     job = STREAMS[args.name](Models(spark, args.source, _settings(args)), args.landing, args.target)
@@ -119,23 +144,31 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL over the models."""
-    settings = _settings(args)
-    stored = args.warehouse and Warehouse(spark, args.warehouse).models(args.source, settings)
-    _emit((stored or Models(spark, args.source, settings)).sql(args.question), args.output)
+    _emit(_models(spark, args).sql(args.question), args.output)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query."""
-    _emit(catalog()[args.name](spark, args.source), args.output)
+    _emit(catalog()[args.name](spark, _models(spark, args)), args.output)
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Run several ready-made queries and store their results, replacing earlier ones."""
+    summary = publish_analyses(_models(spark, args), dict.fromkeys(args.names), Store(spark, args.target))
+    _emit(summary.drop("control_total"))
 
 
 def parser() -> ArgumentParser:
     settings = ArgumentParser(add_help=False)
-    settings.add_argument("--as-of", type=date.fromisoformat, default=DEFAULTS.as_of_date, metavar="YYYY-MM-DD")
+    settings.add_argument("--as-of", type=date.fromisoformat, metavar="YYYY-MM-DD")
     settings.add_argument("--calendar-start", type=_month, default=DEFAULTS.calendar_start, metavar="YYYY-MM")
     settings.add_argument("--calendar-end", type=_month, default=DEFAULTS.calendar_end, metavar="YYYY-MM")
+    settings.add_argument("--prices", type=_plans, default=DEFAULTS.plans, help="lowest plan first: Basic=9,Pro=49")
     settings.add_argument("--repair-plan-casing", action="store_true", help="price 'PRO' as 'Pro'")
     settings.add_argument("--trend-skips-gaps", action="store_true", help="fit trends through measured months only")
+    inputs = ArgumentParser(add_help=False, parents=[settings])
+    inputs.add_argument("--source", help=FOLDERS["source"])
+    inputs.add_argument("--warehouse", help="answer from these stored marts, with their calendar and prices")
     output = ArgumentParser(add_help=False)
     output.add_argument("--output", help="write all rows to this new Parquet folder instead of showing some")
 
@@ -157,17 +190,19 @@ def parser() -> ArgumentParser:
     modes.add_argument("--resume", action="store_true", help="keep the marts that an earlier run finished")
     modes.add_argument("--gated", action="store_true", help="skip what follows a failed check, and exit with 1")
     modes.add_argument("--quarantine", action="store_true", help="set aside the rows that would fail a check")
-    add(check, "source", "target", options=[settings])
+    add(check, "target", options=[inputs]).add_argument("--rules", type=Path, help="a JSON list of your own rules")
     add(dashboard, "warehouse", "target")
     add(follow_up, "source", "target", options=[settings])
-    add(refresh, "source", "warehouse", options=[settings])
+    add(refresh, "source", "warehouse", options=[settings]).add_argument(
+        "--months", type=int, default=1, help="how many months the follow-up files reach beyond the build"
+    )
+    add(close, "source", "target", options=[settings])
     streaming = add(stream, "source", "landing", "target", options=[settings])
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", help="an interval such as '5 minutes'")
-    asking = add(sql, "source", options=[settings, output])
-    asking.add_argument("question")
-    asking.add_argument("--warehouse", help="read the marts from this built warehouse")
-    add(query, "source", options=[output]).add_argument("name", choices=catalog(), metavar="name", help="%(choices)s")
+    add(sql, options=[inputs, output]).add_argument("question")
+    add(query, options=[inputs, output]).add_argument("name", choices=catalog(), metavar="name", help="%(choices)s")
+    add(publish, "target", options=[inputs]).add_argument("names", nargs="+", choices=catalog(), metavar="name")
     return root
 
 

@@ -3,14 +3,12 @@
 from datetime import date
 from math import exp, log
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import or_zero
+from holdfast.functions.numbers import add_up, or_zero
 from holdfast.functions.pricing import plan_rank
 from holdfast.learning.regression import fit_logistic
 from holdfast.operators.backtest import OUTCOME_MONTHS, scored_months
@@ -18,6 +16,9 @@ from holdfast.operators.frames import constant_rows
 from holdfast.operators.usage import HEALTH_TERMS, by_month
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.scratch import materialize, temporary_store
+from holdfast.sources.store import Store
+
+MODEL = "churn_model"
 
 
 def health_weights(decided: DataFrame, penalty: float = 0.00005) -> DataFrame:
@@ -66,30 +67,32 @@ def propensity_examples(history: DataFrame, settings: Settings = DEFAULTS) -> Da
     return scored.select("customer_id", "calendar_month", "is_hit", *features)
 
 
-def train_propensity(examples: DataFrame, through: date, model_path: str) -> None:
-    """Fit a logistic model to the ``propensity_examples`` up to a month, and store it at a new path."""
+def train_propensity(examples: DataFrame, through: date, store: Store) -> None:
+    """Fit a logistic model to the ``propensity_examples`` up to a month, and replace the stored one with its weights.
+
+    Unless there are both hits and others, the model is a constant: the hit rate, with one more of each.
+    """
     features = examples.drop("customer_id", "calendar_month", "is_hit").columns
-    # One blank example of each outcome keeps the fit defined for a business that has seen no churn yet.
-    blanks = [(outcome, *(0.0 for _ in features)) for outcome in (True, False)]
-    training = (
-        examples.where(F.col("calendar_month") <= through)
-        .select("is_hit", *features)
-        .unionByName(constant_rows(examples.sparkSession, blanks, "is_hit", *features))
-        .withColumn("label", F.col("is_hit").cast("double"))
-    )
-    stages = [VectorAssembler(inputCols=features, outputCol="features"), LogisticRegression(regParam=1e-4, tol=1e-4)]
-    Pipeline(stages=stages).fit(training).save(model_path)
+    training = examples.where(F.col("calendar_month") <= through).withColumn("label", F.col("is_hit").cast("double"))
+    hits, others = training.agg(F.count_if("is_hit"), F.count_if(~F.col("is_hit"))).first()
+    weights = {"intercept": log((hits + 1) / (others + 1))}
+    if hits and others:
+        vectors = VectorAssembler(inputCols=features, outputCol="features").transform(training)
+        fitted = LogisticRegression(regParam=1e-4, tol=1e-4).fit(vectors)
+        weights = {"intercept": fitted.intercept, **dict(zip(features, fitted.coefficients.toArray().tolist()))}
+    store.write(MODEL, constant_rows(examples.sparkSession, weights.items(), "term", "weight"))
 
 
-def score_propensity(examples: DataFrame, model_path: str) -> DataFrame:
-    """The chance of churn in each of the ``propensity_examples`` under a stored model."""
-    scored = PipelineModel.load(model_path).transform(examples)
-    chance = vector_to_array(F.col("probability"))[1]
-    return scored.select("customer_id", "calendar_month", "is_hit", chance.alias("churn_probability"))
+def score_propensity(examples: DataFrame, store: Store) -> DataFrame:
+    """The chance of churn in each of the ``propensity_examples`` under the stored model."""
+    weights = dict(store.read(MODEL).collect())
+    log_odds = add_up([F.lit(weights.pop("intercept")), *(weight * F.col(term) for term, weight in weights.items())])
+    chance = (1 / (1 + F.exp(-log_odds))).alias("churn_probability")
+    return examples.select("customer_id", "calendar_month", "is_hit", chance)
 
 
 def churn_propensity(
-    history: DataFrame, model_path: str, settings: Settings = DEFAULTS, test_months: int = 3
+    history: DataFrame, store: Store, settings: Settings = DEFAULTS, test_months: int = 3
 ) -> DataFrame:
     """Train and store a model; score the last ``test_months`` with a known outcome, and the latest month.
 
@@ -98,7 +101,7 @@ def churn_propensity(
     test_end = settings.months_before_end(OUTCOME_MONTHS)
     test_start = settings.months_before_end(OUTCOME_MONTHS + test_months - 1)
     examples = materialize(propensity_examples(history, settings))
-    train_propensity(examples, settings.months_before_end(2 * OUTCOME_MONTHS + test_months), model_path)
+    train_propensity(examples, settings.months_before_end(2 * OUTCOME_MONTHS + test_months), store)
     month = F.col("calendar_month")
     is_reported = month.between(test_start, test_end) | (month == settings.calendar_end)
-    return score_propensity(examples.where(is_reported), model_path)
+    return score_propensity(examples.where(is_reported), store)

@@ -1,6 +1,6 @@
 """How customers use the product over time: idle spells, metering coverage, and usage by plan."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import add_months, month_diff, month_of
@@ -47,23 +47,49 @@ def inactivity_spells(months: DataFrame, settings: Settings = DEFAULTS) -> DataF
     )
 
 
-def idle_return_rates(spells: DataFrame) -> DataFrame:
-    """Of the ``inactivity_spells`` that lasted at least so many months, how many ended in which way.
+def idle_return_rates(spells: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The chance that a customer who was active, and has now been idle for so many months, ever comes back.
 
-    Open spells count against ``return_rate``, since a customer who is gone for good never ends theirs.
+    Only ``inactivity_spells`` that follow an active month count. Those without a measured month may be mere tracking
+    gaps, and are only shown as ``n_unmeasured``. An open spell has lasted to the end of the calendar and is censored
+    there. ``return_rate`` is the Aalen-Johansen estimate, with cancelling as the competing outcome.
     """
-    reached = F.col("count")
-    return (
-        spells.groupBy("n_months", "outcome")
+    outcome, length, idle, measured = (F.col(name) for name in ("outcome", "length", "idle_months", "is_measured"))
+    first_observed = F.greatest(month_of("signup_date"), F.lit(settings.calendar_start))
+    open_length = month_diff("first_month", F.lit(settings.calendar_end)) + 1
+
+    def spells_where(condition: Column) -> Column:
+        return sum_where(measured & condition, F.col("count"))
+
+    def hazard(end: str) -> Column:
+        at_risk = spells_where((outcome != "open") | (idle < length))
+        return or_zero(F.try_divide(spells_where((outcome == end) & (idle == length)), at_risk))
+
+    months = (
+        spells.join(customers.select("customer_id", "signup_date"), "customer_id")
+        .where(F.col("first_month") > first_observed)
+        .groupBy(
+            outcome,
+            F.when(outcome == "open", open_length).otherwise(F.col("n_months")).alias("length"),
+            (F.col("n_unmeasured") < F.col("n_months")).alias("is_measured"),
+        )
         .count()
-        .withColumn("idle_months", F.explode(F.sequence(F.lit(1), "n_months")))
-        .groupBy("idle_months")
+        .withColumn("idle_months", F.explode(F.sequence(F.lit(1), length)))
+        .groupBy(idle)
         .agg(
-            F.sum(reached).alias("n_spells"),
-            *(sum_where(F.col("outcome") == end, reached).alias(f"n_{end}") for end in ("returned", "churned", "open")),
+            spells_where(F.lit(True)).alias("n_spells"),
+            *(spells_where(outcome == end).alias(f"n_{end}") for end in ("returned", "churned", "open")),
+            sum_where(~measured, F.col("count")).alias("n_unmeasured"),
+            F.struct(hazard("returned").alias("returns"), hazard("churned").alias("cancels")).alias("hazards"),
         )
-        .withColumn("return_rate", F.col("n_returned") / F.col("n_spells"))
     )
+    # Going down from the longest spell: a customer returns right now, or stays idle and has the next month's chance.
+    chance = F.aggregate(
+        F.collect_list("hazards").over(so_far(Window.orderBy(idle.desc()))),
+        F.lit(0.0),
+        lambda later, now: now["returns"] + (1 - now["returns"] - now["cancels"]) * later,
+    )
+    return months.withColumn("return_rate", F.when(F.col("n_spells") > 0, chance)).drop("hazards")
 
 
 def usage_coverage(months: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,29 +1,61 @@
-"""The warehouse builds and the dashboard refresh."""
+"""The warehouse builds, and what is published from the stored marts."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.plans.dashboard import refresh_dashboard
 from holdfast.plans.guarded import build_gated, build_with_quarantine
+from holdfast.plans.models import Models, Source
 from holdfast.plans.warehouse import build_warehouse
+from holdfast.queries.catalog import publish_analyses
+from holdfast.settings import Settings
 from holdfast.sources.scratch import store_at
 
+# The analyses that are published by default, each with the column whose sum is its control total.
+REGULAR_ANALYSES = {
+    "silent_churn": "months_since_last_active",
+    "retention_by_channel": "active_customers",
+    "inactivity_spells": "n_months",
+    "risk_backtest": "n_hits",
+    "survival_by_channel": "n_at_risk",
+    "monthly_churn_rate": "churned_customers",
+    "churn_reason_ranking": "lost_mrr",
+    "net_revenue_retention": "net_mrr",
+    "mrr_reconciliation": "difference",
+}
+
+
+def _arguments(spark: SparkSession, source: Source, target: str | None) -> tuple[SparkSession, str, str, Settings]:
+    models = Models.of(spark, source)
+    return spark, models.folder, store_at(spark, target).root, models.settings
 
-def warehouse_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+
+def warehouse_build(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Build, store and check the six marts; gives each one's rows and control total."""
-    return build_warehouse(spark, source, store_at(spark, target).root).summary().drop("written_in_run")
+    return build_warehouse(*_arguments(spark, source, target)).summary().drop("written_in_run")
 
 
-def warehouse_build_gated(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def warehouse_build_gated(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Build the models in order, skipping all that follows a failed check; gives each model's status."""
-    return build_gated(spark, source, store_at(spark, target).root)
+    return build_gated(*_arguments(spark, source, target))
 
 
-def warehouse_build_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def warehouse_build_quarantine(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Set aside the rows that would fail a check and build from the rest; gives the rows per outcome."""
-    return build_with_quarantine(spark, source, store_at(spark, target).root)
+    return build_with_quarantine(*_arguments(spark, source, target))
 
 
-def dashboard_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Build the marts and publish the dashboard's five reports from them; gives the headline figures."""
-    warehouse = build_warehouse(spark, source, store_at(spark, target).root, check=False)
+    warehouse = build_warehouse(*_arguments(spark, source, target), check=False)
     return refresh_dashboard(warehouse, warehouse.folder("reports"))
+
+
+def analyses_from_marts(
+    spark: SparkSession, source: Source, target: str | None = None, analyses: Mapping[str, str] = REGULAR_ANALYSES
+) -> DataFrame:
+    """Build the marts and store the named analyses, computed from them alone; gives rows and control totals."""
+    *where, settings = _arguments(spark, source, target)
+    warehouse = build_warehouse(*where, settings, check=False)
+    return publish_analyses(warehouse.models(settings=settings), analyses, warehouse.folder("analyses"))

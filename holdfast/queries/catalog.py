@@ -1,15 +1,20 @@
-"""Finding the ready-made queries by name."""
+"""Finding and running the ready-made queries by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from importlib import import_module
 from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast import queries
+from holdfast.functions.numbers import or_zero
+from holdfast.operators.frames import union_all
+from holdfast.plans.models import Models, Source
+from holdfast.sources.store import Store
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Source], DataFrame]
 
 
 def catalog() -> dict[str, Query]:
@@ -22,3 +27,17 @@ def catalog() -> dict[str, Query]:
         for name, function in vars(topic).items()
         if inspect.isfunction(function) and function.__module__ == topic.__name__ and not name.startswith("_")
     }
+
+
+def publish_analyses(models: Models, analyses: Mapping[str, str | None], store: Store) -> DataFrame:
+    """Store the results of the named queries; gives each one's rows, and the sum of the column named with it."""
+    known = catalog()
+    results = store.write_all({name: known[name](models.spark, models) for name in analyses})
+    return union_all(
+        rows.agg(
+            F.lit(name).alias("analysis"),
+            F.count("*").alias("n_rows"),
+            or_zero(F.sum(control or F.lit(0))).alias("control_total"),
+        )
+        for (name, control), rows in zip(analyses.items(), results)
+    )

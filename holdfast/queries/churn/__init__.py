@@ -3,74 +3,79 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import backtest, churn, engagement, estimates, findings
-from holdfast.plans.models import Models
+from holdfast.plans.models import Models, Source
 
 
-def pre_churn_curve(spark: SparkSession, source: str) -> DataFrame:
+def pre_churn_curve(spark: SparkSession, source: Source) -> DataFrame:
     """Logins in the six months before cancellation, indexed to each customer's own earlier level."""
-    return churn.pre_churn_curve(Models(spark, source).pre_churn_ratios)
+    return churn.pre_churn_curve(Models.of(spark, source).pre_churn_ratios)
 
 
-def pre_churn_curve_intervals(spark: SparkSession, source: str) -> DataFrame:
+def pre_churn_curve_intervals(spark: SparkSession, source: Source) -> DataFrame:
     """The pre-churn curve with 95% intervals, to show whether the decline is more than noise."""
-    return estimates.curve_intervals(Models(spark, source).pre_churn_ratios)
+    return estimates.curve_intervals(Models.of(spark, source).pre_churn_ratios)
 
 
-def validate_churn_signal(spark: SparkSession, source: str) -> DataFrame:
+def validate_churn_signal(spark: SparkSession, source: Source) -> DataFrame:
     """The share of cancelled customers who ended on a falling trend or a low health score."""
-    models = Models(spark, source)
+    models = Models.of(spark, source)
     return churn.churn_signal(models.tenure, models.churned_history)
 
 
-def churn_warning_lead_time(spark: SparkSession, source: str) -> DataFrame:
+def churn_warning_lead_time(spark: SparkSession, source: Source) -> DataFrame:
     """For each cancelled customer, the months of unbroken warning before the cancellation."""
-    models = Models(spark, source)
-    return churn.warning_lead_time(models.tenure, models.churned_history)
+    models = Models.of(spark, source)
+    return churn.warning_lead_time(models.tenure, models.churned_history, models.settings)
 
 
-def post_churn_usage(spark: SparkSession, source: str) -> DataFrame:
+def post_churn_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Cancelled customers who are still metered, and whether they really log in."""
-    return churn.post_churn_usage(Models(spark, source).churned_history)
+    return churn.post_churn_usage(Models.of(spark, source).churned_history)
 
 
-def churn_reason_ranking(spark: SparkSession, source: str) -> DataFrame:
+def churn_reason_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Each quarter's ten most common cancellation reasons, with the revenue lost to each."""
-    return churn.reason_ranking(Models(spark, source).int_customer_lifecycle)
+    models = Models.of(spark, source)
+    return churn.reason_ranking(models.int_customer_lifecycle, models.settings)
 
 
-def risk_backtest(spark: SparkSession, source: str) -> DataFrame:
+def risk_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """For every past month, how often each risk segment cancelled within the next three."""
-    return backtest.risk_backtest(backtest.decided_months(Models(spark, source).usage_history))
+    models = Models.of(spark, source)
+    return backtest.risk_backtest(models.decided_months, models.settings)
 
 
-def health_threshold_sweep(spark: SparkSession, source: str) -> DataFrame:
+def health_threshold_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """Precision and recall of every health score cut-off."""
-    return backtest.threshold_sweep(backtest.decided_months(Models(spark, source).usage_history))
+    return backtest.threshold_sweep(Models.of(spark, source).decided_months)
 
 
-def risk_segment_migration(spark: SparkSession, source: str) -> DataFrame:
+def risk_segment_migration(spark: SparkSession, source: Source) -> DataFrame:
     """How customers move between risk segments from one month to the next."""
-    return backtest.segment_migration(Models(spark, source).month_spine)
+    models = Models.of(spark, source)
+    return backtest.segment_migration(models.month_spine, models.settings)
 
 
-def inactivity_spells(spark: SparkSession, source: str) -> DataFrame:
+def inactivity_spells(spark: SparkSession, source: Source) -> DataFrame:
     """Every stretch of months without logins, and whether the customer came back, left or is still away."""
-    return engagement.inactivity_spells(Models(spark, source).subscribed_months)
+    models = Models.of(spark, source)
+    return engagement.inactivity_spells(models.subscribed_months, models.settings)
 
 
-def plan_change_usage(spark: SparkSession, source: str) -> DataFrame:
+def plan_change_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Logins in the three months before and after each upgrade or downgrade."""
-    models = Models(spark, source)
+    models = Models.of(spark, source)
     return engagement.plan_change_usage(models.fact_subscription_event, models.stg_usage_events)
 
 
-def idle_return_rates(spark: SparkSession, source: str) -> DataFrame:
+def idle_return_rates(spark: SparkSession, source: Source) -> DataFrame:
     """How often customers come back after each number of idle months, to judge when silence means churn."""
-    return engagement.idle_return_rates(inactivity_spells(spark, source))
+    models = Models.of(spark, source)
+    return engagement.idle_return_rates(inactivity_spells(spark, models), models.customers, models.settings)
 
 
-def key_findings(spark: SparkSession, source: str) -> DataFrame:
+def key_findings(spark: SparkSession, source: Source) -> DataFrame:
     """The headline shares: fading before cancellation, silent churn, late billing and mislabelled changes."""
-    models = Models(spark, source).keep("readings").keep("latest_usage")
+    models = Models.of(spark, source).keep("readings").keep("latest_usage")
     signal = churn.churn_signal(models.tenure, models.churned_history)
-    return findings.key_findings(signal, models.dim_customer, models.stg_subscription_events)
+    return findings.key_findings(signal, models.dim_customer, models.stg_subscription_events, models.settings)

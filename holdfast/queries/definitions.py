@@ -9,7 +9,7 @@ import re
 from functools import cache
 from pathlib import Path
 
-VARIANTS = ("merged_", "repaired_")
+VARIANTS = ("merged_", "repaired_", "closed_")
 TABLE_NAME = re.compile(r"(?:(?<=\bFROM )|(?<=\bJOIN ))[a-z_]+\b")
 
 

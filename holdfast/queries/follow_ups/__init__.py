@@ -1,6 +1,6 @@
 """Applying the follow-up files of ``export_lines`` to the full exports."""
 
-from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.operators import ledger
 from holdfast.operators.changes import compare_rows
 from holdfast.operators.intake import PROVENANCE, line_report
+from holdfast.plans.closing import close_month
 from holdfast.plans.follow_ups import (
     CurrentCustomers,
     CurrentEvents,
@@ -16,25 +17,38 @@ from holdfast.plans.follow_ups import (
     CustomerHistory,
     take_in,
 )
-from holdfast.plans.models import Models
-from holdfast.plans.refresh import a_month_later, merged_models, refresh_dim_customer, refresh_fact_customer_month
+from holdfast.plans.models import Models, Source
+from holdfast.plans.refresh import (
+    a_month_later,
+    carry_forward,
+    merged_models,
+    refresh_dim_customer,
+    refresh_fact_customer_month,
+)
 from holdfast.plans.warehouse import Warehouse
-from holdfast.sources.exports import CUSTOMERS, EVENTS, EXPORT_LINES, FEEDS, read_export
+from holdfast.settings import Plan, Settings
+from holdfast.sources.exports import EXPORT_LINES
 from holdfast.sources.scratch import store_at
 from holdfast.sources.store import Store
 from holdfast.threads import together
 
+# The close of July 2025, with a longer calendar and the raised prices.
+JULY_CLOSE = Settings(
+    plans=(Plan("Starter", 35), Plan("Growth", 120), Plan("Pro", 300), Plan("Enterprise", 1100)),
+    as_of_date=date(2025, 8, 15),
+    calendar_start=date(2021, 10, 1),
+    calendar_end=date(2025, 7, 1),
+)
+
 
-def _accepted(export: Models, store: Store, kinds: Sequence[str] = FEEDS) -> dict[str, DataFrame]:
-    lines = read_export(export.spark, export.source, EXPORT_LINES)
-    needed = F.col("export_kind").isin(*kinds) | (F.col("line_no") == 1)
-    return take_in(lines.where(needed), store.folder("intake"), kinds)
+def _accepted(export: Models, store: Store) -> dict[str, DataFrame]:
+    return take_in(export.read(EXPORT_LINES), store.folder("intake"))
 
 
 def _brought_up_to_date(table_type: type[CurrentTable], export: Models, target: str | None) -> DataFrame:
     """Start the table, then load the older files, the newer ones, and the older ones as if they were sent again."""
     table = table_type(store_at(export.spark, target), export.settings)
-    _, accepted = together(lambda: table.start(export), lambda: _accepted(export, table.store, [table.kind]))
+    _, accepted = together(lambda: table.start(export), lambda: _accepted(export, table.store))
     records = accepted[table.kind]
     (halfway,) = records.agg(F.percentile_approx(F.unix_micros("exported_at"), 0.5, 100)).first()
     is_older = F.unix_micros("exported_at") <= F.lit(halfway)
@@ -45,57 +59,67 @@ def _brought_up_to_date(table_type: type[CurrentTable], export: Models, target:
 
 def _stored_with_records(export: Models, mart: str, target: str | None) -> tuple[Warehouse, dict[str, DataFrame]]:
     warehouse = Warehouse(export.spark, store_at(export.spark, target).root)
-    _, records = together(lambda: warehouse.write_mart(mart, export[mart]), lambda: _accepted(export, warehouse))
+    records, *_ = together(
+        lambda: _accepted(export, warehouse),
+        lambda: warehouse.write_mart(mart, export[mart]),
+        lambda: carry_forward(warehouse, export),
+    )
     return warehouse, records
 
 
-def export_intake(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def export_intake(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Validate the follow-up files, store the good records and quarantine the rest; gives each line's status."""
     store = store_at(spark, target)
-    take_in(read_export(spark, source, EXPORT_LINES), store)
+    take_in(Models.of(spark, source).read(EXPORT_LINES), store)
     return line_report(store.read("lines"))
 
 
-def customers_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def customers_upsert(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The raw customers after all follow-ups, and how each differs from the full export."""
-    export = Models(spark, source)
+    export = Models.of(spark, source)
     current = _brought_up_to_date(CurrentCustomers, export, target).drop("file_name", "line_no")
     return compare_rows(export.raw_customers, current, ["customer_id"])
 
 
-def customer_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def customer_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Every version of each customer's attributes, with the period in which it held."""
-    return _brought_up_to_date(CustomerHistory, Models(spark, source), target)
+    return _brought_up_to_date(CustomerHistory, Models.of(spark, source), target)
 
 
-def events_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def events_merge(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The staged events after new, late and corrected ones are merged in, with each row's origin."""
-    return _brought_up_to_date(CurrentEvents, Models(spark, source), target).drop(*PROVENANCE)
+    return _brought_up_to_date(CurrentEvents, Models.of(spark, source), target).drop(*PROVENANCE)
 
 
-def usage_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def usage_merge(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The final readings after new, late and repaired ones are merged in, with how each changed."""
-    return _brought_up_to_date(CurrentUsage, Models(spark, source), target).drop("is_login_gap")
+    return _brought_up_to_date(CurrentUsage, Models.of(spark, source), target).drop("is_login_gap")
 
 
-def dim_customer_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def dim_customer_refresh(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The stored customer dimension rolled forward by a month, with each customer's previous risk segment."""
-    export = Models(spark, source).keep("latest_usage")
+    export = Models.of(spark, source).keep("latest_usage")
     warehouse, records = _stored_with_records(export, "dim_customer", target)
     return refresh_dim_customer(warehouse, export, records, a_month_later(export.settings))
 
 
-def fact_customer_month_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def fact_customer_month_refresh(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Add a month to the stored monthly fact and restate its history; gives the rows that changed."""
-    export = Models(spark, source)
+    export = Models.of(spark, source)
     warehouse, records = _stored_with_records(export, "fact_customer_month", target)
     return refresh_fact_customer_month(warehouse, export, records, a_month_later(export.settings)).select(
         "customer_id", "calendar_month", "change", "monthly_logins", "health_score", "logins_slope_3m", "is_active"
     )
 
 
-def mrr_restatement(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def mrr_restatement(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """How late and corrected records restate the revenue waterfall that was already published."""
-    export = Models(spark, source)
-    records = _accepted(export, store_at(spark, target), [CUSTOMERS, EVENTS])
+    export = Models.of(spark, source)
+    records = _accepted(export, store_at(spark, target))
     return ledger.restatement(export.ledger_entries, merged_models(export, records, export.settings).ledger_entries)
+
+
+def month_end_close(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Apply all follow-ups, then store marts and reports; gives control figures. A bare folder gets ``JULY_CLOSE``."""
+    export = source if isinstance(source, Models) else Models(spark, source, JULY_CLOSE)
+    return close_month(export, Warehouse(spark, store_at(spark, target).root), export.settings.as_of_date)

@@ -7,60 +7,65 @@ from holdfast.operators import projections
 from holdfast.operators.backtest import decided_months
 from holdfast.operators.subscriptions import billed_months
 from holdfast.operators.usage import usage_timeline
-from holdfast.plans.models import Models
+from holdfast.plans.models import Models, Source
 from holdfast.sources.scratch import store_at
 
 
-def plan_transition_matrix(spark: SparkSession, source: str) -> DataFrame:
+def plan_transition_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """The monthly chances of staying on a plan, moving to each other plan, or cancelling."""
-    return projections.transition_matrix(billed_months(Models(spark, source).billing_spans))
+    models = Models.of(spark, source)
+    return projections.transition_matrix(billed_months(models.billing_spans, models.settings), models.settings)
 
 
-def plan_mix_forecast(spark: SparkSession, source: str) -> DataFrame:
+def plan_mix_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Today's customers and their revenue projected 36 months ahead, plan by plan."""
-    return projections.plan_mix_forecast(billed_months(Models(spark, source).billing_spans))
+    models = Models.of(spark, source)
+    return projections.plan_mix_forecast(billed_months(models.billing_spans, models.settings), models.settings)
 
 
-def customer_lifetime_value(spark: SparkSession, source: str) -> DataFrame:
+def customer_lifetime_value(spark: SparkSession, source: Source) -> DataFrame:
     """Each paying customer's discounted future revenue, going by others with the same plan and activity."""
-    models = Models(spark, source).keep("billing_spans", "activity_bitmaps")
-    return projections.lifetime_value(models.billed_activity)
+    models = Models.of(spark, source).keep("billing_spans", "activity_bitmaps")
+    return projections.lifetime_value(models.billed_activity, models.settings)
 
 
-def churn_propensity(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def churn_propensity(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Each customer's chance of cancelling within three months: today, and in a test quarter with known outcomes."""
-    model_path = store_at(spark, target).path("churn_model")
-    return propensity.churn_propensity(Models(spark, source).usage_history, model_path)
+    models = Models.of(spark, source)
+    return propensity.churn_propensity(models.usage_history, store_at(spark, target), models.settings)
 
 
-def health_weight_fit(spark: SparkSession, source: str) -> DataFrame:
+def health_weight_fit(spark: SparkSession, source: Source) -> DataFrame:
     """How strongly each term of the health score foretells churn, as a check on their hand-set weights."""
-    return propensity.health_weights(decided_months(Models(spark, source).usage_history))
+    models = Models.of(spark, source)
+    return propensity.health_weights(decided_months(models.usage_history, models.settings))
 
 
-def churn_rate_ratios(spark: SparkSession, source: str) -> DataFrame:
+def churn_rate_ratios(spark: SparkSession, source: Source) -> DataFrame:
     """How channel, initial plan and industry each change the churn rate when the others are held equal."""
-    return churn_rates.churn_rate_ratios(Models(spark, source).tenure)
+    return churn_rates.churn_rate_ratios(Models.of(spark, source).tenure)
 
 
-def login_forecast(spark: SparkSession, source: str) -> DataFrame:
+def login_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's logins three months ahead, with a backtest on the last quarter."""
-    models = Models(spark, source)
+    models = Models.of(spark, source)
     origins = [models.settings.months_before_end(3), models.settings.calendar_end]
-    return logins.login_forecast(usage_timeline(models.readings, models.tenure), origins)
+    return logins.login_forecast(usage_timeline(models.readings, models.tenure), origins, models.settings)
 
 
-def login_gap_estimates(spark: SparkSession, source: str) -> DataFrame:
+def login_gap_estimates(spark: SparkSession, source: Source) -> DataFrame:
     """The logins lost to tracking gaps, estimated apart from measured values and tested on hidden ones."""
-    models = Models(spark, source)
-    return logins.login_gap_estimates(usage_timeline(models.readings, models.stg_customers))
+    models = Models.of(spark, source)
+    return logins.login_gap_estimates(usage_timeline(models.readings, models.customers))
 
 
-def usage_pattern_clusters(spark: SparkSession, source: str) -> DataFrame:
+def usage_pattern_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Customers in five groups by how their usage developed over the first year, beside whether they churned."""
-    return patterns.cluster_profiles(patterns.first_year_profiles(Models(spark, source).usage_history))
+    models = Models.of(spark, source)
+    return patterns.cluster_profiles(patterns.first_year_profiles(models.usage_history, models.settings))
 
 
-def cancellation_reason_themes(spark: SparkSession, source: str) -> DataFrame:
+def cancellation_reason_themes(spark: SparkSession, source: Source) -> DataFrame:
     """Cancellation reasons grouped into themes, with the cancellations and revenue behind each."""
-    return themes.theme_totals(themes.wording_themes(Models(spark, source).stg_subscription_events))
+    models = Models.of(spark, source)
+    return themes.theme_totals(themes.wording_themes(models.stg_subscription_events, models.settings))

@@ -1,99 +1,126 @@
 """Data checks, and measures of the dirt in the exports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import audit, chains, checks, engagement, estimates
 from holdfast.operators.frames import union_all
 from holdfast.plans import suite
-from holdfast.plans.models import Models
-from holdfast.sources.exports import CUSTOMERS, EVENTS, read_export
+from holdfast.plans.declared import AcceptedValues, NotNull, Relationship, Rule, Sql, Unique, run_rules
+from holdfast.plans.models import Models, Source
+from holdfast.sources.exports import CUSTOMERS, EVENTS
 from holdfast.sources.scratch import store_at
 
-
-def check_suite(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+# Checks beyond the standard suite, which also show how rules are declared.
+FURTHER_RULES = (
+    Unique("fact_subscription_event", "event_key"),
+    NotNull("dim_customer", "risk_segment"),
+    AcceptedValues("dim_customer", "current_plan", ("Starter", "Growth", "Pro", "Enterprise", "Legacy")),
+    Relationship("fact_subscription_event", "plan_to", "dim_plan", "plan"),
+    Relationship("stg_usage_events", "customer_id", "stg_customers", "customer_id", severity="warn"),
+    NotNull("stg_customers", "industry", severity="warn"),
+    Sql(
+        "fact_customer_month", "SELECT 1 FROM fact_customer_month WHERE active_users > monthly_logins", severity="warn"
+    ),
+)
+
+
+def check_suite(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """All checks with their severity, number of violations and status; 'fail' marks a failed error check."""
-    return suite.run_checks(Models(spark, source), store_at(spark, target)).report
+    return suite.run_checks(Models.of(spark, source), store_at(spark, target)).report
+
+
+def check_declared_rules(
+    spark: SparkSession, source: Source, target: str | None = None, rules: Sequence[Rule] = FURTHER_RULES
+) -> DataFrame:
+    """The caller's own rules with their number of violations and status; 'fail' marks a violated error rule."""
+    return run_rules(Models.of(spark, source), rules, store_at(spark, target)).report
 
 
-def check_unique(spark: SparkSession, source: str) -> DataFrame:
+def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     """Key values that occur more than once in a model."""
-    return suite.unique_violations(Models(spark, source))
+    return suite.unique_violations(Models.of(spark, source))
 
 
-def check_not_null(spark: SparkSession, source: str) -> DataFrame:
+def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """Rows in which a required column is null."""
-    return suite.null_violations(Models(spark, source))
+    return suite.null_violations(Models.of(spark, source))
 
 
-def check_accepted_values(spark: SparkSession, source: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, source: Source) -> DataFrame:
     """Plans and event types outside their lists."""
-    return suite.value_violations(Models(spark, source))
+    return suite.value_violations(Models.of(spark, source))
 
 
-def check_relationships(spark: SparkSession, source: str) -> DataFrame:
+def check_relationships(spark: SparkSession, source: Source) -> DataFrame:
     """Customer ids that events or facts name but that no customer has."""
-    return suite.relationship_violations(Models(spark, source))
+    return suite.relationship_violations(Models.of(spark, source))
 
 
-def check_usage_month_unique(spark: SparkSession, source: str) -> DataFrame:
+def check_usage_month_unique(spark: SparkSession, source: Source) -> DataFrame:
     """Customer-months with more than one usage row."""
-    return checks.repeated_usage_months(Models(spark, source).stg_usage_events)
+    return checks.repeated_usage_months(Models.of(spark, source).stg_usage_events)
 
 
-def check_usage_before_signup(spark: SparkSession, source: str) -> DataFrame:
+def check_usage_before_signup(spark: SparkSession, source: Source) -> DataFrame:
     """Usage rows of months before the customer's signup month."""
-    models = Models(spark, source)
-    return checks.usage_before_signup(models.stg_usage_events, models.stg_customers)
+    models = Models.of(spark, source)
+    return checks.usage_before_signup(models.stg_usage_events, models.customers)
 
 
-def check_events_before_signup(spark: SparkSession, source: str) -> DataFrame:
+def check_events_before_signup(spark: SparkSession, source: Source) -> DataFrame:
     """Billing events dated before the customer's signup day."""
-    models = Models(spark, source)
-    return checks.events_before_signup(models.stg_subscription_events, models.stg_customers)
+    models = Models.of(spark, source)
+    return checks.events_before_signup(models.stg_subscription_events, models.customers)
 
 
-def normalize_plan_names(spark: SparkSession, source: str) -> DataFrame:
+def normalize_plan_names(spark: SparkSession, source: Source) -> DataFrame:
     """Billing events with the casing of their plans repaired, and priced again."""
-    return audit.repriced_events(Models(spark, source).stg_subscription_events)
+    models = Models.of(spark, source)
+    return audit.repriced_events(models.stg_subscription_events, models.settings)
 
 
-def dq_event_label_mismatches(spark: SparkSession, source: str) -> DataFrame:
+def dq_event_label_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """How often the labels 'upgrade' and 'downgrade' contradict the plans."""
-    return audit.label_mismatches(Models(spark, source).stg_subscription_events)
+    return audit.label_mismatches(Models.of(spark, source).stg_subscription_events)
 
 
-def dq_issue_counts(spark: SparkSession, source: str) -> DataFrame:
+def dq_issue_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The number of rows with each known kind of dirt."""
-    models = Models(spark, source)
+    models = Models.of(spark, source)
     return audit.issue_counts(
-        models.raw_customers, models.raw_events, models.raw_usage, models.int_customer_lifecycle
+        models.raw_customers, models.raw_events, models.raw_usage, models.int_customer_lifecycle, models.settings
     )
 
 
-def dq_date_shapes(spark: SparkSession, source: str) -> DataFrame:
+def dq_date_shapes(spark: SparkSession, source: Source) -> DataFrame:
     """The shapes in which signup and event dates are written, and how many of each could be read."""
+    models = Models.of(spark, source)
     return union_all(
-        audit.date_shapes(read_export(spark, source, table), column).select(F.lit(table).alias("source_table"), "*")
+        audit.date_shapes(models.read(table), column).select(F.lit(table).alias("source_table"), "*")
         for table, column in ((CUSTOMERS, "signup_date"), (EVENTS, "event_date"))
     )
 
 
-def event_chain_breaks(spark: SparkSession, source: str) -> DataFrame:
+def event_chain_breaks(spark: SparkSession, source: Source) -> DataFrame:
     """Billing events that start from another plan than the one the customer was last put on."""
-    return chains.chain_breaks(Models(spark, source).event_timeline)
+    return chains.chain_breaks(Models.of(spark, source).event_timeline)
 
 
-def plan_ledger_replay(spark: SparkSession, source: str) -> DataFrame:
+def plan_ledger_replay(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's plan if only the events that follow from the plan then held are applied."""
-    return chains.ledger_replay(Models(spark, source).event_timeline)
+    models = Models.of(spark, source)
+    return chains.ledger_replay(models.event_timeline, models.settings)
 
 
-def usage_coverage(spark: SparkSession, source: str) -> DataFrame:
+def usage_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Per month, how many subscribed customers were metered, to tell tracking failures from idleness."""
-    return engagement.usage_coverage(Models(spark, source).subscribed_months)
+    models = Models.of(spark, source)
+    return engagement.usage_coverage(models.subscribed_months, models.settings)
 
 
-def approx_heavy_usage_senders(spark: SparkSession, source: str) -> DataFrame:
+def approx_heavy_usage_senders(spark: SparkSession, source: Source) -> DataFrame:
     """Customers whose meters send at least 0.5% of all usage rows."""
-    return estimates.heavy_senders(Models(spark, source).raw_usage)
+    return estimates.heavy_senders(Models.of(spark, source).raw_usage)

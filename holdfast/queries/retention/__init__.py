@@ -3,49 +3,51 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import estimates, retention
-from holdfast.plans.models import Models
+from holdfast.plans.models import Models, Source
 from holdfast.sources.scratch import store_at
 
 
-def agg_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+def agg_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each monthly signup cohort that is active at each age."""
-    return Models(spark, source).agg_cohort_retention
+    return Models.of(spark, source).agg_cohort_retention
 
 
-def quarterly_retention(spark: SparkSession, source: str) -> DataFrame:
+def quarterly_retention(spark: SparkSession, source: Source) -> DataFrame:
     """First-year retention of each quarterly signup cohort."""
-    models = Models(spark, source)
-    return retention.quarterly_retention(models.stg_customers, models.subscribed_months)
+    models = Models.of(spark, source)
+    return retention.quarterly_retention(models.customers, models.subscribed_months)
 
 
-def retention_matrix(spark: SparkSession, source: str) -> DataFrame:
+def retention_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Quarterly retention laid out by cohort and age, for a heat map."""
     return retention.retention_matrix(quarterly_retention(spark, source))
 
 
-def retention_by_channel(spark: SparkSession, source: str) -> DataFrame:
+def retention_by_channel(spark: SparkSession, source: Source) -> DataFrame:
     """First-year retention of each acquisition channel."""
-    models = Models(spark, source)
-    return retention.retention_by(models.stg_customers, models.subscribed_months, "acquisition_channel")
+    models = Models.of(spark, source)
+    return retention.retention_by(models.customers, models.subscribed_months, "acquisition_channel")
 
 
-def retention_projection(spark: SparkSession, source: str) -> DataFrame:
+def retention_projection(spark: SparkSession, source: Source) -> DataFrame:
     """Two years of retention for every monthly cohort, projected from older ones where it is too young."""
-    return retention.retention_projection(Models(spark, source).agg_cohort_retention)
+    models = Models.of(spark, source)
+    return retention.retention_projection(models.agg_cohort_retention, models.settings)
 
 
-def monthly_churn_rate(spark: SparkSession, source: str) -> DataFrame:
+def monthly_churn_rate(spark: SparkSession, source: Source) -> DataFrame:
     """The monthly flow of customers, and the share of existing ones who cancelled."""
-    return retention.monthly_churn_rate(Models(spark, source).tenure)
+    models = Models.of(spark, source)
+    return retention.monthly_churn_rate(models.tenure, models.settings)
 
 
-def survival_by_channel(spark: SparkSession, source: str) -> DataFrame:
+def survival_by_channel(spark: SparkSession, source: Source) -> DataFrame:
     """Per channel, the chance of still being subscribed at each age."""
-    return retention.survival_curves(Models(spark, source).tenure, "acquisition_channel")
+    return retention.survival_curves(Models.of(spark, source).tenure, "acquisition_channel")
 
 
-def approx_active_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def approx_active_customers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Distinct active customers per channel over one, three and twelve months, from stored monthly sketches."""
-    models = Models(spark, source)
-    sketches = estimates.active_customer_sketches(models.stg_usage_events, models.stg_customers)
+    models = Models.of(spark, source)
+    sketches = estimates.active_customer_sketches(models.stg_usage_events, models.customers)
     return estimates.rolling_active_customers(store_at(spark, target).write("active_customer_sketches", sketches))

@@ -3,66 +3,69 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import engagement, ledger, subscriptions
-from holdfast.plans.models import Models
-from holdfast.sources.exports import PRICE_LISTS, read_export
+from holdfast.plans.models import Models, Source
+from holdfast.sources.exports import PRICE_LISTS
 from holdfast.sources.scratch import materialize
 
 
-def mrr_movements(spark: SparkSession, source: str) -> DataFrame:
+def mrr_movements(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's change in MRR, split into new business, expansion, contraction and churn loss."""
-    return ledger.mrr_movements(Models(spark, source).ledger_entries)
+    return ledger.mrr_movements(Models.of(spark, source).ledger_entries)
 
 
-def mrr_waterfall(spark: SparkSession, source: str) -> DataFrame:
+def mrr_waterfall(spark: SparkSession, source: Source) -> DataFrame:
     """The four movements of each month side by side, with the running total."""
-    return ledger.mrr_waterfall(Models(spark, source).ledger_entries)
+    return ledger.mrr_waterfall(Models.of(spark, source).ledger_entries)
 
 
-def mrr_waterfall_normalized(spark: SparkSession, source: str) -> DataFrame:
+def mrr_waterfall_normalized(spark: SparkSession, source: Source) -> DataFrame:
     """The waterfall with plan casing repaired, and the error that miscased plans cause."""
-    return ledger.repaired_waterfall(Models(spark, source).booked_moves)
+    models = Models.of(spark, source)
+    return ledger.repaired_waterfall(models.booked_moves, models.settings)
 
 
-def mrr_price_scenarios(spark: SparkSession, source: str) -> DataFrame:
+def mrr_price_scenarios(spark: SparkSession, source: Source) -> DataFrame:
     """The waterfall under each alternative price list."""
-    months = materialize(ledger.monthly_moves(Models(spark, source).booked_moves))
-    return ledger.price_scenarios(months, read_export(spark, source, PRICE_LISTS))
+    models = Models.of(spark, source)
+    return ledger.price_scenarios(materialize(ledger.monthly_moves(models.booked_moves)), models.read(PRICE_LISTS))
 
 
-def mrr_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+def mrr_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Customers whose ledger does not add up to the price of their current plan."""
-    models = Models(spark, source)
-    return ledger.reconciliation(models.ledger_entries, models.int_customer_lifecycle)
+    models = Models.of(spark, source)
+    return ledger.reconciliation(models.ledger_entries, models.int_customer_lifecycle, models.settings)
 
 
-def plan_history(spark: SparkSession, source: str) -> DataFrame:
+def plan_history(spark: SparkSession, source: Source) -> DataFrame:
     """The periods that each customer spent on each plan."""
-    return subscriptions.plan_history(Models(spark, source).plan_periods)
+    return subscriptions.plan_history(Models.of(spark, source).plan_periods)
 
 
-def customer_month_mrr(spark: SparkSession, source: str) -> DataFrame:
+def customer_month_mrr(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's plan and MRR at every month's end, and whether they logged in that month."""
-    return subscriptions.customer_month_mrr(Models(spark, source).billed_activity)
+    return subscriptions.customer_month_mrr(Models.of(spark, source).billed_activity)
 
 
-def net_revenue_retention(spark: SparkSession, source: str) -> DataFrame:
+def net_revenue_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Per month and channel, how much of last year's MRR the same customers still bring."""
-    models = Models(spark, source)
-    return subscriptions.net_revenue_retention(models.billing_spans, models.stg_customers)
+    models = Models.of(spark, source)
+    return subscriptions.net_revenue_retention(models.billing_spans, models.customers, models.settings)
 
 
-def cohort_revenue(spark: SparkSession, source: str) -> DataFrame:
+def cohort_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """The revenue that each monthly signup cohort has brought in as it ages."""
-    models = Models(spark, source)
-    return subscriptions.cohort_revenue(models.billing_spans, models.stg_customers)
+    models = Models.of(spark, source)
+    return subscriptions.cohort_revenue(models.billing_spans, models.customers, models.settings)
 
 
-def mrr_growth_accounting(spark: SparkSession, source: str) -> DataFrame:
+def mrr_growth_accounting(spark: SparkSession, source: Source) -> DataFrame:
     """The waterfall of the plans really held at month ends, with the ratio of revenue gained to revenue lost."""
-    return subscriptions.growth_accounting(Models(spark, source).billing_spans)
+    models = Models.of(spark, source)
+    return subscriptions.growth_accounting(models.billing_spans, models.settings)
 
 
-def plan_fit(spark: SparkSession, source: str) -> DataFrame:
+def plan_fit(spark: SparkSession, source: Source) -> DataFrame:
     """Customers whose number of users suits a higher or a lower plan: whom to upsell, and who may downgrade."""
-    models = Models(spark, source)
-    return engagement.plan_fit(materialize(engagement.recent_seats(models.int_customer_lifecycle, models.readings)))
+    models = Models.of(spark, source)
+    seats = materialize(engagement.recent_seats(models.int_customer_lifecycle, models.readings, models.settings))
+    return engagement.plan_fit(seats, models.settings)

@@ -3,41 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import estimates, risk
-from holdfast.plans.models import Models
+from holdfast.plans.models import Models, Source
 from holdfast.queries.star_schema import dim_customer
 from holdfast.sources.scratch import materialize
 
 
-def risk_list(spark: SparkSession, source: str) -> DataFrame:
+def risk_list(spark: SparkSession, source: Source) -> DataFrame:
     """All remaining customers that have a health score, with trend and risk segment."""
     return risk.risk_list(dim_customer(spark, source))
 
 
-def risk_segment_counts(spark: SparkSession, source: str) -> DataFrame:
+def risk_segment_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The number of remaining customers in each risk segment."""
-    return risk.risk_segment_counts(risk.risk_list(Models(spark, source).dim_customer))
+    return risk.risk_segment_counts(risk.risk_list(Models.of(spark, source).dim_customer))
 
 
-def top_at_risk(spark: SparkSession, source: str) -> DataFrame:
+def top_at_risk(spark: SparkSession, source: Source) -> DataFrame:
     """The 20 customers to check on first."""
     return risk.top_at_risk(risk_list(spark, source))
 
 
-def risk_scatter_sample(spark: SparkSession, source: str) -> DataFrame:
+def risk_scatter_sample(spark: SparkSession, source: Source) -> DataFrame:
     """A weighted sample of 500 customers per risk segment, for plotting health against trend."""
     return risk.risk_sample(materialize(risk_list(spark, source)))
 
 
-def silent_churn(spark: SparkSession, source: str) -> DataFrame:
+def silent_churn(spark: SparkSession, source: Source) -> DataFrame:
     """Customers who have not logged in for three months or more, although they never cancelled."""
-    return risk.silent_churn(dim_customer(spark, source))
+    models = Models.of(spark, source)
+    return risk.silent_churn(dim_customer(spark, models), models.settings)
 
 
-def mrr_at_risk_totals(spark: SparkSession, source: str) -> DataFrame:
+def mrr_at_risk_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Current recurring revenue by channel, industry and risk segment, with every subtotal."""
-    return risk.revenue_at_risk(dim_customer(spark, source))
+    models = Models.of(spark, source)
+    return risk.revenue_at_risk(dim_customer(spark, models), models.settings)
 
 
-def approx_health_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_health_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The spread of health scores per month and initial plan."""
-    return estimates.health_quantiles(Models(spark, source).month_spine)
+    return estimates.health_quantiles(Models.of(spark, source).month_spine)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import usage
-from holdfast.plans.models import Models
+from holdfast.plans.models import Models, Source
 from holdfast.plans.warehouse import REJECTS
 from holdfast.sources.scratch import store_at
 
@@ -24,43 +24,43 @@ GROUP BY calendar_year, industry, plan_rank
 """
 
 
-def stg_customers(spark: SparkSession, source: str) -> DataFrame:
+def stg_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Customers with their signup date parsed and their labels trimmed."""
-    return Models(spark, source).stg_customers
+    return Models.of(spark, source).stg_customers
 
 
-def stg_subscription_events(spark: SparkSession, source: str) -> DataFrame:
+def stg_subscription_events(spark: SparkSession, source: Source) -> DataFrame:
     """Billing events without exact copies, cleaned, and with the direction that their plans imply."""
-    return Models(spark, source).stg_subscription_events
+    return Models.of(spark, source).stg_subscription_events
 
 
-def stg_usage_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stg_usage_events(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Usage rows with months as dates and tracking gaps flagged. Those with a malformed month are stored as rejects."""
-    models = Models(spark, source)
+    models = Models.of(spark, source)
     store_at(spark, target).write(REJECTS, models.usage_rejects)
     return models.stg_usage_events
 
 
-def usage_rejects(spark: SparkSession, source: str) -> DataFrame:
+def usage_rejects(spark: SparkSession, source: Source) -> DataFrame:
     """The usage rows that staging sets aside because their month is malformed."""
-    return Models(spark, source).usage_rejects
+    return Models.of(spark, source).usage_rejects
 
 
-def usage_month_readings(spark: SparkSession, source: str) -> DataFrame:
+def usage_month_readings(spark: SparkSession, source: Source) -> DataFrame:
     """The final reading of each customer and month."""
-    return Models(spark, source).readings
+    return Models.of(spark, source).readings
 
 
-def int_customer_lifecycle(spark: SparkSession, source: str) -> DataFrame:
+def int_customer_lifecycle(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's current plan, churn date and reason, lifetime and number of events after churn."""
-    return Models(spark, source).int_customer_lifecycle
+    return Models.of(spark, source).int_customer_lifecycle
 
 
-def usage_login_slope(spark: SparkSession, source: str) -> DataFrame:
+def usage_login_slope(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer-month's login trend, both as the marts define it and skipping tracking gaps."""
-    models = Models(spark, source)
+    models = Models.of(spark, source)
     readings = models.settings.trend_readings
-    return usage.usage_timeline(models.readings, models.stg_customers).select(
+    return usage.usage_timeline(models.readings, models.customers).select(
         "customer_id",
         "usage_month",
         "months_since_signup",
@@ -69,34 +69,34 @@ def usage_login_slope(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def usage_health_score(spark: SparkSession, source: str) -> DataFrame:
+def usage_health_score(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer-month's health score, with the baselines and the three terms behind it."""
-    models = Models(spark, source)
-    return usage.score_usage(models.readings, models.stg_customers).select(
+    models = Models.of(spark, source)
+    return usage.score_usage(models.readings, models.customers, models.settings).select(
         "customer_id", "usage_month", "baseline_logins", "baseline_users", *usage.HEALTH_TERMS, "health_score"
     )
 
 
-def int_customer_month_usage(spark: SparkSession, source: str) -> DataFrame:
+def int_customer_month_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Every observed month of a known customer, with churn flags, login trend and health score."""
-    return Models(spark, source).int_customer_month_usage
+    return Models.of(spark, source).int_customer_month_usage
 
 
-def dim_customer(spark: SparkSession, source: str) -> DataFrame:
+def dim_customer(spark: SparkSession, source: Source) -> DataFrame:
     """The customer dimension: lifecycle, latest health and trend, recency of use and risk segment."""
-    return Models(spark, source).keep("latest_usage").dim_customer
+    return Models.of(spark, source).keep("latest_usage").dim_customer
 
 
-def fact_customer_month(spark: SparkSession, source: str) -> DataFrame:
+def fact_customer_month(spark: SparkSession, source: Source) -> DataFrame:
     """The monthly fact, with a row for every month of a customer's life so that gaps show."""
-    return Models(spark, source).fact_customer_month
+    return Models.of(spark, source).fact_customer_month
 
 
-def fact_subscription_event(spark: SparkSession, source: str) -> DataFrame:
+def fact_subscription_event(spark: SparkSession, source: Source) -> DataFrame:
     """The event fact, with prices, the change in recurring revenue, order and quality flags."""
-    return Models(spark, source).fact_subscription_event
+    return Models.of(spark, source).fact_subscription_event
 
 
-def sql_over_models(spark: SparkSession, source: str, question: str = USAGE_BY_INDUSTRY_AND_PLAN) -> DataFrame:
+def sql_over_models(spark: SparkSession, source: Source, question: str = USAGE_BY_INDUSTRY_AND_PLAN) -> DataFrame:
     """Answer SQL over the models; by default, yearly usage and health by industry and plan."""
-    return Models(spark, source).sql(question)
+    return Models.of(spark, source).sql(question)

@@ -2,43 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.plans.models import Models, Source
 from holdfast.sources.scratch import store_at
 from holdfast.streaming.billing import LifecycleStream, StagedEventsStream, WaterfallStream
+from holdfast.streaming.job import StreamJob
 from holdfast.streaming.metering import CancellationUsageStream, HealthStream, RetentionStream
 from holdfast.streaming.monitor import ExportMonitorStream
 from holdfast.streaming.replay import replay
 
 
-def stream_staged_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def _replayed(job: type[StreamJob], models: Models, target: str | None) -> DataFrame:
+    return replay(job, models.spark, models.folder, store_at(models.spark, target).root, models.settings)
+
+
+def stream_staged_events(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Billing events deduplicated and cleaned as they arrive."""
-    return replay(StagedEventsStream, spark, source, store_at(spark, target).root)
+    return _replayed(StagedEventsStream, Models.of(spark, source), target)
 
 
-def stream_customer_lifecycle(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_customer_lifecycle(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Every customer's current plan and churn status, kept up to date as billing events arrive."""
-    return replay(LifecycleStream, spark, source, store_at(spark, target).root)
+    return _replayed(LifecycleStream, Models.of(spark, source), target)
 
 
-def stream_mrr_waterfall(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_mrr_waterfall(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The revenue waterfall kept current, taking back the entries that a late cancellation voids."""
-    return replay(WaterfallStream, spark, source, store_at(spark, target).root)
+    return _replayed(WaterfallStream, Models.of(spark, source), target)
 
 
-def stream_health_scores(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_health_scores(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Each customer's latest health score, trend and alert level, kept current as readings arrive."""
-    return replay(HealthStream, spark, source, store_at(spark, target).root)
+    return _replayed(HealthStream, Models.of(spark, source), target)
 
 
-def stream_cohort_retention(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_cohort_retention(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Monthly cohort retention, kept current as readings arrive."""
-    return replay(RetentionStream, spark, source, store_at(spark, target).root)
+    return _replayed(RetentionStream, Models.of(spark, source), target)
 
 
-def stream_cancellation_usage(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_cancellation_usage(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Each cancellation paired with the usage that led up to it, whichever arrives first."""
-    return replay(CancellationUsageStream, spark, source, store_at(spark, target).root)
+    return _replayed(CancellationUsageStream, Models.of(spark, source), target)
 
 
-def stream_export_monitor(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_export_monitor(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The volume of follow-up exports per kind and day, counted as files land."""
-    return replay(ExportMonitorStream, spark, source, store_at(spark, target).root)
+    return _replayed(ExportMonitorStream, Models.of(spark, source), target)

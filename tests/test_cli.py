@@ -1,13 +1,16 @@
 """The command line, from CSV files to a refreshed warehouse."""
 
+import json
 import shutil
+from datetime import date
 
 import pytest
 
 from holdfast.cli import main
 from holdfast.plans.warehouse import Warehouse
 from holdfast.sources.csv_files import write_csv
-from holdfast.sources.exports import EVENTS, EXPORT_LINES, FEEDS, export_path, read_export
+from holdfast.sources.exports import CUSTOMERS, EVENTS, EXPORT_LINES, FEEDS, export_path, read_export
+from tests.exports import write_exports
 from tests.support import assert_same_rows, defined, rows_of
 
 
@@ -38,6 +41,9 @@ def test_a_month_of_operation(spark, run, messy_source, tmp_path, capsys):
     question = "SELECT min(month_label), max(month_label) FROM fact_customer_month NATURAL JOIN dim_calendar"
     assert run("sql", question, source=raw, warehouse=marts, output=tmp_path / "answer") == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/answer")) == [("2024-01", "2025-07")]
+    assert run("publish", "mrr_waterfall", "silent_churn", warehouse=marts, target=tmp_path / "reports") == 0
+    waterfall = Warehouse(spark, tmp_path).read("reports/mrr_waterfall")
+    assert_same_rows(waterfall, defined(messy_source, "merged_mrr_waterfall"))
 
 
 def test_failed_checks_show_in_the_exit_status(run, messy_source, empty_source, tmp_path):
@@ -51,6 +57,24 @@ def test_a_query_by_name(spark, run, messy_source, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), defined(messy_source, "mrr_waterfall"))
 
 
+def test_a_query_takes_a_later_calendar_and_other_prices(spark, run, tmp_path):
+    source = write_exports(tmp_path / "source", **{CUSTOMERS: [("A", "2025-11-05", "Team", "Web", None, None)]})
+    settings = {"source": source, "as_of": "2026-02-10", "calendar_end": "2025-12", "prices": "Solo=5,Team=40"}
+    assert run("query", "customer_month_mrr", output=tmp_path / "mrr", **settings) == 0
+    assert run("query", "dim_customer", output=tmp_path / "customers", **settings) == 0
+    mrr = rows_of(spark.read.parquet(f"{tmp_path}/mrr"), "calendar_month", "mrr")
+    assert mrr == [(date(2025, 11, 1), 40), (date(2025, 12, 1), 40)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/customers"), "lifetime_months") == [(3,)]
+
+
+def test_rules_from_a_file_replace_the_standard_checks(run, empty_source, tmp_path):
+    rules = tmp_path / "rules.json"
+    rule = {"kind": "accepted_values", "model": "dim_plan", "column": "plan", "values": ["Pro"]}
+    for severity, status in (("warn", 0), ("error", 1)):
+        rules.write_text(json.dumps([rule | {"severity": severity}]))
+        assert run("check", source=empty_source, target=tmp_path, rules=rules) == status
+
+
 def test_a_stream_catches_up_and_ends(spark, run, messy_source, tmp_path):
     (tmp_path / EVENTS).mkdir()
     shutil.copy(export_path(messy_source, EVENTS), tmp_path / EVENTS)

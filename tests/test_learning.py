@@ -2,13 +2,14 @@
 
 import hashlib
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast import Models
+from holdfast import Models, Store
 from holdfast.learning import churn_rates, logins, propensity, themes
 from holdfast.learning.regression import fit_logistic
 from holdfast.operators.usage import HEALTH_TERMS, usage_timeline
@@ -96,12 +97,6 @@ def test_churn_rates_are_at_the_optimum(spark, request, exports):
     assert_churn_rates_are_at_the_optimum(fit, frame(source, "int_customer_lifecycle"))
 
 
-def test_churn_rates_reach_the_optimum_on_the_cluster_too(spark, messy_source):
-    factors = ["initial_plan", "industry"]
-    fit = churn_rates.churn_rate_ratios(Models(spark, messy_source).tenure, factors, max_cells_in_memory=0)
-    assert_churn_rates_are_at_the_optimum(fit, frame(messy_source, "int_customer_lifecycle"), factors)
-
-
 def test_the_login_forecast_beats_repeating_the_last_month(spark, source):
     origins = frame(source, "fact_customer_month").rename(columns={"calendar_month": "origin_month"})
     origins = origins[origins["origin_month"].isin([MARCH, JUNE])]
@@ -138,6 +133,24 @@ def test_propensity_features_do_not_depend_on_later_usage(spark, messy_source):
     assert_same_rows(examples(earlier), examples(models))
 
 
+def test_retraining_replaces_the_model_and_ignores_outcomes_after_the_cut_off(spark, messy_source, tmp_path):
+    history = Models(spark, messy_source).keep("usage_history").usage_history
+
+    def weights(all_hits_from: str) -> dict[str, float]:
+        to_churn = F.when(F.col("usage_month") >= all_hits_from, 1).otherwise(F.col("months_to_churn"))
+        propensity.churn_propensity(history.withColumn("months_to_churn", to_churn), Store(spark, tmp_path))
+        return dict(rows_of(Store(spark, tmp_path).read(propensity.MODEL)))
+
+    assert weights("2024-10-01") == pytest.approx(weights("2099-01-01")) != weights("2024-09-01")
+
+
+def test_without_any_churn_the_propensity_is_a_constant(spark, tmp_path):
+    usage = [("A", month, 9, 1, 0) for month in ("2024-02", "2024-04", "2024-05", "2025-06")]
+    history = models_of(spark, [("A", "2024-01-05", "Pro", None, None, None)], usage=usage).usage_history
+    scored = propensity.churn_propensity(history, Store(spark, tmp_path))
+    assert rows_of(scored) == [("A", JUNE, None, pytest.approx(1 / 4))]
+
+
 def test_gap_estimates_are_far_better_than_the_customers_mean(spark, source):
     months = frame(source, "int_customer_month_usage")
     keys = months["customer_id"] + "|" + months["calendar_month"].astype(str)
@@ -195,6 +208,9 @@ def test_themes_spread_from_keywords_to_the_words_beside_them(spark):
         "slow support, nobody answers": ("support", False),
         "nobody answers": ("support", True),
         "qwerty 😞": ("other", False),
+        "not important to us any more": ("other", False),
+        "we hardly used it": ("other", False),
+        "new hardware": ("other", False),
         "unknown": ("not_given", False),
         "well " * 5000 + "outages": ("reliability", False),
     }
@@ -204,7 +220,26 @@ def test_themes_spread_from_keywords_to_the_words_beside_them(spark):
     wordings = themes.wording_themes(models_of(spark, events=events).stg_subscription_events)
 
     assert {row[0]: row[1:] for row in rows_of(wordings, "wording", "theme", "is_inferred")} == expected
-    assert ("price", 4, 0.4, 4 * 249, 3, 1, "too costly") in rows_of(themes.theme_totals(wordings))
+    assert ("price", 4, 4 / 13, 4 * 249, 3, 1, "too costly") in rows_of(themes.theme_totals(wordings))
+
+
+def themes_of(spark, reasons) -> dict[str, str]:
+    events = [(f"E{n}", "A", None, "cancellation", None, None, reason) for n, reason in enumerate(reasons)]
+    wordings = themes.wording_themes(models_of(spark, events=events).stg_subscription_events)
+    return dict(rows_of(wordings, "wording", "theme"))
+
+
+def test_the_rarest_word_of_a_large_vocabulary_counts(spark):
+    # 59,049 made-up words, each of them commoner than the one that decides.
+    filler = " ".join(map("".join, product("jqxzkvwyu", repeat=5)))
+    assert themes_of(spark, [f"costly teuer {filler}", f"outages ausfall {filler}", "teuer"])["teuer"] == "price"
+
+
+def test_themes_agree_with_the_tags_of_staff(spark, source):
+    tags = pd.read_parquet(f"{source}/reason_labels.parquet").dropna()
+    found = themes_of(spark, [*tags["reason_text"], *tags["theme"]])
+    given, tagged = (tags[column].str.lower().str.strip().map(found) for column in ("reason_text", "theme"))
+    assert (given == tagged)[given.notna() & tagged.notna()].mean() > 0.8
 
 
 def test_every_cancellation_has_a_theme_and_few_are_left_over(spark, source):

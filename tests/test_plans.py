@@ -7,7 +7,7 @@ import pytest
 from holdfast import Models, Store
 from holdfast.operators.changes import winning_rows
 from holdfast.queries.catalog import catalog
-from tests.support import AT_SCALE, configured, physical_plan
+from tests.support import AT_SCALE, assert_same_rows, configured, defined, physical_plan
 
 
 @pytest.fixture(autouse=True)
@@ -51,6 +51,38 @@ def test_top_rows_per_group_are_cut_before_the_shuffle(spark, messy_source, name
     assert re.search("WindowGroupLimit .* Partial", physical_plan(catalog()[name](spark, messy_source)))
 
 
+def test_sketches_of_heavy_senders_are_merged_in_two_levels(spark, messy_source):
+    plan = physical_plan(catalog()["approx_heavy_usage_senders"](spark, messy_source))
+    assert re.findall(r"Exchange (\w+)", plan) == ["SinglePartition", "hashpartitioning"]
+
+
+@pytest.mark.parametrize("name", ["check_suite", "check_unique", "check_not_null", "check_relationships"])
+def test_checks_do_not_sort_the_events(spark, messy_source, name):
+    models = Models(spark, messy_source)
+    assert "row_number" not in physical_plan(catalog()[name](spark, models))
+    assert "event_timeline" not in vars(models)
+
+
+@pytest.mark.parametrize(
+    "question, sorts",
+    [
+        ("SELECT * FROM dim_plan", False),
+        ("SELECT count(*), sum(mrr_delta * 12) FROM fact_subscription_event", False),
+        ("SELECT max(customer_event_seq) FROM fact_subscription_event", True),
+        ("SELECT e.* FROM FACT_SUBSCRIPTION_EVENT AS e", True),
+    ],
+)
+def test_sql_sorts_the_events_only_if_it_reads_their_order(spark, messy_source, question, sorts):
+    models = Models(spark, messy_source)
+    models.sql(question)
+    assert ("event_timeline" in vars(models)) == sorts
+
+
+def test_the_unsorted_event_fact_has_the_same_rows(spark, messy_source):
+    name = "fact_subscription_event"
+    assert_same_rows(Models(spark, messy_source).for_reading(name), defined(messy_source, name))
+
+
 def test_a_small_load_filters_the_stored_table_before_any_shuffle(spark, tmp_path):
     tables = {"stored": spark.range(100_000), "incoming": spark.range(3, numPartitions=1)}
     stored, incoming = Store(spark, tmp_path).write_all(
