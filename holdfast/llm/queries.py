@@ -5,6 +5,8 @@ and ``embeddings`` (vec_id, embedding). The classifiers hold a fold of the docum
 that their accuracy can be read from the result.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(export_path(source, name))
 
 
+def definition(name: str) -> str:
+    """The plain SQL, for DuckDB, that lies beside a query which SQL can state."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """The language of every document and its probability, learned from three quarters of the documents."""
     docs, held_out = read_table(spark, source, "documents"), _in_fold(2, folds=4)
