@@ -11,6 +11,8 @@ import numpy as np
 
 from holdfast.llm.arrays import LOW_HALF, expand, mix, offsets_of
 
+LAST_RESORT = np.uint64(1 << 63)
+
 
 class Windows(NamedTuple):
     """The passages that start from ``low`` up to ``high`` all have their min-hash, ``signature``, at ``centre``."""
@@ -24,13 +26,14 @@ class Windows(NamedTuple):
 def compact_windows(tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int, hashes: int) -> Windows:
     """The windows of all passages of ``length`` tokens in the given ranges, under each of several hash functions.
 
-    Under one function, every passage is in exactly one window. The leftmost of equal tokens counts as the least.
+    Under one function, every passage is in exactly one window. The leftmost of equal tokens counts as the least,
+    and tokens with the bit ``LAST_RESORT`` rank after all others.
     """
     places, names = np.arange(len(tokens), dtype=np.uint64), tokens >> 32 << 32
-    occurrences = np.sort(names | places)
+    occurrences, fixed = np.sort(names | places), (tokens & LAST_RESORT) | places
     found = []
     for seed in mix(np.arange(1, hashes + 1, dtype=np.uint64)):
-        ranked = np.append((mix(names ^ seed) >> 32 << 32) | places, np.uint64(0))
+        ranked = np.append((mix(names ^ seed) >> 33 << 32) | fixed, np.uint64(0))
         left, centre, right = _cartesian_tree(ranked, names, occurrences, starts, ends, length)
         low, high = np.maximum(left, centre - length + 1), np.minimum(centre, right - length) + 1
         found.append(np.array([mix(tokens[centre] ^ seed).view(np.int64), centre, low, high])[:, low < high])

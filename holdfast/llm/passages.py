@@ -1,6 +1,6 @@
 """Substring deduplication: removing passages that nearly repeat a passage of an earlier document.
 
-1. Every text is reduced to its compact windows, and those whose signature recurs in the corpus are kept.
+1. Every text is reduced to the compact windows of its distinct passages, and those whose signature recurs are kept.
 2. A document's windows are intersected as intervals. Passages that recur under enough hashes form regions.
 3. Each window of a region is joined to the first window with its signature, so n holders make n pairs, not n squared.
 4. The passages that a pair lines up are verified by the exact Jaccard similarity of their shingles.
@@ -14,14 +14,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import depth, expand, gram_hashes, offsets_of, owners, split_ranges, true_runs
-from holdfast.llm.compact_windows import Windows, compact_windows, sliding_overlap
+from holdfast.llm.arrays import depth, expand, gram_hashes, offsets_of, owners, run_offsets, split_ranges, true_runs
+from holdfast.llm.compact_windows import LAST_RESORT, Windows, compact_windows, sliding_overlap
 from holdfast.llm.tasks import (
     DOCUMENT_KEY_TYPE,
-    NO_SPANS,
     document_key,
     join_by_key,
     merged_spans,
@@ -77,9 +77,9 @@ def remove_repeated_passages(docs: DataFrame, settings: Passages = Passages(), s
     cut = unused_name(docs, "cut")
     rows = join_by_key(docs, document_key(), _repeated_spans(docs, settings).withColumnRenamed("spans", spans), "left")
     touched = F.when(F.col(spans).isNotNull(), F.col("text"))
-    rows = with_computed(rows, _without_spans, f"{cut} binary", [touched, spans])
-    text = F.coalesce(F.col(cut).cast("string"), "text")
-    return rows.withColumns({"text": text, spans: F.coalesce(spans, F.expr(NO_SPANS))}).drop(cut)
+    schema = f"{cut} binary, {spans} array<struct<start: long, end: long>>"
+    rows = with_computed(rows, partial(_without_spans, settings), schema, [touched, spans])
+    return rows.withColumn("text", F.coalesce(F.col(cut).cast("string"), "text")).drop(cut)
 
 
 def _repeated_spans(docs: DataFrame, settings: Passages) -> DataFrame:
@@ -90,7 +90,8 @@ def _repeated_spans(docs: DataFrame, settings: Passages) -> DataFrame:
         shared = recurring(windows, "signature").groupBy("key").agg(gathered)
         shared = keep(shared.where(F.size("windows") >= settings.votes))
         suspects = keyed.dropDuplicates(["key"]).join(shared, "key")
-        regions = keep(suspects.mapInArrow(partial(_regions, settings), _REGION))
+        regions = suspects.mapInArrow(partial(_regions, settings), _REGION)
+        regions = keep(regions.withColumn("region", F.monotonically_increasing_id()))
         findings = keep(_with_partners(regions, settings).mapInArrow(partial(_findings, settings), _FINDING))
 
         unsettled = findings.where("content IS NOT NULL")
@@ -101,13 +102,33 @@ def _repeated_spans(docs: DataFrame, settings: Passages) -> DataFrame:
         return materialize(merged.withColumn("spans", long_enough).where(F.size("spans") > 0))
 
 
+def _passages(words: Words, shingles: np.ndarray, settings: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of every passage, and that of the first equal passage in the same text, which stands for it."""
+    counts = np.maximum(words.counts - settings.words + 1, 0)
+    starts, text = expand(words.offsets[:-1], counts), owners(offsets_of(counts))
+    contents = gram_hashes(shingles, settings.shingles)[starts].view(np.int64) ^ text
+    order = np.argsort(contents)
+    groups, firsts = run_offsets(contents[order]), np.empty_like(starts)
+    firsts[order] = np.minimum.reduceat(starts[order], groups[:-1])[owners(groups)]
+    return starts, firsts
+
+
 def _windows(settings: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def of_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.of(chunk["text"])
-        shingles, ends = gram_hashes(words.hashes(), settings.shingle_words), words.offsets[1:] - settings.shingle_words
-        windows = compact_windows(shingles, words.offsets[:-1], ends + 1, settings.shingles, settings.hashes)
-        text = words.text_of(windows.centre)
-        return pa.record_batch({"key": chunk["key"].take(text)} | _columns(windows, words.offsets[text]))
+        hashes, width = words.hashes(), settings.shingle_words
+        shingles, distinct = gram_hashes(hashes, width), np.zeros(len(hashes), bool)
+        distinct[_passages(words, shingles, settings)[1]] = True
+        low, high = true_runs(distinct)
+        places, ranges = expand(low, sizes := high - low + settings.shingles - 1), offsets_of(sizes)
+
+        # One word over and over would give each passage that reaches into it a window of its own.
+        changes = np.cumsum(hashes != np.roll(hashes, 1))
+        tokens = (shingles[places] >> 1) | (changes[places] == changes[places + width - 1]) * LAST_RESORT
+        windows = compact_windows(tokens, ranges[:-1], ranges[1:], settings.shingles, settings.hashes)
+        text = words.text_of(places[windows.centre])
+        origin = words.offsets[text] + windows.centre - places[windows.centre]
+        return pa.record_batch({"key": chunk["key"].take(text)} | _columns(windows, origin))
 
     for batch in batches:
         yield from with_copy_numbers([of_chunk(chunk) for chunk in text_chunks(batch, size=_CHUNK_BYTES)], "signature")
@@ -157,21 +178,19 @@ def _regions(settings: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 def _with_partners(regions: DataFrame, settings: Passages) -> DataFrame:
     """Give each region its ``partners``: per first holder and shift, the windows and the shingles they line up."""
-    region = F.struct("key", "base")
-    windows = regions.select(region.alias("region"), F.inline("windows"))
-    firsts = windows.groupBy("signature").agg(F.min(F.struct("region.key", "centre", "region")).alias("first"))
-    shift = (F.col("first.centre") - F.col("centre")).alias("shift")
-    pairs = windows.join(firsts, "signature").groupBy("region", F.col("first.region").alias("source"), shift)
+    windows = regions.select("region", "key.*", F.inline("windows"))
+    first = F.min(F.struct("id", "digest", "centre", "region"))
+    firsts = windows.groupBy("signature").agg(first["region"].alias("source"), first["centre"].alias("source_centre"))
+    shift = (F.col("source_centre") - F.col("centre")).alias("shift")
+    pairs = windows.join(firsts, "signature").groupBy("region", "source", shift)
     intervals = F.collect_list(F.struct("low", "high")).alias("windows")
     pairs = pairs.agg(F.min("low").alias("low"), F.max("high").alias("high"), intervals)
 
-    start, size = F.expr("int(low + shift - source.base) + 1"), F.col("high") - F.col("low") + (settings.shingles - 1)
-    foreign = (F.col("source.key") != F.col("region.key")).alias("foreign")
-    partner = F.struct(foreign, "low", "windows", F.slice("shingles", start, size).alias("shingles"))
-    lined_up = pairs.join(regions.select(region.alias("source"), "shingles"), "source")
-    partners = lined_up.groupBy("region").agg(F.collect_list(partner).alias("partners"))
-    joined = regions.select(region.alias("region"), "shingles").join(partners, "region")
-    return joined.select("region.*", "shingles", "partners")
+    start, size = F.expr("int(low + shift - base) + 1"), F.col("high") - F.col("low") + (settings.shingles - 1)
+    partner = F.struct("key.*", "low", "windows", F.slice("shingles", start, size).alias("shingles"))
+    regions = regions.drop("windows")
+    lined_up = pairs.join(regions.withColumnRenamed("region", "source"), "source")
+    return regions.join(lined_up.groupBy("region").agg(F.collect_list(partner).alias("partners")), "region")
 
 
 def _findings(settings: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +206,8 @@ def _verify(settings: Passages, regions: pa.RecordBatch) -> pa.RecordBatch:
     shingles, region_offsets = flat_lists(regions["shingles"])
     shingles, origin = shingles.to_numpy().view(np.uint32), region_offsets[:-1] - regions["base"].to_numpy()
     partners, partner_offsets = flat_lists(regions["partners"])
-    (foreign, low), (theirs, offsets) = fields(partners, "foreign", "low"), flat_lists(partners.field("shingles"))
+    (*source, low), (theirs, offsets) = fields(partners, "id", "digest", "low"), flat_lists(partners.field("shingles"))
+    foreign = np.not_equal(source, fields(regions["key"].take(owners(partner_offsets)), "id", "digest")).any(axis=0)
     partner, place = owners(offsets), expand(origin[owners(partner_offsets)] + low, np.diff(offsets))
 
     windows, window_offsets = flat_lists(partners.field("windows"))
@@ -214,13 +234,20 @@ def _verify(settings: Passages, regions: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"key": regions["key"].take(region), **span, "content": content})
 
 
-def _without_spans(texts: pa.Array, spans: pa.Array) -> list[pa.Array]:
+def _without_spans(settings: Passages, texts: pa.Array, spans: pa.Array) -> list[pa.Array]:
+    """Extend the spans to their passages' repeats within the text; return what remains, and the spans."""
     words, (spans, offsets) = Words.of(texts), flat_lists(spans)
-    text, added_spaces = owners(offsets), words.borders[1:] - 1
-    start, end = (bound + words.offsets[text] for bound in fields(spans, "start", "end"))
+    start, end = (bound + words.offsets[owners(offsets)] for bound in fields(spans, "start", "end"))
+    passages, firsts = _passages(words, gram_hashes(words.hashes(), settings.shingle_words), settings)
+    removed = passages[depth(start, end - settings.words + 1, len(words.starts))[firsts] > 0]
+    text = words.text_of(removed)
+    runs = run_offsets(text, np.cumsum(np.diff(removed, prepend=0) > settings.words))
+    start, end, text = removed[runs[:-1]], removed[runs[1:] - 1] + settings.words, text[runs[:-1]]
+
+    added_spaces, kept = words.borders[1:] - 1, np.ones(len(words.raw), bool)
     stop = np.minimum(np.append(words.starts, len(words.raw))[end], added_spaces[text])
-    kept = np.ones(len(words.raw), bool)
     kept[expand(words.starts[start], stop - words.starts[start])] = kept[added_spaces] = False
     kept = np.flatnonzero(kept)
-    cut = binary_column(words.raw[kept], np.searchsorted(kept, words.borders))
-    return [cut.take(pa.array(np.arange(len(texts)), mask=texts.is_null().to_numpy(zero_copy_only=False)))]
+    cut = pc.if_else(texts.is_valid(), binary_column(words.raw[kept], np.searchsorted(kept, words.borders)), None)
+    spans = pa.StructArray.from_arrays([start - words.offsets[text], end - words.offsets[text]], ["start", "end"])
+    return [cut, list_column(spans, np.searchsorted(text, np.arange(len(texts) + 1)))]

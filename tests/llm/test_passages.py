@@ -27,7 +27,7 @@ def repeated_places(texts: dict[int, str], length: int) -> dict[int, set[int]]:
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 6), min_size=1, max_size=60), st.integers(1, 9), st.integers(0, 60))
 def test_every_passage_is_in_the_window_of_its_least_token(values, length, border):
-    tokens, border = mix(np.array(values, np.uint64) + 9), min(border, len(values))
+    tokens, border = mix(np.array(values, np.uint64) + 9) >> 1, min(border, len(values))
     windows = compact_windows(tokens, np.array([0, border]), np.array([border, len(values)]), length, hashes=1)
     hashes = mix((tokens >> 32 << 32) ^ mix(np.ones(1, np.uint64)))
     starts = [*range(border - length + 1), *range(border, len(values) - length + 1)]
@@ -94,6 +94,15 @@ def test_a_passage_in_a_third_of_the_documents_stays_once(spark):
     assert rows_of(result, "doc_id", "text") == [(0, common), *own.items()]
 
 
+def test_repetitive_texts_lose_every_exact_repeat(spark):
+    draw = random.Random(0)
+    runs = ["la ", "lo ", "li ", "a b ", f"{prose(1, 30)} "]
+    texts = {n: "".join(draw.choice(runs) * draw.choice([1, 3, 20, 45, 70]) for _ in range(5)) for n in range(60)}
+    result = by_id(remove_repeated_passages(documents(spark, texts.items())))
+    assert result[0]["text"] == texts[0]
+    assert all(places <= span_places(result[n]["spans"]) for n, places in repeated_places(texts, 50).items())
+
+
 def test_odd_rows(spark):
     long, twice, other = prose(1, 100_000), f"{prose(2, 60)} {prose(2, 60)}", prose(3, 60)
     unchanged = [*enumerate(ODD_TEXTS), (10, long), (12, twice), (13, other), (13, other), (14, "la " * 3000)]
