@@ -1,6 +1,6 @@
 """Substring deduplication: removing passages that nearly repeat a passage of an earlier document.
 
-1. Every text is reduced to the compact windows of its distinct passages, and those whose signature recurs are kept.
+1. Every distinct text is reduced to the compact windows of its distinct passages; those whose signature recurs stay.
 2. A document's windows are intersected as intervals. Passages that recur under enough hashes form regions.
 3. Each window of a region is joined to the first window with its signature, so n holders make n pairs, not n squared.
 4. The passages that a pair lines up are verified by the exact Jaccard similarity of their shingles.
@@ -22,6 +22,8 @@ from holdfast.llm.arrays import depth, expand, gram_hashes, offsets_of, owners,
 from holdfast.llm.compact_windows import LAST_RESORT, Windows, compact_windows, sliding_overlap
 from holdfast.llm.tasks import (
     DOCUMENT_KEY_TYPE,
+    Keep,
+    content_digest,
     document_key,
     join_by_key,
     merged_spans,
@@ -75,31 +77,44 @@ def remove_repeated_passages(docs: DataFrame, settings: Passages = Passages(), s
     empty and short texts.
     """
     cut = unused_name(docs, "cut")
-    rows = join_by_key(docs, document_key(), _repeated_spans(docs, settings).withColumnRenamed("spans", spans), "left")
+    rows = join_by_key(docs, content_digest("text"), _cuts(docs, settings).withColumnRenamed("cut", cut), "left")
+    everything = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("end")))
+    is_later_copy = F.col(cut)["first"] != document_key()
+    rows = rows.withColumn(spans, F.when(is_later_copy, everything).otherwise(F.col(cut)["spans"]))
     touched = F.when(F.col(spans).isNotNull(), F.col("text"))
     schema = f"{cut} binary, {spans} array<struct<start: long, end: long>>"
     rows = with_computed(rows, partial(_without_spans, settings), schema, [touched, spans])
     return rows.withColumn("text", F.coalesce(F.col(cut).cast("string"), "text")).drop(cut)
 
 
-def _repeated_spans(docs: DataFrame, settings: Passages) -> DataFrame:
+def _cuts(docs: DataFrame, settings: Passages) -> DataFrame:
+    """For each text that is copied or loses spans, by its digest: its ``first`` document and that one's ``spans``."""
     keyed = docs.select(document_key().alias("key"), "text").where(F.octet_length("text") >= 2 * settings.words - 1)
+    texts = keyed.groupBy(content_digest("text").alias("digest")).agg(
+        F.min("key").alias("key"), (F.min("key") != F.max("key")).alias("is_copied"), F.first("text").alias("text")
+    )
     with working_tables(docs.sparkSession) as keep:
-        windows = keyed.mapInArrow(partial(_windows, settings), f"key {DOCUMENT_KEY_TYPE}, {_WINDOW}, copy int")
-        gathered = F.collect_set(F.struct(*Windows._fields)).alias("windows")
-        shared = recurring(windows, "signature").groupBy("key").agg(gathered)
-        shared = keep(shared.where(F.size("windows") >= settings.votes))
-        suspects = keyed.dropDuplicates(["key"]).join(shared, "key")
-        regions = suspects.mapInArrow(partial(_regions, settings), _REGION)
-        regions = keep(regions.withColumn("region", F.monotonically_increasing_id()))
-        findings = keep(_with_partners(regions, settings).mapInArrow(partial(_findings, settings), _FINDING))
-
-        unsettled = findings.where("content IS NOT NULL")
-        firsts = unsettled.groupBy("content").agg(F.min("key").alias("first"))
-        repeats = unsettled.join(firsts, "content").where("key != first").drop("first")
-        merged = merged_spans(findings.where("content IS NULL").unionByName(repeats))
-        long_enough = F.filter("spans", lambda span: span["end"] - span["start"] >= settings.words)
-        return materialize(merged.withColumn("spans", long_enough).where(F.size("spans") > 0))
+        texts = keep(texts.withColumn("number", F.monotonically_increasing_id()))
+        cuts = texts.join(_repeated_spans(texts, settings, keep), "key", "left").where("is_copied OR spans IS NOT NULL")
+        return materialize(cuts.selectExpr("digest AS key", "struct(key AS first, spans) AS cut"))
+
+
+def _repeated_spans(texts: DataFrame, settings: Passages, keep: Keep) -> DataFrame:
+    numbered = texts.select("number", "text")
+    windows = numbered.mapInArrow(partial(_windows, settings), f"number long, {_WINDOW}, copy int")
+    gathered = F.collect_list(F.struct(*Windows._fields)).alias("windows")
+    shared = recurring(windows, "signature").groupBy("number").agg(gathered)
+    suspects = texts.join(keep(shared.where(F.size("windows") >= settings.votes)), "number")
+    regions = suspects.select("key", "text", "windows").mapInArrow(partial(_regions, settings), _REGION)
+    regions = keep(regions.withColumn("region", F.monotonically_increasing_id()))
+    findings = keep(_with_partners(regions, settings).mapInArrow(partial(_findings, settings), _FINDING))
+
+    unsettled = findings.where("content IS NOT NULL")
+    firsts = unsettled.groupBy("content").agg(F.min("key").alias("first"))
+    repeats = unsettled.join(firsts, "content").where("key != first").drop("first")
+    merged = merged_spans(findings.where("content IS NULL").unionByName(repeats))
+    long_enough = F.filter("spans", lambda span: span["end"] - span["start"] >= settings.words)
+    return merged.withColumn("spans", long_enough).where(F.size("spans") > 0)
 
 
 def _passages(words: Words, shingles: np.ndarray, settings: Passages) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +143,7 @@ def _windows(settings: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[
         windows = compact_windows(tokens, ranges[:-1], ranges[1:], settings.shingles, settings.hashes)
         text = words.text_of(places[windows.centre])
         origin = words.offsets[text] + windows.centre - places[windows.centre]
-        return pa.record_batch({"key": chunk["key"].take(text)} | _columns(windows, origin))
+        return pa.record_batch({"number": chunk["number"].take(text)} | _columns(windows, origin))
 
     for batch in batches:
         yield from with_copy_numbers([of_chunk(chunk) for chunk in text_chunks(batch, size=_CHUNK_BYTES)], "signature")
@@ -235,11 +250,12 @@ def _verify(settings: Passages, regions: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _without_spans(settings: Passages, texts: pa.Array, spans: pa.Array) -> list[pa.Array]:
-    """Extend the spans to their passages' repeats within the text; return what remains, and the spans."""
+    """Remove the passages that lie in the spans, and their repeats in the text; give the rest and the final spans."""
     words, (spans, offsets) = Words.of(texts), flat_lists(spans)
     start, end = (bound + words.offsets[owners(offsets)] for bound in fields(spans, "start", "end"))
+    last_start = np.maximum(np.minimum(end, words.offsets[owners(offsets) + 1]) - settings.words, start - 1)
     passages, firsts = _passages(words, gram_hashes(words.hashes(), settings.shingle_words), settings)
-    removed = passages[depth(start, end - settings.words + 1, len(words.starts))[firsts] > 0]
+    removed = passages[depth(start, last_start + 1, len(words.starts))[firsts] > 0]
     text = words.text_of(removed)
     runs = run_offsets(text, np.cumsum(np.diff(removed, prepend=0) > settings.words))
     start, end, text = removed[runs[:-1]], removed[runs[1:] - 1] + settings.words, text[runs[:-1]]

@@ -86,6 +86,11 @@ def document_key() -> Column:
     return F.struct(F.coalesce(doc_id, F.lit(2**63 - 1)).alias("id"), F.xxhash64(doc_id, "text").alias("digest"))
 
 
+def content_digest(data: Column | str) -> Column:
+    """The first 128 bits of the SHA-256, by which equal texts are merged; empty for null."""
+    return F.coalesce(F.unhex(F.substring(F.sha2(data, 256), 1, 32)), F.lit(b""))
+
+
 def join_by_key(docs: DataFrame, key: Column, facts: DataFrame, how: str) -> DataFrame:
     """Join documents to the facts that have their key in the column ``key``. Facts replace columns of their name."""
     name = unused_name(docs, "key")
@@ -111,7 +116,10 @@ def working_tables(spark: SparkSession) -> Iterator[Keep]:
 
 
 def with_copy_numbers(parts: Sequence[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Add ``copy`` to the rows made from one batch: 0 for a value that occurs once, else 1, 2 and so on."""
+    """Add ``copy`` to the rows made from one batch: 0 for a value that occurs once, else 1, 2 and so on.
+
+    Rows are shuffled by this number, so a task that is run again must get the same batches: stored or sorted ones.
+    """
     table = pa.Table.from_batches(parts)
     values = table[column].to_numpy()
     order = np.argsort(values, kind="stable")

@@ -106,6 +106,7 @@ def test_repetitive_texts_lose_every_exact_repeat(spark):
 def test_odd_rows(spark):
     long, twice, other = prose(1, 100_000), f"{prose(2, 60)} {prose(2, 60)}", prose(3, 60)
     unchanged = [*enumerate(ODD_TEXTS), (10, long), (12, twice), (13, other), (13, other), (14, "la " * 3000)]
+    unchanged += [(16, prose(4, 49)), (17, prose(4, 49))]
     rows = [*unchanged, (11, f"first\n{long}\t last"), (None, other), (15, "la " * 2000)]
     docs = with_clashes(documents(spark, rows), "spans", "cut_0", "windows")
     result = remove_repeated_passages(docs)
