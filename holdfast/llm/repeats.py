@@ -35,6 +35,7 @@ from holdfast.llm.tasks import (
     CHUNK_BYTES,
     NO_SPANS,
     Keep,
+    content_digest,
     join_by_key,
     merged_spans,
     recurring,
@@ -83,17 +84,13 @@ def remove_repeated_bytes(docs: DataFrame, settings: Repeats = Repeats()) -> Dat
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select(data.alias("data"), F.lit(1).alias("copies")).where(F.length("data") >= settings.length)
     with working_tables(docs.sparkSession) as keep:
-        starts = _repeated_starts(_distinct(texts.withColumn("key", _digest(F.col("data")))), settings, keep)
+        starts = _repeated_starts(_distinct(texts.withColumn("key", content_digest(F.col("data")))), settings, keep)
         spans = materialize(merged_spans(starts.withColumn("end", F.col("end") + (settings.length - 1))))
-    rows = join_by_key(docs, _digest(data), spans, "left").withColumn("spans", F.coalesce("spans", F.expr(NO_SPANS)))
-    rows = rows.withColumn("kept", data)
+    rows = join_by_key(docs, content_digest(data), spans, "left")
+    rows = rows.withColumns({"spans": F.coalesce("spans", F.expr(NO_SPANS)), "kept": data})
     return rows.withColumn("kept", _outside(F.col("kept"), F.col("spans")))
 
 
-def _digest(data: Column) -> Column:
-    return F.coalesce(F.unhex(F.substring(F.sha2(data, 256), 1, 32)), F.lit(b""))
-
-
 def _distinct(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy("key", *columns).agg(F.first("data").alias("data"), F.sum("copies").alias("copies"))
 
@@ -107,7 +104,7 @@ def _outside(data: Column, spans: Column) -> Column:
 
 def _repeated_starts(texts: DataFrame, settings: Repeats, keep: Keep) -> DataFrame:
     """For distinct ``data`` with their ``key`` and ``copies``: ranges, ``start`` to ``end``, where repeats start."""
-    anchors = texts.select("key", "data").mapInArrow(
+    anchors = texts.select("key", "data").sortWithinPartitions("key").mapInArrow(
         partial(_anchors, settings), "key binary, anchor long, start int, end int, copy int"
     )
     gathered = F.collect_set(F.struct("anchor", "start", "end")).alias("cuts")
@@ -116,7 +113,7 @@ def _repeated_starts(texts: DataFrame, settings: Repeats, keep: Keep) -> DataFra
     data = F.col("data").substr(F.col("start") + 1, F.col("end") - F.col("start") + (settings.length - 1))
     segments = texts.join(cuts, "key").select("key", "copies", "data", F.inline("cuts")).withColumn("data", data)
     segments = segments.withColumnsRenamed({"key": "parent", "start": "offset"}).drop("end")
-    segments = keep(segments.withColumn("key", _digest(F.col("data"))).withColumn("bytes", F.length("data")))
+    segments = keep(segments.withColumn("key", content_digest(F.col("data"))).withColumn("bytes", F.length("data")))
 
     found = segments.select("key", "parent", "offset").join(_search(segments, settings, keep), "key")
     found = found.selectExpr("parent AS key", "offset + start AS start", "offset + end AS end")
