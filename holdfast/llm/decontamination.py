@@ -108,7 +108,7 @@ def drop_contaminated(
 def _overlap(docs: DataFrame, benchmark: DataFrame, window: int, min_share: Fraction) -> DataFrame:
     with working_tables(docs.sparkSession) as keep:
         items = keep(_item_fingerprints(benchmark, window))
-        needed = [row.needed for row in items.select("needed").distinct().collect()]
+        needed = [row.needed for row in items.select("needed").distinct().collect()] or [window]
         tiers = [tier for tier in Winnowing.tiers(window) if any(tier.shortest <= n <= tier.longest for n in needed)]
         scanned = keep(_scan(docs, tiers, share(docs.sparkSession, _bit_filter(items))))
 
@@ -158,7 +158,7 @@ def _scan(docs: DataFrame, tiers: list[Winnowing], bit_filter: Callable[[], np.n
         hashes = words.hashes()
         about = pa.table({"key": chunk["key"], "doc_id": chunk["doc_id"], "n_words": words.counts})
         yield about
-        for tier in tiers or [Winnowing(1, 1)]:
+        for tier in tiers:
             chosen, slots = tier.select(words, hashes)
             passed = (bit_filter()[slots >> 6] >> (slots & 63)) & 1 == 1
             owner = about.take(words.text_of(chosen[passed]))
