@@ -5,6 +5,8 @@ but the last return the columns that they were given. Null ids and repeated rows
 columns pass through, and no rows give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from holdfast.llm.pieces import encode_pieces, load_piece_model
 from holdfast.llm.queries import read_table
 from holdfast.llm.simhash import drop_near_duplicates
 from holdfast.llm.tasks import unused_name
+from holdfast.session import build_session
 from holdfast.sources.scratch import store_at
 
 
@@ -68,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = store.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and encode a corpus.")
+    parser.add_argument("source", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="folder in which each stage's result is stored")
+    arguments = parser.parse_args()
+    print(run(build_session(), arguments.source, arguments.target).count(), "documents were encoded.")
