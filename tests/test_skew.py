@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from holdfast import Models
 from holdfast.operators import chains
-from holdfast.operators.changes import replace_rows
+from holdfast.operators.changes import customer_versions, replace_rows
+from holdfast.operators.lifecycle import CUSTOMER_ATTRIBUTES
 from holdfast.operators.skew import SLICE, Running, join_spread, repeat_rows, sort_into_slices, with_preceding
 from holdfast.sources.exports import CUSTOMERS, EVENTS
 from tests.exports import BUSY_CUSTOMER, PLANS, write_exports
@@ -70,6 +71,15 @@ def test_spark_can_split_a_hot_key_when_rows_are_replaced(spark, lopsided):
         assert "skew=true" in physical_plan(replaced)
 
 
+def test_the_versions_of_a_customer_in_every_export_come_out_of_many_tasks(spark):
+    attributes = (f"id div 3 % 2 AS {name}" for name in CUSTOMER_ATTRIBUTES)
+    states = spark.range(3000).selectExpr("'A' AS customer_id", "timestamp_seconds(id) AS exported_at", *attributes)
+    versions = customer_versions(states)
+    periods = versions.select("version", F.unix_seconds("valid_from"), F.unix_seconds("valid_to"))
+    assert rows_of(periods) == [(n + 1, 3 * n, 3 * n + 3 if n < 999 else None) for n in range(1000)]
+    assert largest_share(versions) < 0.2
+
+
 @pytest.fixture(scope="module")
 def one_busy_day(tmp_path_factory):
     """Nearly all events belong to one customer and one day, with a cancellation among the last."""
