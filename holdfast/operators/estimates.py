@@ -78,6 +78,8 @@ def heavy_senders(raw_usage: DataFrame, share: float = 0.005, error: float = 0.0
         .select("customer_id", (F.spark_partition_id() % groups).alias("group"))
         .groupBy("group")
         .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
+        # Combining fails on no sketches at all; with a key, no rows make no group.
+        .groupBy(F.lit("all"))
         .agg(top.alias("top"), F.sum("n_rows").alias("total_rows"))
         .select(F.inline("top").alias("customer_id", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= reported_share * F.col("total_rows"))

@@ -53,7 +53,7 @@ def test_top_rows_per_group_are_cut_before_the_shuffle(spark, messy_source, name
 
 def test_sketches_of_heavy_senders_are_merged_in_two_levels(spark, messy_source):
     plan = physical_plan(catalog()["approx_heavy_usage_senders"](spark, messy_source))
-    assert re.findall(r"Exchange (\w+)", plan) == ["SinglePartition", "hashpartitioning"]
+    assert re.findall(r"Exchange \w+\((\w+)", plan) == ["0", "group"]
 
 
 @pytest.mark.parametrize("name", ["check_suite", "check_unique", "check_not_null", "check_relationships"])
