@@ -18,6 +18,8 @@ from holdfast.llm.arrays import depth, expand, mix, owners, run_offsets
 
 _NEVER = np.iinfo(np.int32).max
 _MEMO_BITS = 18
+# Stretches are relaxed side by side for this many characters.
+_SIDE_BY_SIDE = 256
 
 
 @dataclass(frozen=True)
@@ -84,12 +86,13 @@ class Lattice:
         column = expand(np.zeros(len(cuts) - 1, np.int64), np.diff(cuts))
         column = column.astype(np.min_scalar_type(column.max(initial=0)))[self.start]
         order = np.argsort(column, kind="stable")
-        starts, pieces, steps = self.start[order], self.piece[order], run_offsets(column[order]).tolist()
-        ends, arrived = starts + self.sizes[pieces], np.zeros(size + 1, np.int64)
+        starts, pieces, steps = self.start[order], self.piece[order], run_offsets(column[order])[: _SIDE_BY_SIDE + 1]
+        arrived = np.zeros(size + 1, np.int64)
         for low, high in zip(steps, steps[1:]):
             start, piece = starts[low:high], pieces[low:high]
             relaxed = self._stay_apart(arrived[start], piece, start) if low else slice(None)
-            arrived[ends[low:high][relaxed]] = piece[relaxed]
+            arrived[(start + self.sizes[piece])[relaxed]] = piece[relaxed]
+        self._relax_singly(starts[steps[-1] :], pieces[steps[-1] :], arrived)
 
         on_path, end = np.zeros(size + 1, bool), cuts[1:]
         while len(end):
@@ -99,6 +102,15 @@ class Lattice:
         end = np.flatnonzero(on_path)
         return end - self.sizes[arrived[end]], arrived[end]
 
+    def _relax_singly(self, starts: np.ndarray, pieces: np.ndarray, arrived: np.ndarray) -> None:
+        """The rest of the few very long stretches, for which array calls would cost far more than their work."""
+        sizes, arrived, verdicts = memoryview(self.sizes), memoryview(arrived), {}
+        for start, piece in zip(memoryview(starts), memoryview(pieces)):
+            if (pair := (arrived[start], piece)) not in verdicts:
+                (verdicts[pair],) = self._stay_apart(*np.array([*pair, start])[:, None])
+            if verdicts[pair]:
+                arrived[start + sizes[piece]] = piece
+
     def _stay_apart(self, left: np.ndarray, right: np.ndarray, border: np.ndarray) -> np.ndarray:
         """``_replay`` behind a table of the latest verdicts, each stored with its pair."""
         pairs = left * len(self.sizes) + right

@@ -42,6 +42,7 @@ def test_all_pieces_run_together_and_runs_of_one_character(model, library):
     pieces = [library.id_to_piece(number) for number in range(library.vocab_size())]
     texts = ["".join(random.Random(seed).sample(pieces, len(pieces))) for seed in range(2)]
     texts += [texts[0].replace("▁", ""), *(f"x{mark * run}x" for mark in " -=a." for run in range(70))]
+    texts += ["x" + "a" * 100_001, " " * 1000, "".join(random.Random(0).choices("aeint", k=20_000))]
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
