@@ -12,17 +12,21 @@ from holdfast.operators.frames import so_far, union_all
 
 @dataclass(frozen=True)
 class SampleBound:
-    """At most this many documents, and this many bytes of text, for each of the two labels."""
+    """At most this many documents, and this many bytes of text, for each of the two labels.
+
+    Texts of more than ``longest_text`` bytes are not drawn, so that a few cannot take up the sample.
+    """
 
     documents: int = 3000
     text_bytes: int = 12_000_000
+    longest_text: int = 250_000
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> tuple[pa.Array, np.ndarray]:
     """Whole texts and whether their ``label`` is 1, chosen and ordered by a hash of ``doc_id``.
 
     Labels other than 0 and 1, and rows without an id, are ignored. If an id repeats, its greatest label and its
-    greatest text count. A text that would take over a quarter of the bytes is left out.
+    greatest text count.
     """
     draw = [F.xxhash64("doc_id"), F.col("doc_id")]
     labels = labels.select("doc_id", F.col("label").cast("int")).where("doc_id IS NOT NULL AND label IN (0, 1)")
@@ -30,7 +34,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> t
     chosen = union_all(labels.where(F.col("label") == label).orderBy(*draw).limit(bound.documents) for label in (0, 1))
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    texts = texts.where(F.octet_length("text") <= bound.text_bytes // 4)
+    texts = texts.where(F.octet_length("text") <= bound.longest_text)
     texts = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     spent = F.sum(F.octet_length("text")).over(so_far(Window.partitionBy("label").orderBy(*draw)))
     sample = texts.select("*", draw[0].alias("draw"), spent.alias("spent")).where(F.col("spent") <= bound.text_bytes)
