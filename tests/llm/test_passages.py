@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 from hypothesis import given, settings
@@ -24,6 +24,31 @@ def repeated_places(texts: dict[int, str], length: int) -> dict[int, set[int]]:
     return places
 
 
+def similar_passages(texts: dict[int, str]) -> list[tuple[int, int]]:
+    """Document and start of every passage with a similarity of 0.8 to one in a document with a smaller id.
+
+    That takes 41 of 46 shingles in common, so all pairs of passages are compared in which that many could be.
+    """
+    holders, shingles, found = defaultdict(set), {}, []
+
+    def bags(own: list[int], other: set[int]) -> dict[int, frozenset]:
+        shared = np.convolve([shingle in other for shingle in own], np.ones(46), "valid")[: max(len(own) - 45, 0)]
+        counts = {start: Counter(own[start : start + 46]) for start in np.flatnonzero(shared >= 41)}
+        return {start: frozenset((s, n) for s in bag for n in range(bag[s])) for start, bag in counts.items()}
+
+    for doc_id in sorted(texts):
+        words = texts[doc_id].encode().lower().split()
+        own = shingles[doc_id] = [hash(tuple(words[start : start + 5])) for start in range(len(words) - 4)]
+        for other, count in Counter(other for shingle in own for other in holders[shingle]).items():
+            if count >= 41:
+                ours, theirs = bags(own, set(shingles[other])), set(bags(shingles[other], set(own)).values())
+                near = {bag for bag in set(ours.values()) if bag in theirs or any(len(bag & b) >= 41 for b in theirs)}
+                found += [(doc_id, start) for start, bag in ours.items() if bag in near]
+        for shingle in own:
+            holders[shingle].add(doc_id)
+    return sorted(set(found))
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 6), min_size=1, max_size=60), st.integers(1, 9), st.integers(0, 60))
 def test_every_passage_is_in_the_window_of_its_least_token(values, length, border):
@@ -44,7 +69,7 @@ def test_overlap_counts_repeated_tokens(pairs, length):
     assert sliding_overlap(ours, theirs, length).tolist() == expected
 
 
-def test_the_sample_loses_every_exact_repeat_and_nothing_unshared(spark, sample, sample_texts):
+def test_the_sample_loses_its_repeats_and_nothing_unshared(spark, sample, sample_texts):
     result = by_id(queries.passage_dedup(spark, sample))
     repeated, shared = repeated_places(sample_texts, 50), repeated_places(sample_texts, 5)
     assert result.keys() == sample_texts.keys() and any(repeated.values())
@@ -55,6 +80,13 @@ def test_the_sample_loses_every_exact_repeat_and_nothing_unshared(spark, sample,
         kept = [word for place, word in enumerate(sample_texts[doc_id].split()) if place not in removed]
         assert row["text"].split() == kept
 
+    # A span ends on shared words, so the five words at either end of a similar passage may stay.
+    caught = [
+        any(span["start"] <= start + 5 and start + 45 <= span["end"] for span in result[doc_id]["spans"])
+        for doc_id, start in similar_passages(sample_texts)
+    ]
+    assert np.mean(caught) >= 0.97
+
 
 def test_edited_passages_are_found_and_lesser_matches_stay(spark):
     rows, expected = [], {}
