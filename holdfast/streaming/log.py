@@ -11,7 +11,8 @@ from holdfast.sources.store import Store
 
 BATCH_ID = "batch_id"
 SLOT = "slot"
-SLOTS = 2**16
+# More slots would skip more of a long history, but planning a filter on tens of thousands takes seconds.
+SLOTS = 2**12
 
 # This many parts of one length are merged, so a row is rewritten once for each eightfold growth of the history.
 FAN_IN = 8
@@ -55,7 +56,7 @@ class _Parts(Store):
 class Log:
     """A table in parts, each holding a range of batches, from which ``combine`` makes the current rows.
 
-    Parts are sorted by a hash of the ``lookup`` columns, so finding the past of a few keys reads only a few pages.
+    Parts are sorted by a hash of the ``lookup`` columns, so finding the past of a few keys reads only their slots.
     """
 
     def __init__(self, spark: SparkSession, path: str, combine: Combine | None = None, lookup: Sequence[str] = ()):
