@@ -109,7 +109,9 @@ class Models:
         return list(MODEL_INPUTS)
 
     def read(self, export: str) -> DataFrame:
-        return read_export(self.spark, self.folder, export)
+        if self.source is None:
+            raise ValueError(f"This needs the raw exports: {export} was not supplied, and there is no source folder.")
+        return read_export(self.spark, self.source, export)
 
     def _known(self, name: str) -> str:
         if not isinstance(getattr(type(self), name, None), cached_property):
