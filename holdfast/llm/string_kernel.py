@@ -19,6 +19,7 @@ BUCKETS = 1 << BUCKET_BITS
 # An odd multiplier from xxHash32.
 _ROLL = 0x9E3779B1
 _CHUNK_CHARACTERS = 1 << 14
+_CHUNK_MATCHES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -56,19 +57,26 @@ class SubsequenceKernel:
         landmark, bucket, value = map(np.concatenate, zip(*self._entries(landmarks)))
         order = np.argsort(bucket)
         index = offsets_of(np.bincount(bucket, minlength=BUCKETS))
-        matrix = np.zeros(len(words) * len(landmarks), np.float32)
+        matrix = np.zeros(len(words) * len(landmarks))
         for word, buckets, values in self._entries(words):
-            counts = index[buckets + 1] - index[buckets]
-            match = order[expand(index[buckets], counts)]
-            cells = np.repeat(word * len(landmarks), counts) + landmark[match]
-            np.add.at(matrix, cells, np.repeat(values, counts) * value[match])
+            holders = index[buckets + 1] - index[buckets]
+            for part in chunks(holders, _CHUNK_MATCHES):
+                match = order[expand(index[buckets[part]], holders[part])]
+                cells = np.repeat(word[part] * len(landmarks), holders[part]) + landmark[match]
+                np.add.at(matrix, cells, np.repeat(values[part], holders[part]) * value[match])
         return matrix.reshape(len(words), len(landmarks))
 
     def _entries(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The words' feature vectors as word, bucket and value, in chunks.
+
+        The occurrences of a subsequence in a word are added up first. Otherwise two repetitive words would match
+        every occurrence in one with every occurrence in the other.
+        """
         for word, occurrences in self._occurrences(words):
-            for buckets, values in occurrences:
-                filled = np.flatnonzero(values)
-                yield word[filled], buckets[filled], values[filled]
+            buckets, values = map(np.concatenate, zip(*occurrences))
+            cells = np.tile(word, len(occurrences)) * BUCKETS + buckets
+            cells, entry = np.unique(cells[values > 0], return_inverse=True)
+            yield *np.divmod(cells, BUCKETS), np.bincount(entry, values[values > 0])
 
     def _occurrences(self, words: list[str]) -> Iterator[tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]]:
         """Per chunk of words: each character's word, and for each pattern of gaps the subsequence that starts there.
@@ -101,12 +109,12 @@ class Nystrom:
 
     @classmethod
     def of(cls, kernel: SubsequenceKernel, landmarks: list[str]) -> "Nystrom":
-        values, vectors = np.linalg.eigh(kernel.matrix(landmarks, landmarks).astype(float))
+        values, vectors = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
         usable = values > 1e-6 * values.max()
         return cls(kernel, landmarks, vectors[:, usable] / np.sqrt(values[usable]))
 
     def features(self, words: list[str]) -> np.ndarray:
-        return self.kernel.matrix(words, self.landmarks) @ self.whitening.astype(np.float32)
+        return self.kernel.matrix(words, self.landmarks) @ self.whitening
 
     def vector(self, weights: np.ndarray) -> np.ndarray:
         """The vector for ``project`` that gives ``features(words) @ weights``, however many landmarks there are."""

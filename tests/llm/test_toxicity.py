@@ -52,6 +52,12 @@ def test_the_kernel_counts_weighted_common_subsequences():
     assert kernel.matrix(words, words) == pytest.approx(np.array(expected), rel=1e-5)
 
 
+def test_long_repetitive_words_are_compared_without_pairing_their_occurrences():
+    kernel, words = SubsequenceKernel(), ["a" * 100_000, "ha" * 50_000, "aaah"]
+    by_embedding = [kernel.project(words, kernel.embed([word], np.ones(1))) for word in words]
+    assert kernel.matrix(words, words) == pytest.approx(np.array(by_embedding), rel=0.05)
+
+
 def test_nystrom_features_keep_the_kernel_with_the_landmarks():
     kernel, others = SubsequenceKernel(), ["nitwits", "headlock"]
     nystrom, weights = Nystrom.of(kernel, INSULTS), np.array([1.0, -2.0, 0.5])
