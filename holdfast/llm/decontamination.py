@@ -2,7 +2,9 @@
 
 Of every w consecutive k-grams, the one with the least hash is a fingerprint. Two texts that share w + k - 1 words
 therefore share a fingerprint inside them. Fingerprints of documents and benchmark items are joined, and each hit is
-extended word by word to see whether it fills a window. Hits are compared by their words, so the result is exact.
+extended to the windows around it. Those count that an item has too; they are compared by their words, so the result
+is exact. A phrase may be common on both sides, like the opening of a question, so a hit is extended once and not once
+for every item that has the fingerprint.
 
 Each fingerprint carries the few words around it that the extension needs, so no document is shuffled. The benchmark
 may be of any size: only a bit filter of fixed size is broadcast, to hold back fingerprints that cannot join.
@@ -11,6 +13,7 @@ may be of any size: only a bit filter of fixed size is broadcast, to hold back f
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ from holdfast.llm.arrays import LOW_HALF, expand, gram_hashes, mix, offsets_of,
 from holdfast.llm.tasks import (
     DOCUMENT_KEY_TYPE,
     NO_SPANS,
+    Keep,
     document_key,
     join_by_key,
     merged_spans,
@@ -93,34 +97,60 @@ def benchmark_overlap(
     Null and empty texts have no words, on either side. An item without an id hits words but is not listed.
     Repeated documents stay repeated, repeated items count once, and an empty benchmark hits nothing.
     """
-    return _overlap(docs, benchmark, window, min_share).drop("key")
+    with working_tables(docs.sparkSession) as keep:
+        matches = _match(docs, benchmark, window, keep)
+        found = matches.hits.select("key", "window").distinct().join(matches.item_windows, "window")
+        found = found.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        rows = _judged(matches, min_share).join(found, "key", "left")
+        item_ids = F.coalesce("item_ids", F.array()).alias("item_ids")
+        return materialize(rows.select("doc_id", "n_words", "n_hit", "spans", item_ids, "contaminated"))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, min_share: Fraction = Fraction(1, 20)
 ) -> DataFrame:
     """The rows, with all their columns, that ``benchmark_overlap`` does not find contaminated."""
-    contaminated = _overlap(docs, benchmark, window, min_share).where("contaminated").select("key").distinct()
-    # Stored, so that Spark knows the size of the list and can spare the texts a shuffle if it is short.
-    return join_by_key(docs, document_key(), materialize(contaminated), "left_anti")
+    with working_tables(docs.sparkSession) as keep:
+        judged = _judged(_match(docs, benchmark, window, keep), min_share)
+        # Stored, so that Spark knows the size of the list and can spare the texts a shuffle if it is short.
+        contaminated = materialize(judged.where("contaminated").select("key").distinct())
+    return join_by_key(docs, document_key(), contaminated, "left_anti")
 
 
-def _overlap(docs: DataFrame, benchmark: DataFrame, window: int, min_share: Fraction) -> DataFrame:
-    with working_tables(docs.sparkSession) as keep:
-        items = keep(_item_fingerprints(benchmark, window))
-        needed = [row.needed for row in items.select("needed").distinct().collect()] or [window]
-        tiers = [tier for tier in Winnowing.tiers(window) if any(tier.shortest <= n <= tier.longest for n in needed)]
-        scanned = keep(_scan(docs, tiers, share(docs.sparkSession, _bit_filter(items))))
-
-        hits = keep(_extended_hits(scanned.where("slot IS NOT NULL"), items))
-        found = hits.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        found = found.join(merged_spans(hits), "key")
-        rows = scanned.where("slot IS NULL").select("key", "doc_id", "n_words").join(found, "key", "left")
-        spans, item_ids = F.coalesce("spans", F.expr(NO_SPANS)), F.coalesce("item_ids", F.array())
-        rows = rows.withColumns({"n_hit": total_length(spans), "spans": spans, "item_ids": item_ids})
-        enough = F.col("n_hit") * min_share.denominator >= F.col("n_words") * min_share.numerator
-        contaminated = ((F.col("n_hit") > 0) & enough).alias("contaminated")
-        return materialize(rows.select("key", "doc_id", "n_words", "n_hit", "spans", "item_ids", contaminated))
+class _Matches(NamedTuple):
+    """What a search has found.
+
+    Attributes:
+        docs: ``key``, ``doc_id`` and ``n_words`` of every input row.
+        hits: Where a document has the ``window`` of some item: its ``key``, and the words ``start`` to ``end``.
+        item_windows: Each distinct ``window`` of each ``item_id``.
+    """
+
+    docs: DataFrame
+    hits: DataFrame
+    item_windows: DataFrame
+
+
+def _match(docs: DataFrame, benchmark: DataFrame, window: int, keep: Keep) -> _Matches:
+    items = keep(_item_fingerprints(benchmark, window))
+    needed = [row.needed for row in items.select("needed").distinct().collect()] or [window]
+    tiers = [tier for tier in Winnowing.tiers(window) if any(tier.shortest <= n <= tier.longest for n in needed)]
+    scanned = keep(_scan(docs, tiers, share(docs.sparkSession, _bit_filter(items))))
+
+    item_windows = keep(_extended(items).select("window", "item_id").distinct())
+    wanted = keep(items.select("slot", "gram", "needed").distinct())
+    candidates = _extended(scanned.join(wanted, ["slot", "gram"])).select("key", "start", "end", "window")
+    hits = keep(candidates.join(item_windows, "window", "left_semi"))
+    return _Matches(scanned.where("slot IS NULL").select("key", "doc_id", "n_words"), hits, item_windows)
+
+
+def _judged(matches: _Matches, min_share: Fraction) -> DataFrame:
+    """Every document with its hit ``spans``, their ``n_hit`` words, and whether that makes it ``contaminated``."""
+    spans = F.coalesce("spans", F.expr(NO_SPANS))
+    rows = matches.docs.join(merged_spans(matches.hits), "key", "left")
+    rows = rows.withColumns({"n_hit": total_length(spans), "spans": spans})
+    enough = F.col("n_hit") * min_share.denominator >= F.col("n_words") * min_share.numerator
+    return rows.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
 
 
 def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
@@ -172,15 +202,12 @@ def _scan(docs: DataFrame, tiers: list[Winnowing], bit_filter: Callable[[], np.n
     return keyed.mapInArrow(scan, f"key {DOCUMENT_KEY_TYPE}, doc_id long, n_words long, {_FINGERPRINT}")
 
 
-def _extended_hits(fingerprints: DataFrame, items: DataFrame) -> DataFrame:
-    """The distinct runs of words, from ``start`` to ``end``, that a document shares with an item and that count."""
-    items = items.drop("position").withColumnsRenamed({"before": "item_before", "after": "item_after"})
-    start = F.col("position") - _common_prefix(F.reverse("before"), F.reverse("item_before"))
-    end = F.col("position") + F.size("gram") + _common_prefix(F.col("after"), F.col("item_after"))
-    runs = fingerprints.join(items, ["slot", "gram"]).withColumns({"start": start, "end": end})
-    return runs.where("end - start >= needed").select("key", "item_id", "start", "end").distinct()
-
-
-def _common_prefix(ours: Column, theirs: Column) -> Column:
-    agree = F.zip_with(ours, theirs, lambda our, their: our.eqNullSafe(their))
-    return F.array_position(F.array_append(agree, False), False) - 1
+def _extended(fingerprints: DataFrame) -> DataFrame:
+    """Each fingerprint once for every ``window`` of ``needed`` words around it, from ``start`` to ``end``."""
+    missing = (F.col("needed") - F.size("gram")).cast("int")
+    # A window takes ``lead`` of the missing words from before the fingerprint, and the others from after it.
+    fewest, most = F.greatest(missing - F.size("after"), F.lit(0)), F.least(missing, F.size("before"))
+    extended = fingerprints.where(fewest <= most).withColumn("lead", F.explode(F.sequence(fewest, most)))
+    context, start = F.concat("before", "gram", "after").cast("array<string>"), F.col("position") - F.col("lead")
+    words = F.slice(context, F.size("before") - F.col("lead") + 1, F.col("needed").cast("int"))
+    return extended.withColumns({"start": start, "end": start + F.col("needed"), "window": F.array_join(words, " ")})

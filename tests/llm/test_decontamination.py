@@ -73,6 +73,15 @@ def test_odd_rows_and_the_threshold(spark):
     assert rows_of(kept, "doc_id", "text") == rows_of(documents(spark, clean))
 
 
+def test_a_phrase_that_both_sides_are_full_of_makes_no_pairs(spark):
+    # Pairing the holders of this opening would take 900 million comparisons, and the run of one word 2.5 billion.
+    opening, size = prose(1, 12), 30_000
+    items = [*((n, f"{opening} item{n}") for n in range(size)), (size, "no " * 50_000)]
+    texts = [*((n, f"{opening} text{n}") for n in range(size)), (size, "no " * 50_000), (-1, f"so {opening} item7")]
+    hit = benchmark_overlap(documents(spark, texts), benchmark(spark, items)).where("n_hit > 0")
+    assert rows_of(hit, "doc_id", "n_hit", "item_ids") == [(-1, 13, [7]), (size, 50_000, [size])]
+
+
 def test_empty_tables(spark):
     assert benchmark_overlap(documents(spark, []), benchmark(spark, [(1, "an item")])).count() == 0
     overlap = benchmark_overlap(documents(spark, [(1, "a b")]), benchmark(spark, []))
