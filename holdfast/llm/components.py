@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.tasks import Keep
+from holdfast.llm.tasks import Keep, per_key
 
 
 def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
@@ -34,7 +34,7 @@ def spanning_stars(nodes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("least"))
+    return per_key(links, "node", least=F.min("parent"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from holdfast.llm.tasks import (
     document_key,
     join_by_key,
     merged_spans,
+    per_key,
     recurring,
     text_chunks,
     unused_name,
@@ -110,7 +111,7 @@ def _repeated_spans(texts: DataFrame, settings: Passages, keep: Keep) -> DataFra
     findings = keep(_with_partners(regions, settings).mapInArrow(partial(_findings, settings), _FINDING))
 
     unsettled = findings.where("content IS NOT NULL")
-    firsts = unsettled.groupBy("content").agg(F.min("key").alias("first"))
+    firsts = per_key(unsettled, "content", first=F.min("key"))
     repeats = unsettled.join(firsts, "content").where("key != first").drop("first")
     merged = merged_spans(findings.where("content IS NULL").unionByName(repeats))
     long_enough = F.filter("spans", lambda span: span["end"] - span["start"] >= settings.words)
@@ -195,7 +196,7 @@ def _with_partners(regions: DataFrame, settings: Passages) -> DataFrame:
     """Give each region its ``partners``: per first holder and shift, the windows and the shingles they line up."""
     windows = regions.select("region", "key.*", F.inline("windows"))
     first = F.min(F.struct("id", "digest", "centre", "region"))
-    firsts = windows.groupBy("signature").agg(first["region"].alias("source"), first["centre"].alias("source_centre"))
+    firsts = per_key(windows, "signature", source=first["region"], source_centre=first["centre"])
     shift = (F.col("source_centre") - F.col("centre")).alias("shift")
     pairs = windows.join(firsts, "signature").groupBy("region", "source", shift)
     intervals = F.collect_list(F.struct("low", "high")).alias("windows")

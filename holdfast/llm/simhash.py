@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.arrays import owners
 from holdfast.llm.components import connected_components, spanning_stars
 from holdfast.llm.pigeonhole import ProbePlan, bit_matrix, correlated_partitions, slice_counts
-from holdfast.llm.tasks import Keep, document_key, share, unused_name, with_computed, working_tables
+from holdfast.llm.tasks import Keep, document_key, per_key, share, unused_name, with_computed, working_tables
 from holdfast.llm.texts import flat_lists
 from holdfast.sources.scratch import materialize
 
@@ -94,7 +94,7 @@ def _leaders(prints: DataFrame, settings: SimHash) -> DataFrame:
         stars = fingerprint_components(distinct.select("fingerprint"), settings, keep)
         members = distinct.join(stars.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         members = members.withColumn("root", F.coalesce("parent", "fingerprint"))
-        groups = members.groupBy("root").agg(F.min("key").alias("leader"), F.min("doc_id").alias("component_id"))
+        groups = per_key(members, "root", leader=F.min("key"), component_id=F.min("doc_id"))
         return materialize(members.join(groups, "root").select("fingerprint", "key", "leader", "component_id"))
 
 

@@ -26,7 +26,12 @@ CHUNK_BYTES = 1 << 17
 DOCUMENT_KEY_TYPE = "struct<id: long, digest: long>"
 NO_SPANS = "cast(array() as array<struct<start: long, end: long>>)"
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SWITCHES = (
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.skewJoin.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
 
 
 def share(spark: SparkSession, value: Value) -> Callable[[], Value]:
@@ -103,16 +108,28 @@ def working_tables(spark: SparkSession) -> Iterator[Keep]:
     """Gives a function that stores a frame on shared storage until the block ends.
 
     A stored step is never computed again, even if executors are lost, so within the block each step's
-    shuffle files are freed as soon as it is done.
+    shuffle files are freed as soon as it is done. Joins split their hot keys, even if that costs another shuffle.
     """
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    before = {switch: spark.conf.get(switch) for switch in _STEP_SWITCHES}
+    for switch in _STEP_SWITCHES:
+        spark.conf.set(switch, "true")
     numbers = count()
     try:
         with temporary_store(spark) as store:
             yield lambda rows: store.write(f"step-{next(numbers)}", rows)
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for switch, value in before.items():
+            spark.conf.set(switch, value)
+
+
+def per_key(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """The named aggregates per ``key``, for joining back to rows among which one key may be very common.
+
+    Spark splits a hot key over several tasks only if both sides of the join come straight from a shuffle, which an
+    aggregate by the join's own key does not. Grouping by the key's hash as well puts a shuffle in between.
+    """
+    grouped = rows.groupBy(F.xxhash64(key), key).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return grouped.select(key, *aggregates)
 
 
 def with_copy_numbers(parts: Sequence[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
