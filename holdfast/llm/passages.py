@@ -4,8 +4,8 @@
 2. A document's windows are intersected as intervals. Passages that recur under enough hashes form regions.
 3. Each window of a region is joined to the first window with its signature, so n holders make n pairs, not n squared.
 4. The passages that a pair lines up are verified by the exact Jaccard similarity of their shingles.
-5. A passage can be pieced together from parts that all have other first holders. Those that no partner matched in
-   full are therefore grouped by their whole content, which makes sure that no exact repeat is missed.
+5. First holders may be unlike a passage that a later holder matches. So every passage that they leave unmatched, in
+   whole or in part, is searched for in the regions of all earlier documents; see ``overlap_search``.
 """
 
 from collections.abc import Iterator
@@ -18,8 +18,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import depth, expand, gram_hashes, offsets_of, owners, run_offsets, split_ranges, true_runs
+from holdfast.llm.arrays import (
+    depth,
+    expand,
+    gram_hashes,
+    offsets_of,
+    owners,
+    run_offsets,
+    sliding_min,
+    split_ranges,
+    true_runs,
+)
 from holdfast.llm.compact_windows import LAST_RESORT, Windows, compact_windows, sliding_overlap
+from holdfast.llm.overlap_search import earlier_matches
 from holdfast.llm.tasks import (
     DOCUMENT_KEY_TYPE,
     Keep,
@@ -45,7 +56,7 @@ _CHUNK_SHINGLES = 1 << 15
 
 _WINDOW = "signature long, centre int, low int, high int"
 _REGION = f"key {DOCUMENT_KEY_TYPE}, base long, shingles array<int>, windows array<struct<{_WINDOW}>>"
-_FINDING = f"key {DOCUMENT_KEY_TYPE}, start long, end long, content long"
+_FINDING = f"key {DOCUMENT_KEY_TYPE}, start long, end long, shingles array<int>, matched array<boolean>"
 
 
 @dataclass(frozen=True)
@@ -66,6 +77,11 @@ class Passages:
     def shingles(self) -> int:
         return self.words - self.shingle_words + 1
 
+    @property
+    def overlap(self) -> int:
+        """The fewest shingles that matching passages have in common."""
+        return sum(common / (2 * self.shingles - common) < self.similarity for common in range(self.shingles + 1))
+
 
 def remove_repeated_passages(docs: DataFrame, settings: Passages = Passages(), spans: str = "spans") -> DataFrame:
     """Every row, its ``text`` without the passages that match one in an earlier document, and the removed ``spans``.
@@ -108,12 +124,13 @@ def _repeated_spans(texts: DataFrame, settings: Passages, keep: Keep) -> DataFra
     suspects = texts.join(keep(shared.where(F.size("windows") >= settings.votes)), "number")
     regions = suspects.select("key", "text", "windows").mapInArrow(partial(_regions, settings), _REGION)
     regions = keep(regions.withColumn("region", F.monotonically_increasing_id()))
-    findings = keep(_with_partners(regions, settings).mapInArrow(partial(_findings, settings), _FINDING))
+    findings = _with_partners(regions, settings).mapInArrow(partial(_findings, settings), _FINDING)
+    findings = keep(findings.withColumn("run", F.monotonically_increasing_id()))
 
-    unsettled = findings.where("content IS NOT NULL")
-    firsts = per_key(unsettled, "content", first=F.min("key"))
-    repeats = unsettled.join(firsts, "content").where("key != first").drop("first")
-    merged = merged_spans(findings.where("content IS NULL").unionByName(repeats))
+    unsettled = F.size("shingles") > 0
+    further = earlier_matches(findings.where(unsettled), regions, settings.shingles, settings.overlap, keep)
+    matches = findings.where(~unsettled).select(further.columns).unionByName(further)
+    merged = merged_spans(matches.withColumn("end", F.col("end") + (settings.shingle_words - 1)))
     long_enough = F.filter("spans", lambda span: span["end"] - span["start"] >= settings.words)
     return merged.withColumn("spans", long_enough).where(F.size("spans") > 0)
 
@@ -217,7 +234,7 @@ def _findings(settings: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _verify(settings: Passages, regions: pa.RecordBatch) -> pa.RecordBatch:
-    """The spans that match another document, and with a hash of their ``content`` the passages left unsettled."""
+    """The ranges of shingles that match another document, and with their ``shingles`` those left unsettled."""
     length = settings.shingles
     shingles, region_offsets = flat_lists(regions["shingles"])
     shingles, origin = shingles.to_numpy().view(np.uint32), region_offsets[:-1] - regions["base"].to_numpy()
@@ -233,21 +250,23 @@ def _verify(settings: Passages, regions: pa.RecordBatch) -> pa.RecordBatch:
     ours, theirs = np.unique(sides.ravel(), return_inverse=True)[1].reshape(2, -1)
     overlap = sliding_overlap(ours, theirs, length) * (votes > 0)
 
-    starts, ends = true_runs(foreign[partner] & (overlap / (2 * length - overlap) >= settings.similarity))
+    starts, ends = true_runs(foreign[partner] & (overlap >= settings.overlap))
     common = np.flatnonzero(np.isin(ours, theirs))
     first = place[common[np.searchsorted(common, starts)]]
     last = place[common[np.searchsorted(common, ends + length - 1) - 1]]
 
-    unsettled = np.bincount(place, votes, len(shingles)) == settings.hashes
-    unsettled[place[overlap == length]] = False
-    unsettled = np.flatnonzero(unsettled)
+    matched = depth(first, last + 1, len(shingles)) > 0
+    unsettled = np.bincount(place, votes * foreign[partner], len(shingles)) > 0
+    low, high = true_runs(unsettled[: len(shingles) - length + 1] & ~sliding_min(matched, length))
+    places = expand(low, sizes := high - low + length - 1)
+    lists = offsets_of(np.concatenate([np.zeros_like(first), sizes]))
+    content = {"shingles": shingles[places].view(np.int32), "matched": matched[places]}
+    content = {name: list_column(values, lists) for name, values in content.items()}
 
-    start = np.concatenate([first, unsettled])
-    end = np.concatenate([last + settings.shingle_words, unsettled + settings.words])
-    content = pa.array(gram_hashes(shingles, length)[start].view(np.int64), mask=np.arange(len(start)) < len(first))
+    start, end = np.concatenate([first, low]), np.concatenate([last + 1, low + sizes])
     region = np.searchsorted(region_offsets, start, side="right") - 1
     span = {"start": start - origin[region], "end": end - origin[region]}
-    return pa.record_batch({"key": regions["key"].take(region), **span, "content": content})
+    return pa.record_batch({"key": regions["key"].take(region), **span, **content})
 
 
 def _without_spans(settings: Passages, texts: pa.Array, spans: pa.Array) -> list[pa.Array]:

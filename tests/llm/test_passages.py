@@ -49,6 +49,11 @@ def similar_passages(texts: dict[int, str]) -> list[tuple[int, int]]:
     return sorted(set(found))
 
 
+def template_variants(seed: int, fillings: list[dict[int, str]]) -> list[str]:
+    words = made_up_words(seed, 50)
+    return [" ".join(filling.get(place, word) for place, word in enumerate(words)) for filling in fillings]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 6), min_size=1, max_size=60), st.integers(1, 9), st.integers(0, 60))
 def test_every_passage_is_in_the_window_of_its_least_token(values, length, border):
@@ -118,6 +123,36 @@ def test_a_passage_pieced_together_from_earlier_ones_is_found(spark):
     assert rows_of(result, "doc_id", "text") == [(300 + case, "Before ") for case in range(20)]
 
 
+def test_near_repeats_are_found_behind_dissimilar_first_holders(spark):
+    fillings = [{15: "a", 35: "x"}, {15: "b", 35: "y"}, {15: "b", 35: "z"}]
+    texts = []
+    for case in range(20):
+        unlike, earlier, later = template_variants(case, fillings)
+        words = later.split()
+        halves = [" ".join([*words[:30], prose(100 + case, 30)]), " ".join([prose(200 + case, 30), *words[22:]])]
+        texts += [*halves, unlike, earlier, later]
+    result = remove_repeated_passages(documents(spark, enumerate(texts))).where("size(spans) > 0")
+    assert rows_of(result, "doc_id", "text") == [(doc_id, "") for doc_id in range(4, 100, 5)]
+
+
+def test_recall_on_near_repeats_among_many_variants_of_templates(spark):
+    draw, texts = random.Random(0), []
+    for case in range(5):
+        pairs = draw.sample(range(40 * 40), 80)
+        texts += template_variants(case, [{15: f"a{pair // 40}", 35: f"b{pair % 40}"} for pair in pairs])
+    expected = similar_passages(dict(enumerate(texts)))
+    assert len(set(texts)) == len(texts) > len(expected) > len(texts) / 2
+    result = remove_repeated_passages(documents(spark, enumerate(texts))).where("size(spans) > 0")
+    assert rows_of(result, "doc_id", "text") == [(doc_id, "") for doc_id, _ in expected]
+
+
+def test_a_first_holder_that_shares_too_short_a_span_hides_no_other(spark):
+    fillings = [{0: "other"}, {25: "changed"}, {}]
+    texts = [text for case in range(10) for text in template_variants(case, fillings)]
+    result = remove_repeated_passages(documents(spark, enumerate(texts))).where("size(spans) > 0")
+    assert rows_of(result, "doc_id", "text") == [(doc_id, "") for doc_id in range(2, 30, 3)]
+
+
 def test_a_passage_in_a_third_of_the_documents_stays_once(spark):
     common = prose(0, 60)
     own = {doc_id: f"{prose(doc_id, 20)} d{doc_id}\n" for doc_id in range(1, 900)}
