@@ -50,7 +50,7 @@ class _Part(NamedTuple):
 
 class _Parts(Store):
     # Parquet skips whole pages by their range of slots, so small pages make lookups cheap.
-    write_options = {"parquet.page.row.count.limit": "1000"}
+    write_options = {**Store.write_options, "parquet.page.row.count.limit": "1000"}
 
 
 class Log:
