@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast import Models, Store, session
-from holdfast.operators import usage
+from holdfast.operators import screening, usage
 from holdfast.operators.frames import CUSTOMER_HASH
 from holdfast.operators.skew import is_hot
 from holdfast.queries.catalog import catalog
@@ -88,3 +88,10 @@ def test_a_stored_key_takes_little_more_than_its_sixteen_bytes(spark, tmp_path):
     Store(spark, tmp_path).write("keys", spark.range(50_000, numPartitions=1).selectExpr("md5(string(id)) AS key"))
     (file,) = tmp_path.rglob("part-*.parquet")
     assert file.stat().st_size < 22 * pq.read_metadata(file).num_rows
+
+
+def test_ranking_usage_sets_aside_the_same_rows_as_counting_it(spark, flooded):
+    customers = spark.range(300).selectExpr("if(id = 0, 'flood', string(id)) AS customer_id")
+    screened, kept = screening.screen_usage(flooded, customers), screening.kept_usage(flooded, customers)
+    assert_same_rows(screening.kept_rows(screened), kept)
+    assert_same_rows(screening.set_aside_rows(screened), screening.set_aside_usage(flooded, kept, customers))
