@@ -8,6 +8,7 @@ from holdfast import Models, Store, session
 from holdfast.operators import screening, usage
 from holdfast.operators.frames import CUSTOMER_HASH
 from holdfast.operators.skew import is_hot
+from holdfast.plans.warehouse import build_warehouse
 from holdfast.queries.catalog import catalog
 from holdfast.sources.exports import exports_size
 from tests.support import AT_SCALE, assert_same_rows, configured, physical_plan
@@ -95,3 +96,11 @@ def test_ranking_usage_sets_aside_the_same_rows_as_counting_it(spark, flooded):
     screened, kept = screening.screen_usage(flooded, customers), screening.kept_usage(flooded, customers)
     assert_same_rows(screening.kept_rows(screened), kept)
     assert_same_rows(screening.set_aside_rows(screened), screening.set_aside_usage(flooded, kept, customers))
+
+
+def test_a_resumed_build_shuffles_usage_once(spark, messy_source, tmp_path, plan_of_write):
+    def resume():
+        build_warehouse(spark, messy_source, str(tmp_path), resume=True, marts=["fact_customer_month"])
+
+    with configured(spark, AT_SCALE):
+        assert plan_of_write("int_customer_month_usage", resume).count("Exchange") == 2
