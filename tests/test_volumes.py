@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from holdfast import Models, Store, session
 from holdfast.operators import screening, usage
-from holdfast.operators.frames import CUSTOMER_HASH
+from holdfast.operators.frames import CUSTOMER_HASH, named_in
 from holdfast.operators.skew import is_hot
 from holdfast.plans.warehouse import build_warehouse
 from holdfast.queries.catalog import catalog
@@ -104,3 +104,10 @@ def test_a_resumed_build_shuffles_usage_once(spark, messy_source, tmp_path, plan
 
     with configured(spark, AT_SCALE):
         assert plan_of_write("int_customer_month_usage", resume).count("Exchange") == 2
+
+
+@pytest.mark.parametrize("words", [1, 1024])
+def test_a_bitmap_before_a_semi_join_changes_no_row(spark, flooded, words):
+    keys = spark.range(90).selectExpr("string(nullif(id % 60, 7)) AS customer_id")
+    with configured(spark, AT_SCALE):
+        assert_same_rows(named_in(flooded, keys, "customer_id", words), flooded.join(keys, "customer_id", "left_semi"))
