@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast import Models, Store, session
-from holdfast.operators import screening, usage
+from holdfast.operators import checks, screening, usage
 from holdfast.operators.frames import CUSTOMER_HASH, named_in
 from holdfast.operators.skew import is_hot
 from holdfast.plans.warehouse import build_warehouse
@@ -111,3 +111,12 @@ def test_a_bitmap_before_a_semi_join_changes_no_row(spark, flooded, words):
     keys = spark.range(90).selectExpr("string(nullif(id % 60, 7)) AS customer_id")
     with configured(spark, AT_SCALE):
         assert_same_rows(named_in(flooded, keys, "customer_id", words), flooded.join(keys, "customer_id", "left_semi"))
+
+
+@pytest.mark.parametrize("distinct", [150, 1000])
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_long_keys_are_compared_exactly(spark, monkeypatch, distinct, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(F, "xxhash64", F.length)
+    keys = spark.range(200).selectExpr(f"if(id < 5, null, md5(string(id % {distinct}))) AS key")
+    assert_same_rows(checks.repeated_long_values(keys, "key"), checks.repeated_values(keys, "key"))
