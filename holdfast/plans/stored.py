@@ -1,5 +1,6 @@
 """Answering analyses from the stored marts instead of the raw exports."""
 
+from contextlib import AbstractContextManager
 from dataclasses import replace
 from functools import cached_property
 from typing import Self
@@ -12,6 +13,7 @@ from holdfast.operators import activity, backtest, churn, staging
 from holdfast.operators.frames import cluster_with_customers
 from holdfast.operators.lifecycle import CUSTOMER_ATTRIBUTES
 from holdfast.plans.models import Models
+from holdfast.session import sized_for
 from holdfast.settings import Plan, Settings
 from holdfast.sources.exports import EVENTS, SCHEMAS
 
@@ -25,7 +27,8 @@ class StoredModels(Models):
     Plans, prices and the calendar are the ones that the marts were built with, whatever ``settings`` says.
     """
 
-    def __init__(self, spark: SparkSession, source: str | None, settings: Settings, **marts: DataFrame):
+    def __init__(self, spark: SparkSession, source: str | None, settings: Settings, size: int = 0, **marts: DataFrame):
+        self.size = size
         plans = marts["dim_plan"].select("plan_rank", "plan", "assumed_monthly_price").collect()
         start, end = marts["dim_calendar"].agg(F.min("calendar_month"), F.max("calendar_month")).first()
         plans = tuple(Plan(name, price) for _, name, price in sorted(plans))
@@ -35,6 +38,13 @@ class StoredModels(Models):
         """The costly steps are stored already."""
         return self
 
+    def sized(self) -> AbstractContextManager[None]:
+        """A block whose jobs are cut into tasks by the ``size`` of the marts' data, in bytes."""
+        return sized_for(self.spark, self.size)
+
+    def cluster_readings(self) -> Self:
+        return super().cluster_readings() if self.source else self
+
     def published(self) -> list[str]:
         return [name for name in super().published() if self.source or name not in NEED_EXPORTS]
 

@@ -70,7 +70,12 @@ class Warehouse(Store):
 
     def models(self, source: str | None = None, settings: Settings = DEFAULTS) -> Models:
         """Models that are read off the stored marts; only what those do not hold is derived from ``source``."""
-        return StoredModels(self.spark, source, settings, **{name: self.mart(name) for name in MARTS})
+        marts = {name: self.mart(name) for name in MARTS}
+        return StoredModels(self.spark, source, settings, self.data_size(), **marts)
+
+    def data_size(self) -> int:
+        """About the bytes that analyses read of the marts. Three quarters are surrogate keys, which they skip."""
+        return sum(self._location(name).size() for name in MARTS if self.has(name)) // 4
 
     def summary(self) -> DataFrame:
         """Per stored mart: its rows, its control total, and the run of its build that wrote it."""

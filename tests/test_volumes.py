@@ -120,3 +120,7 @@ def test_long_keys_are_compared_exactly(spark, monkeypatch, distinct, hashes_col
         monkeypatch.setattr(F, "xxhash64", F.length)
     keys = spark.range(200).selectExpr(f"if(id < 5, null, md5(string(id % {distinct}))) AS key")
     assert_same_rows(checks.repeated_long_values(keys, "key"), checks.repeated_values(keys, "key"))
+
+
+def test_analyses_of_stored_marts_run_in_bounded_tasks(spark, messy_source, plan_of_write):
+    assert plan_of_write("analyses/risk_backtest", catalog()["analyses_from_marts"], spark, messy_source)
