@@ -27,12 +27,14 @@ def close_month(export: Models, warehouse: Warehouse, as_of: date | None = None)
     Calendar and prices are those of the ``export``'s settings. ``as_of`` ends open lifetimes, and is today by default.
     """
     settings = replace(export.settings, as_of_date=as_of or date.today())
-    merged = merged_models(export, take_in(export.read(EXPORT_LINES), warehouse.folder("intake")), settings)
-    with temporary_store(export.spark) as scratch:
+    with export.sized(), temporary_store(export.spark) as scratch:
+        merged = merged_models(export, take_in(export.read(EXPORT_LINES), warehouse.folder("intake")), settings)
         together(Build(merged, warehouse, scratch).make_marts, lambda: warehouse.write(REJECTS, merged.usage_rejects))
 
-    reports, held = warehouse.folder("reports"), customer_month_mrr(warehouse.models(settings=settings).billed_activity)
-    reports.write_all({**dashboard_reports(warehouse), "customer_month_mrr": held})
+    reports, stored = warehouse.folder("reports"), warehouse.models(settings=settings)
+    with stored.sized():
+        held = customer_month_mrr(stored.billed_activity)
+        reports.write_all({**dashboard_reports(warehouse), "customer_month_mrr": held})
     return closing_figures(warehouse, reports)
 
 

@@ -124,3 +124,7 @@ def test_long_keys_are_compared_exactly(spark, monkeypatch, distinct, hashes_col
 
 def test_analyses_of_stored_marts_run_in_bounded_tasks(spark, messy_source, plan_of_write):
     assert plan_of_write("analyses/risk_backtest", catalog()["analyses_from_marts"], spark, messy_source)
+
+
+def test_closing_a_month_runs_in_bounded_tasks(spark, messy_source, plan_of_write):
+    assert plan_of_write("stg_customers", catalog()["month_end_close"], spark, messy_source)
