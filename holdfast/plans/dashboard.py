@@ -11,6 +11,7 @@ from holdfast.functions.numbers import or_zero
 from holdfast.operators import churn, ledger, retention, risk
 from holdfast.operators.frames import union_all
 from holdfast.plans.warehouse import Warehouse
+from holdfast.session import sized_for
 from holdfast.sources.store import Store
 
 
@@ -44,5 +45,6 @@ def headline_figures(reports: Store) -> DataFrame:
 
 def refresh_dashboard(warehouse: Warehouse, reports: Store) -> DataFrame:
     """Replace the five reports in ``reports``, and return their ``headline_figures``."""
-    reports.write_all(dashboard_reports(warehouse))
+    with sized_for(warehouse.spark, warehouse.data_size()):
+        reports.write_all(dashboard_reports(warehouse))
     return headline_figures(reports)

@@ -128,3 +128,7 @@ def test_analyses_of_stored_marts_run_in_bounded_tasks(spark, messy_source, plan
 
 def test_closing_a_month_runs_in_bounded_tasks(spark, messy_source, plan_of_write):
     assert plan_of_write("stg_customers", catalog()["month_end_close"], spark, messy_source)
+
+
+def test_dashboard_reports_run_in_bounded_tasks(spark, messy_source, plan_of_write):
+    assert plan_of_write("reports/pre_churn_curve", catalog()["dashboard_refresh"], spark, messy_source)
