@@ -42,14 +42,15 @@ def final_readings(usage: DataFrame) -> DataFrame:
     return _with_counters(per_customer_and_date(_keyed(usage), "usage_month", _greatest_reading()))
 
 
-def clustered_readings(usage: DataFrame) -> DataFrame:
+def clustered_readings(usage: DataFrame, *earlier: DataFrame) -> DataFrame:
     """``final_readings`` clustered by customer, in one shuffle and one sort that also serve ``usage_timeline``.
 
     Only the readings of flooding meters are reduced beforehand. Finding those meters takes a scan, which runs now.
+    Any ``earlier`` final readings are merged in; they cannot flood, so they are not scanned.
     """
     keyed = _keyed(usage)
     floods = is_hot(keyed, "customer_id", nulls=False)
-    rows = union_all([keyed.where(~floods), final_readings(keyed.where(floods))])
+    rows = union_all([keyed.where(~floods), final_readings(keyed.where(floods)), *earlier])
     clustered = cluster_for_join(rows.select("customer_id", "usage_month", *COUNTERS))
     return _with_counters(clustered.groupBy(CUSTOMER_HASH, "customer_id", "usage_month").agg(_greatest_reading()))
 

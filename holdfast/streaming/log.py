@@ -72,8 +72,9 @@ class Log:
             rows = rows.withColumn(SLOT, self._slot()).sortWithinPartitions(SLOT)
         return self.parts.write(str(_Part(batch_id, batch_id)), rows).drop(BATCH_ID, SLOT)
 
-    def read(self) -> DataFrame:
-        return self.combine(self._rows(self._live()).drop(SLOT)).drop(BATCH_ID)
+    def read(self, without: Sequence[str] = ()) -> DataFrame:
+        """The current rows. Columns to do ``without`` are never shuffled, so ``combine`` must not depend on them."""
+        return self.combine(self._rows(self._live()).drop(SLOT, *without)).drop(BATCH_ID)
 
     def matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows, or those ``before`` a batch, that share the lookup columns with a row of ``keys``."""

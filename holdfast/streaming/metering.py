@@ -13,7 +13,7 @@ from holdfast.functions.pricing import is_cancellation
 from holdfast.operators import activity, retention, usage
 from holdfast.operators.frames import per_customer, union_all, whole
 from holdfast.operators.staging import clean_events, malformed_usage, stage_usage
-from holdfast.operators.usage import COUNTERS, final_readings
+from holdfast.operators.usage import COUNTERS, clustered_readings, final_readings
 from holdfast.sources.exports import EVENTS, USAGE
 from holdfast.sources.scratch import temporary_store
 from holdfast.streaming.job import StreamJob
@@ -40,14 +40,14 @@ class HealthStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.rejects.append(malformed_usage(batch), batch_id)
         with temporary_store(self.spark) as scratch:
-            readings = arrived = scratch.write("arrived", final_readings(stage_usage(batch)))
+            readings, held = stage_usage(batch).dropna(subset=["customer_id", "usage_month"]), []
+            arrived = scratch.write("arrived", readings.select("customer_id").distinct())
             if batch_id > 0:
-                held = self.table.matching(arrived, before=batch_id).select("customer_id", F.inline("readings"))
-                readings = final_readings(union_all([arrived, held]))
-            self.table.append(self._score(readings, self.customers_in(arrived)), batch_id)
+                held.append(self.table.matching(arrived, before=batch_id).select("customer_id", F.inline("readings")))
+            self.table.append(self._score(clustered_readings(readings, *held), self.customers_in(arrived)), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("readings")
+        return self.table.read(without=["readings"])
 
     def _score(self, readings: DataFrame, customers: DataFrame) -> DataFrame:
         settings, month = self.settings, F.col("usage_month")

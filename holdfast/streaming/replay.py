@@ -42,7 +42,7 @@ def replay(
     """
     if Location(spark, f"{target}/{job.name}").exists():
         raise FileExistsError(f"{target} already holds a run of {job.name}; a replay needs a new target.")
-    with temporary_store(spark) as scratch:
+    with Models(spark, source).sized(), temporary_store(spark) as scratch:
         side_by_side(lambda feed: _deal_out(read_export(spark, source, feed), scratch, feed, deliveries), job.feeds)
 
         def deliver(delivery: int) -> None:

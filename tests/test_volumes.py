@@ -132,3 +132,7 @@ def test_closing_a_month_runs_in_bounded_tasks(spark, messy_source, plan_of_writ
 
 def test_dashboard_reports_run_in_bounded_tasks(spark, messy_source, plan_of_write):
     assert plan_of_write("reports/pre_churn_curve", catalog()["dashboard_refresh"], spark, messy_source)
+
+
+def test_the_health_stream_runs_in_bounded_tasks(spark, messy_source, plan_of_write):
+    assert plan_of_write("health/batches-0-0", catalog()["stream_health_scores"], spark, messy_source)
