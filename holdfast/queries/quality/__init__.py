@@ -11,7 +11,7 @@ from holdfast.plans import suite
 from holdfast.plans.declared import AcceptedValues, NotNull, Relationship, Rule, Sql, Unique, run_rules
 from holdfast.plans.models import Models, Source
 from holdfast.sources.exports import CUSTOMERS, EVENTS
-from holdfast.sources.scratch import store_at
+from holdfast.sources.scratch import materialize, store_at
 
 # Checks beyond the standard suite, which also show how rules are declared.
 FURTHER_RULES = (
@@ -41,7 +41,9 @@ def check_declared_rules(
 
 def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     """Key values that occur more than once in a model."""
-    return suite.unique_violations(Models.of(spark, source))
+    models = Models.of(spark, source)
+    with models.sized():
+        return materialize(suite.unique_violations(models))
 
 
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:

@@ -136,3 +136,7 @@ def test_dashboard_reports_run_in_bounded_tasks(spark, messy_source, plan_of_wri
 
 def test_the_health_stream_runs_in_bounded_tasks(spark, messy_source, plan_of_write):
     assert plan_of_write("health/batches-0-0", catalog()["stream_health_scores"], spark, messy_source)
+
+
+def test_keys_are_counted_in_bounded_tasks(spark, messy_source, plan_of_write):
+    assert plan_of_write("rows", catalog()["check_unique"], spark, messy_source)
