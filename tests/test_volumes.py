@@ -140,3 +140,7 @@ def test_the_health_stream_runs_in_bounded_tasks(spark, messy_source, plan_of_wr
 
 def test_keys_are_counted_in_bounded_tasks(spark, messy_source, plan_of_write):
     assert plan_of_write("rows", catalog()["check_unique"], spark, messy_source)
+
+
+def test_current_usage_is_stored_after_one_shuffle(spark, messy_source, plan_of_write):
+    assert plan_of_write("current_usage", catalog()["usage_merge"], spark, messy_source).count("Exchange") == 1
