@@ -189,7 +189,9 @@ def run_checks(models: Models, store: Store) -> CheckOutcome:
     Several checks read each model, so the checked columns are computed once first. Staged usage is
     left as it is, being no more than a projection of its export.
     """
-    with temporary_store(models.spark) as scratch:
+    with models.sized(), temporary_store(models.spark) as scratch:
+        if "fact_customer_month" not in vars(models):
+            models.cluster_readings()
 
         def checked_columns(model: str) -> DataFrame:
             rows = models.for_reading(model).select(*RULES[model].columns)

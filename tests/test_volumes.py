@@ -144,3 +144,7 @@ def test_keys_are_counted_in_bounded_tasks(spark, messy_source, plan_of_write):
 
 def test_current_usage_is_stored_after_one_shuffle(spark, messy_source, plan_of_write):
     assert plan_of_write("current_usage", catalog()["usage_merge"], spark, messy_source).count("Exchange") == 1
+
+
+def test_the_check_suite_runs_in_bounded_tasks(spark, messy_source, plan_of_write):
+    assert plan_of_write("fact_customer_month", catalog()["check_suite"], spark, messy_source)
