@@ -13,7 +13,7 @@ from holdfast.functions.pricing import is_cancellation
 from holdfast.operators import activity, retention, usage
 from holdfast.operators.frames import per_customer, union_all, whole
 from holdfast.operators.staging import clean_events, malformed_usage, stage_usage
-from holdfast.operators.usage import COUNTERS, clustered_readings, final_readings
+from holdfast.operators.usage import COUNTERS, clustered_readings
 from holdfast.sources.exports import EVENTS, USAGE
 from holdfast.sources.scratch import temporary_store
 from holdfast.streaming.job import StreamJob
@@ -126,8 +126,9 @@ class CancellationUsageStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         cancellations = batch.select("customer_id", "cancellation_date").dropna().distinct()
         cancellations = self.cancellations.append(cancellations, batch_id)
-        readings = self.readings.append(final_readings(batch).drop("is_login_gap"), batch_id)
-        new, all_known = map(self._months_up_to, (cancellations, self.cancellations.matching(readings)))
+        readings = self.readings.append(clustered_readings(batch).select(*self.readings.lookup, *COUNTERS), batch_id)
+        concerned = self.cancellations.matching(readings.select("customer_id").distinct().hint("merge"))
+        new, all_known = map(self._months_up_to, (cancellations, concerned))
         pairs = union_all(
             [
                 new.join(self.readings.matching(new, before=batch_id), self.readings.lookup),
@@ -143,4 +144,6 @@ class CancellationUsageStream(StreamJob):
     def _months_up_to(self, cancellations: DataFrame) -> DataFrame:
         distances = F.sequence(F.lit(0).cast("long"), F.lit(self.months_back))
         months = cancellations.withColumn("months_before", F.explode(distances))
-        return months.withColumn("usage_month", add_months(month_of("cancellation_date"), -F.col("months_before")))
+        month = add_months(month_of("cancellation_date"), -F.col("months_before"))
+        # Spark takes these rows for as small as the compressed cancellations, and would broadcast them.
+        return months.withColumn("usage_month", month).hint("merge")

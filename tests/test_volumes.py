@@ -148,3 +148,8 @@ def test_current_usage_is_stored_after_one_shuffle(spark, messy_source, plan_of_
 
 def test_the_check_suite_runs_in_bounded_tasks(spark, messy_source, plan_of_write):
     assert plan_of_write("fact_customer_month", catalog()["check_suite"], spark, messy_source)
+
+
+def test_pairing_cancellations_with_usage_broadcasts_nothing(spark, messy_source, plan_of_write):
+    plan = plan_of_write("pairs/batches-1-1", catalog()["stream_cancellation_usage"], spark, messy_source)
+    assert "Join" in plan and "Broadcast" not in plan
