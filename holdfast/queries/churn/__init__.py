@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import backtest, churn, engagement, estimates, findings
 from holdfast.plans.models import Models, Source
+from holdfast.sources.scratch import materialize
 
 
 def pre_churn_curve(spark: SparkSession, source: Source) -> DataFrame:
@@ -76,6 +77,8 @@ def idle_return_rates(spark: SparkSession, source: Source) -> DataFrame:
 
 def key_findings(spark: SparkSession, source: Source) -> DataFrame:
     """The headline shares: fading before cancellation, silent churn, late billing and mislabelled changes."""
-    models = Models.of(spark, source).keep("readings").keep("latest_usage")
-    signal = churn.churn_signal(models.tenure, models.churned_history)
-    return findings.key_findings(signal, models.dim_customer, models.stg_subscription_events, models.settings)
+    models = Models.of(spark, source)
+    with models.sized():
+        models.cluster_readings().keep("stg_subscription_events").keep("latest_usage")
+        signal, events = churn.churn_signal(models.tenure, models.churned_history), models.stg_subscription_events
+        return materialize(findings.key_findings(signal, models.dim_customer, events, models.settings))

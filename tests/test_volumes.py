@@ -153,3 +153,7 @@ def test_the_check_suite_runs_in_bounded_tasks(spark, messy_source, plan_of_writ
 def test_pairing_cancellations_with_usage_broadcasts_nothing(spark, messy_source, plan_of_write):
     plan = plan_of_write("pairs/batches-1-1", catalog()["stream_cancellation_usage"], spark, messy_source)
     assert "Join" in plan and "Broadcast" not in plan
+
+
+def test_the_headline_shares_are_computed_in_bounded_tasks(spark, messy_source, plan_of_write):
+    assert plan_of_write("rows", catalog()["key_findings"], spark, messy_source)
