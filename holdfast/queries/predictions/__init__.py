@@ -32,7 +32,9 @@ def customer_lifetime_value(spark: SparkSession, source: Source) -> DataFrame:
 def churn_propensity(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Each customer's chance of cancelling within three months: today, and in a test quarter with known outcomes."""
     models = Models.of(spark, source)
-    return propensity.churn_propensity(models.usage_history, store_at(spark, target), models.settings)
+    with models.sized():
+        history = models.cluster_readings().usage_history
+        return propensity.churn_propensity(history, store_at(spark, target), models.settings)
 
 
 def health_weight_fit(spark: SparkSession, source: Source) -> DataFrame:

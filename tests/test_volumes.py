@@ -157,3 +157,7 @@ def test_pairing_cancellations_with_usage_broadcasts_nothing(spark, messy_source
 
 def test_the_headline_shares_are_computed_in_bounded_tasks(spark, messy_source, plan_of_write):
     assert plan_of_write("rows", catalog()["key_findings"], spark, messy_source)
+
+
+def test_propensity_examples_are_made_in_bounded_tasks(spark, messy_source, plan_of_write):
+    assert plan_of_write("rows", catalog()["churn_propensity"], spark, messy_source)
