@@ -1,8 +1,11 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
+
 from holdfast.llm import overlap_search
 from holdfast.llm.tasks import DOCUMENT_KEY_TYPE, working_tables
+from tests.support import physical_plan
 
 LENGTH, NEEDED = 8, 6
 
@@ -41,3 +44,44 @@ def test_the_search_in_small_tiles_equals_comparing_all_pairs(spark, monkeypatch
     expected = matched_places(texts)
     assert 0.2 < len(expected) / sum(map(len, texts.values())) < 0.8
     assert expected - before <= found <= expected
+
+
+def test_only_holders_that_could_widen_a_match_are_compared_in_full(monkeypatch):
+    compared, compare = [], overlap_search._common_shingles
+
+    def counted(ours, *others):
+        compared.append(len(ours))
+        return compare(ours, *others)
+
+    monkeypatch.setattr(overlap_search, "_common_shingles", counted)
+    passage, margin = list(range(1, LENGTH + 1)), [0] * (LENGTH - 1)
+    texts = [[100 + number, *passage[1:-1], 900 + number] for number in range(500)]
+    texts[200][0], texts[400][-1] = passage[0], passage[-1]
+    theirs = [{"key": {"id": number, "digest": 0}, "shingles": text + margin} for number, text in enumerate(texts)]
+    probe = {"shingles": passage, "start": 0, "low": 0, "high": LENGTH}
+    ours = [{"key": {"id": number, "digest": 0}} | probe for number in (0, 200, 201, 400, 401)]
+    (found,) = overlap_search._matches(LENGTH, NEEDED, iter([pa.record_batch({"ours": [ours], "theirs": [theirs]})]))
+    spans = [(row["key"]["id"], row["start"], row["end"]) for row in found.to_pylist()]
+    assert spans == [(200, 1, 7), (201, 0, 7), (400, 0, 7), (401, 0, 8)]
+    assert sum(compared) == 8
+
+
+def test_the_shingles_of_documents_with_distinct_ids_are_counted_without_sorting(spark, monkeypatch):
+    plans, count = [], overlap_search._known_shingles
+
+    def watched(asked, held):
+        plans.append(physical_plan(known := count(asked, held)))
+        return known
+
+    monkeypatch.setattr(overlap_search, "_known_shingles", watched)
+    text, margin = list(range(1, LENGTH + 1)), [0] * (LENGTH - 1)
+    texts = {(1, 9): text, (2, -9): [*text[:-1], 77]}
+    runs = [(key[0], key, 0, text, [False] * LENGTH) for key, text in texts.items()]
+    regions = [(key[0], key, [*margin, *text, *margin]) for key, text in texts.items()]
+    with working_tables(spark) as keep:
+        schema = f"run long, key {DOCUMENT_KEY_TYPE}, start long, shingles array<int>, matched array<boolean>"
+        runs = keep(spark.createDataFrame(runs, schema))
+        regions = keep(spark.createDataFrame(regions, f"region long, key {DOCUMENT_KEY_TYPE}, shingles array<int>"))
+        matches = overlap_search.earlier_matches(runs, regions, LENGTH, NEEDED, keep).distinct().collect()
+    assert matches == [((2, -9), 0, LENGTH - 1)]
+    assert plans and not any("SortAggregate" in plan for plan in plans)

@@ -2,13 +2,14 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from holdfast.llm import queries
 from holdfast.llm.arrays import mix
 from holdfast.llm.compact_windows import compact_windows, sliding_overlap
-from holdfast.llm.passages import remove_repeated_passages
+from holdfast.llm.passages import Passages, _packs, _recurring_windows, _windows, remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, made_up_words, prose, span_places, with_clashes
 from tests.support import rows_of
 
@@ -170,6 +171,24 @@ def test_repetitive_texts_lose_every_exact_repeat(spark):
     assert all(places <= span_places(result[n]["spans"]) for n, places in repeated_places(texts, 50).items())
 
 
+def test_windows_that_recur_are_found_across_batches_and_buckets(spark, monkeypatch):
+    monkeypatch.setattr("holdfast.llm.passages._BUCKET_BYTES", 5000)
+    rows = [(n, f"{prose(n, 80)} {prose(100 + n // 2, 60)} {prose(999, 60)}") for n in range(40)]
+    texts = documents(spark, rows).selectExpr("doc_id AS number", "text", "octet_length(text) AS bytes")
+    windows = rows_of(pa.Table.from_batches(_windows(Passages(), batch) for batch in texts.toArrow().to_batches()))
+    counts = Counter(signature for _, signature, *_ in windows)
+    expected = [window for window in windows if counts[window[1]] > 1]
+    assert 0 < len(expected) < len(windows)
+    assert rows_of(_recurring_windows(texts, Passages())) == expected
+
+
+def test_the_windows_of_a_common_passage_travel_in_one_even_row_per_bucket():
+    batch = pa.record_batch({"number": range(400), "text": [prose(0, 50)] * 400})
+    (packs,) = _packs(Passages(), 20, iter([batch]))
+    assert packs["bucket"].to_pylist() == list(range(20))
+    assert len({len(pack) for pack in packs["pack"].to_pylist()}) == 1
+
+
 def test_odd_rows(spark):
     long, twice, other = prose(1, 100_000), f"{prose(2, 60)} {prose(2, 60)}", prose(3, 60)
     unchanged = [*enumerate(ODD_TEXTS), (10, long), (12, twice), (13, other), (13, other), (14, "la " * 3000)]
