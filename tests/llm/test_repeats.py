@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 from holdfast.llm import queries
 from holdfast.llm.repeats import Repeats, remove_repeated_bytes
 from holdfast.llm.suffix_array import suffix_array
+from holdfast.sources.store import Store
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import rows_of
+from tests.support import AT_SCALE, configured, physical_plan, rows_of
 
 
 def plain_removal(texts: list[str | None], length: int) -> list[tuple[list[dict], bytes]]:
@@ -67,6 +68,23 @@ def test_a_passage_in_a_third_of_the_documents_is_split_exactly(spark):
     assert_matches_brute_force(documents(spark, enumerate(texts)), Repeats(shard_bytes=4000))
 
 
+def test_copies_are_counted_and_cut_without_moving_or_sorting_their_texts_again(spark, monkeypatch):
+    plans, write = [], Store.write
+
+    def watched(store, name, rows):
+        plans.append(physical_plan(rows))
+        return write(store, name, rows)
+
+    monkeypatch.setattr(Store, "write", watched)
+    copied, single = prose(1, 90), prose(2, 90)
+    with configured(spark, AT_SCALE):
+        result = remove_repeated_bytes(documents(spark, enumerate([copied, single, copied])))
+        assert rows_of(result, "doc_id", "kept") == [(0, b""), (1, single.encode()), (2, b"")]
+        # In the last stored step, only the segments still carry their bytes.
+        assert plans[-1].count("partial_first(data") == 1
+        assert "SortMergeJoin" not in physical_plan(result)
+
+
 def test_odd_rows(spark):
     long, once, exact, short = prose(1, 60_000), prose(2, 90), *(prose(seed, 200, list("xyz"))[:400] for seed in (3, 4))
     texts = [*ODD_TEXTS, long, long[-700:], "a" * 400, "b" * 401, "cd" * 5000, f"é{exact}é", f"ũ{exact}è"]
